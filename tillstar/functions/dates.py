@@ -27,7 +27,7 @@ def date_parts(ts: Column, prefix: str) -> list[Column]:
 def parse_dmy(text: Column) -> Column:
     """Date from ``dd/MM/yyyy`` text; NULL unless the text is exactly that form
     and names an existing calendar date.  Never raises on bad text."""
-    return F.when(text.rlike(DMY_PATTERN), F.try_to_date(text, F.lit("dd/MM/yyyy")))
+    return F.when(text.rlike(DMY_PATTERN), F.try_to_date(text, "dd/MM/yyyy"))
 
 
 def dmy_to_year_month(text: Column) -> Column:
@@ -37,4 +37,4 @@ def dmy_to_year_month(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """Date from ``yyyy-MM-dd`` text of an existing date, else NULL."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
