@@ -21,3 +21,25 @@ def test_two_batches_give_one_load_ids(spark, sf01):
 
 def test_dimension_touch_times(spark, odd):
     assert_matches_sql(wh.dimension_touch_query(spark, odd), wh.DIMENSION_TOUCH_SQL, odd)
+
+
+def test_star_report_and_reconciliation(spark, sf01):
+    assert_matches_sql(wh.star_revenue_by_industry_age_query(spark, sf01), wh.STAR_REVENUE_BY_INDUSTRY_AGE_SQL, sf01)
+    assert_matches_sql(wh.staging_fact_reconciliation_query(spark, sf01), wh.STAGING_FACT_RECONCILIATION_SQL, sf01)
+
+
+def test_replay_and_ten_batches_change_nothing(spark, odd):
+    assert_matches_sql(wh.warehouse_replay_query(spark, odd).drop("created_at"), wh.TRANSACTION_ETL_SQL, odd)
+    assert_matches_sql(wh.warehouse_multi_batch_query(spark, odd).drop("created_at"), wh.TRANSACTION_ETL_SQL, odd)
+
+
+def test_rerunning_an_etl_batch_adds_nothing(spark, odd):
+    from tillstar.sources.tables import retail_sources
+    from tillstar.session import new_workspace
+    target = new_workspace(spark, "rerun")
+    src = retail_sources(spark, odd)
+    wh.run_transaction_etl(src, target, 1, wh.ETL_LOAD_TIME)
+    wh.run_transaction_etl(src, target, 1, wh.ETL_LOAD_TIME)
+    wh.run_transaction_etl(src, target, 2, wh.SECOND_LOAD_TIME)
+    fact = wh.read_table_current(spark, target, wh.FACT_TABLE).drop("created_at")
+    assert_matches_sql(fact, wh.TRANSACTION_ETL_SQL, odd)

@@ -289,6 +289,58 @@ def warehouse_load_retry_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table_current(spark, target, FACT_TABLE)
 
 
+def star_revenue_by_industry_age(target: str, spark: SparkSession) -> DataFrame:
+    """Fact revenue by the company dimension's industry and the customer dimension's age group."""
+    fact = read_table_current(spark, target, FACT_TABLE)
+    companies = current_dimension(spark, target, DIM_COMPANIES).select(
+        F.col("id").alias("__company"), "industry_category")
+    customers = current_dimension(spark, target, DIM_CUSTOMERS).select(
+        F.col("id").alias("__customer"), "customer_age_group")
+    # Pre-aggregate the fact on its two keys, then join the (smaller) groups to the dimensions.
+    grouped = (fact.groupBy("company_id", "transaction_customer_id")
+               .agg(F.count(F.lit(1)).alias("purchases"),
+                    F.sum("transaction_amount").alias("revenue"),
+                    F.count(F.when(F.col("coupon_used_or_not"), 1)).alias("coupon_uses")))
+    joined = (grouped.join(broadcast_if_small(companies), F.col("company_id") == F.col("__company"))
+              .join(customers, F.col("transaction_customer_id") == F.col("__customer")))
+    return (joined.groupBy("industry_category", "customer_age_group")
+            .agg(F.sum("purchases").cast("long").alias("purchases"),
+                 F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+                 F.sum("coupon_uses").cast("long").alias("coupon_uses")))
+
+
+def star_revenue_by_industry_age_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Star-schema report after one load: revenue by industry and customer age group."""
+    return star_revenue_by_industry_age(load_once(spark, sf_dir), spark)
+
+
+def staging_fact_reconciliation(target: str, spark: SparkSession) -> DataFrame:
+    """Staged rows and amounts beside fact rows and amounts, per company and month."""
+    staged = (read_table_current(spark, target, STAGING_TABLE)
+              .groupBy("company_name", "transaction_year_month")
+              .agg(F.count(F.lit(1)).alias("staged_rows"),
+                   F.sum("transaction_amount").cast("decimal(18,2)").alias("staged_amount")))
+    fact = read_table_current(spark, target, FACT_TABLE)
+    per_key = (fact.groupBy("company_id", "transaction_datetimes_id")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("transaction_amount").alias("amount")))
+    companies = current_dimension(spark, target, DIM_COMPANIES).select(F.col("id").alias("__c"), "company_name")
+    dates = current_dimension(spark, target, DIM_DATES).select(F.col("id").alias("__d"), "transaction_year_month")
+    facts = (per_key.join(broadcast_if_small(companies), F.col("company_id") == F.col("__c"))
+             .join(broadcast_if_small(dates), F.col("transaction_datetimes_id") == F.col("__d"))
+             .groupBy("company_name", "transaction_year_month")
+             .agg(F.sum("n").cast("long").alias("fact_rows"),
+                  F.sum("amount").cast("decimal(18,2)").alias("fact_amount")))
+    out = staged.join(facts, ["company_name", "transaction_year_month"], "left")
+    return out.select("company_name", "transaction_year_month", "staged_rows", "staged_amount",
+                      F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows"),
+                      F.coalesce("fact_amount", F.lit(0)).cast("decimal(18,2)").alias("fact_amount"))
+
+
+def staging_fact_reconciliation_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reconciliation of staging with the fact table after one load."""
+    return staging_fact_reconciliation(load_once(spark, sf_dir), spark)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 # Per staging row, the id of each dimension row it maps to: the smallest staging id
@@ -379,3 +431,19 @@ UNION ALL SELECT 'customers', customer_fk, min(t), max(t) FROM b GROUP BY custom
 UNION ALL SELECT 'coupons', coupon_fk, min(t), max(t) FROM b GROUP BY coupon_fk
 UNION ALL SELECT 'dates', date_fk, min(t), max(t) FROM b GROUP BY date_fk
 """
+
+STAR_REVENUE_BY_INDUSTRY_AGE_SQL = f"""
+SELECT c.industry_category, k.customer_age_group, count(*) AS purchases,
+       CAST(sum(k.transaction_amount) AS DECIMAL(18,2)) AS revenue,
+       count(*) FILTER (WHERE k.coupon_used_or_not) AS coupon_uses
+FROM ({STAGING_WITH_DIMENSION_IDS_SQL}) k
+JOIN ({DIM_COMPANIES_SQL}) c ON c.id = k.company_fk
+GROUP BY c.industry_category, k.customer_age_group
+"""
+
+STAGING_FACT_RECONCILIATION_SQL = f"""
+SELECT company_name, transaction_year_month, count(*) AS staged_rows,
+       CAST(sum(transaction_amount) AS DECIMAL(18,2)) AS staged_amount,
+       count(*) AS fact_rows, CAST(sum(transaction_amount) AS DECIMAL(18,2)) AS fact_amount
+FROM ({STAGING_ROWS_SQL}) s GROUP BY company_name, transaction_year_month
+"""
