@@ -267,28 +267,6 @@ def warehouse_replay_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table_current(spark, target, FACT_TABLE)
 
 
-def warehouse_load_retry_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A load that stopped after writing some dimensions is retried; the fact equals a clean run's.
-
-    The interrupted attempt is reproduced by writing batch 2's company and
-    shop dimensions with a wrong load time and no fact; the retry of batch 2
-    overwrites exactly those folders.
-    """
-    target = new_workspace(spark, "warehouse")
-    work = new_workspace(spark, "retry")
-    staged = materialize(build_staging(retail_sources(spark, sf_dir), workspace=work), f"{work}/staged")
-    first, second = split_staging(staged, 2)
-    load_warehouse(append_staging(first, target, 1, ETL_LOAD_TIME), target, 1, ETL_LOAD_TIME,
-                   workspace=f"{work}/b1")
-    partial = append_staging(second, target, 2, "2099-01-01 00:00:00")
-    stale = upsert_dimension(partial, current_dimension(spark, target, DIM_COMPANIES, before=2), DIM_COMPANIES,
-                             _ts("2099-01-01 00:00:00"))
-    _write_batch(stale, target, DIM_COMPANIES.table, 2)
-    load_warehouse(append_staging(second, target, 2, SECOND_LOAD_TIME), target, 2, SECOND_LOAD_TIME,
-                   workspace=f"{work}/b2")
-    return read_table_current(spark, target, FACT_TABLE)
-
-
 def star_revenue_by_industry_age(target: str, spark: SparkSession) -> DataFrame:
     """Fact revenue by the company dimension's industry and the customer dimension's age group."""
     fact = read_table_current(spark, target, FACT_TABLE)
