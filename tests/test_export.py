@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tillstar.functions.json import decode_json, rows_to_json
+from tillstar.functions.json import json_to_rows, rows_to_json
 from tillstar.plans import export, staging, transfer
 from tillstar.schemas import ANALYTICS_TRANSACTIONS, PURCHASES, STAGING_COLUMNS
 from tests.conftest import assert_matches_sql, sf_dir
@@ -14,10 +14,9 @@ def test_staging_export_equals_staging(spark, sf01):
 
 def test_staging_json_decodes_back(spark, odd):
     encoded = staging.staging_json_query(spark, odd)
-    row, ok = decode_json(F.col("json"), ANALYTICS_TRANSACTIONS)
-    back = encoded.select("id", row.alias("r"), ok.alias("ok"))
+    back = json_to_rows(encoded, "json", ANALYTICS_TRANSACTIONS, keep=["id"], ok_col="ok")
     assert back.where(~F.col("ok")).count() == 0
-    assert_matches_sql(back.select("id", "r.*"), staging.STAGING_ROWS_SQL, odd)
+    assert_matches_sql(back.drop("json", "ok"), staging.STAGING_ROWS_SQL, odd)
 
 
 def test_json_keeps_decimals_dates_and_nulls(spark):

@@ -41,8 +41,30 @@ def _decimal_pattern(dt: T.DecimalType) -> str:
     return f"^-?[0-9]{{1,{whole}}}{frac}$"
 
 
-def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Decode a JSON object under ``schema``.
+def _parse_schemas(schema: T.StructType) -> tuple[T.StructType, T.StructType]:
+    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    typed = T.StructType([
+        T.StructField(f.name, f.dataType if isinstance(f.dataType, _TOKEN_TYPES) else T.StringType(), True)
+        for f in schema.fields
+    ])
+    return as_text, typed
+
+
+_TOKEN_TYPES = (T.IntegerType, T.LongType, T.BooleanType, T.ShortType, T.ByteType)
+
+
+def parse_json(payload: Column, schema: T.StructType) -> list[Column]:
+    """The three parses a strict decode needs, to be selected once per row:
+    ``__raw`` (every value as text), ``__typed`` (integers and booleans as
+    JSON tokens) and ``__keys`` (the object's keys, NULL unless an object)."""
+    as_text, typed = _parse_schemas(schema)
+    return [F.from_json(payload, as_text).alias("__raw"), F.from_json(payload, typed).alias("__typed"),
+            F.json_object_keys(payload).alias("__keys")]
+
+
+def decode_parsed(schema: T.StructType, raw: Column | None = None, typed: Column | None = None,
+                  keys: Column | None = None) -> tuple[Column, Column]:
+    """Values and acceptance from the columns made by ``parse_json``.
 
     Returns ``(row, ok)``: ``row`` is a struct with the schema's fields and
     ``ok`` is true only when the payload is acceptable:
@@ -54,29 +76,20 @@ def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, Column]:
     * dates are ``yyyy-MM-dd`` text naming an existing date;
     * absent keys and ``null`` give NULL.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    typed_schema = T.StructType([
-        T.StructField(f.name, f.dataType if isinstance(f.dataType, (T.IntegerType, T.LongType, T.BooleanType,
-                                                                      T.ShortType, T.ByteType))
-                      else T.StringType(), True)
-        for f in schema.fields
-    ])
-    raw = F.from_json(payload, as_text)
-    typed = F.from_json(payload, typed_schema)
-    keys = F.json_object_keys(payload)
+    raw = raw if raw is not None else F.col("__raw")
+    typed = typed if typed is not None else F.col("__typed")
+    keys = keys if keys is not None else F.col("__keys")
     names = F.array(*[F.lit(f.name) for f in schema.fields])
-
     values: list[Column] = []
     checks: list[Column] = [keys.isNotNull(), F.size(F.array_except(keys, names)) == 0]
     for f in schema.fields:
         r = raw[f.name]
         dt = f.dataType
-        if isinstance(dt, (T.IntegerType, T.LongType, T.BooleanType, T.ShortType, T.ByteType)):
+        if isinstance(dt, _TOKEN_TYPES):
             v = typed[f.name]
             ok = r.isNull() | v.isNotNull()
         elif isinstance(dt, T.DecimalType):
-            good = r.rlike(_decimal_pattern(dt))
-            v = F.when(good, r.try_cast(dt))
+            v = F.when(r.rlike(_decimal_pattern(dt)), r.try_cast(dt))
             ok = r.isNull() | v.isNotNull()
         elif isinstance(dt, T.DateType):
             v = parse_iso_date(r)
@@ -97,9 +110,14 @@ def decode_json(payload: Column, schema: T.StructType) -> tuple[Column, Column]:
 
 def json_to_rows(df: DataFrame, payload: str, schema: T.StructType, keep: list[str] | None = None,
                  ok_col: str = "__ok") -> DataFrame:
-    """Decode ``payload`` into the schema's columns plus a boolean ``ok_col``."""
-    row, ok = decode_json(F.col(payload), schema)
-    keep_cols = [F.col(k) for k in (keep or [])]
-    return df.select(*keep_cols, F.col(payload), row.alias("__row"), ok.alias(ok_col)).select(
-        *[F.col(k) for k in (keep or [])], F.col(payload), "__row.*", ok_col
-    )
+    """Decode ``payload`` into the schema's columns plus a boolean ``ok_col``.
+
+    The payload is parsed once per row in its own projection (Catalyst keeps
+    an expensive expression in a separate projection rather than repeating
+    it), then every field is read from the parsed structs.
+    """
+    keep_cols = list(keep or [])
+    parsed = df.select(*keep_cols, payload, *parse_json(F.col(payload), schema))
+    row, ok = decode_parsed(schema)
+    return parsed.select(*keep_cols, payload, row.alias("__row"), ok.alias(ok_col)).select(
+        *keep_cols, payload, "__row.*", ok_col)

@@ -3,14 +3,15 @@
 A global ``row_number()`` runs in a single task, and
 ``monotonically_increasing_id`` depends on partitioning.  Instead:
 
-1. split the order key's range into buckets of about equal row counts, from
-   approximate quantiles of the key (a fixed function of the key, so the
-   same row always lands in the same bucket whatever the partitioning);
+1. split the order key's range into buckets of about equal row counts (at
+   least one per task slot), from approximate quantiles of the key; the
+   bucket is a fixed function of the key, so the same row always lands in
+   the same bucket whatever the partitioning;
 2. number rows inside each bucket with a window partitioned by bucket
    (one bucket per task, buckets sized to fit a task);
 3. add each bucket's offset, the running total of the row counts of all
-   earlier buckets (one row per bucket, so the offset table is small by
-   construction and is broadcast).
+   earlier buckets, counted from the key column alone (one row per bucket,
+   so the offset table is small by construction and is broadcast).
 
 The result equals ``start - 1 + rank of the key`` for every row.
 """
@@ -23,7 +24,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, shuffle_partitions
 
 # Target rows per bucket: one bucket is sorted inside one task.
 ROWS_PER_BUCKET = 2_000_000
@@ -42,39 +43,32 @@ def _bucketize(df: DataFrame, key: str, n_buckets: int, out: str) -> DataFrame:
 
 
 def assign_ids(df: DataFrame, order_key: str, start: int = 1, id_col: str = "id",
-               workspace: str | None = None, drop_copies: bool = False,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               workspace: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``id_col`` = ``start`` + (rank of ``order_key``, from 0).
 
-    ``order_key`` must be a non-NULL integer key.  With ``drop_copies`` rows
-    sharing an order key are treated as copies of one row and only one is
-    kept; otherwise the key must be unique.  When ``workspace`` is given the
-    input is written there first, so its producing joins run only once.
+    ``order_key`` must be a unique, non-NULL integer key (drop copies first
+    with an aggregate, which combines them map-side).  When ``workspace`` is
+    given the input is written there first, so its producing joins run only
+    once.
     """
     if workspace is not None:
         df = materialize(df, f"{workspace}/ids_input")
-    stats = df.agg(F.count(F.lit(1)).alias("n")).first()
-    n_buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
+    n = df.count()
+    # Enough buckets to fill every task slot, and none larger than a task should sort.
+    parallel = max(shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism)
+    n_buckets = max(1, min(max(math.ceil(n / rows_per_bucket), parallel), n))
     bucketed = _bucketize(df, order_key, n_buckets, "__bucket")
-    w = Window.partitionBy("__bucket").orderBy(order_key)
-    if drop_copies:
-        ranked = (bucketed
-                  .withColumn("__prev", F.lag(order_key).over(w))
-                  .withColumn("__local", F.dense_rank().over(w))
-                  .where(F.col("__prev").isNull() | (F.col("__prev") != F.col(order_key)))
-                  .drop("__prev"))
-    else:
-        ranked = bucketed.withColumn("__local", F.row_number().over(w))
-    if workspace is not None:
-        ranked = materialize(ranked, f"{workspace}/ids_ranked")
-    sizes = ranked.groupBy("__bucket").agg(F.max("__local").cast("long").alias("__size"))
+    # Rows per bucket from the key column alone (a narrow aggregate, no sort).
+    sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     # One row per bucket: a running total over this tiny table is cheap.
     offsets = sizes.select(
         "__bucket",
         (F.sum("__size").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"),
     ).fillna(0, ["__offset"])
+    w = Window.partitionBy("__bucket").orderBy(order_key)
+    ranked = bucketed.withColumn("__local", F.row_number().over(w))
     result = ranked.join(F.broadcast(offsets), "__bucket").withColumn(
         id_col, (F.lit(start) + F.col("__offset") + F.col("__local") - 1).cast("long")
     )
-    return result.drop("__bucket", "__local", "__offset")
+    return result.drop("__bucket", "__local", "__offset", "__size")

@@ -63,13 +63,15 @@ def join_customers(tx: DataFrame, members: DataFrame) -> DataFrame:
 
 def transaction_details(purchases: DataFrame, members: DataFrame, merchants: DataFrame,
                         outlets: DataFrame, offers: DataFrame) -> DataFrame:
-    """The five-table denormalisation, one row per purchase row that joins.
+    """The five-table denormalisation, one row per staged purchase id.
 
-    Repeated purchase rows are not removed here (see ``distinct_purchases``).
-    The three fixed lookup tables are joined first, as broadcast joins that
-    also drop unstaged purchases before the member join shuffles anything.
+    Repeated purchase rows (same id) are copies and are dropped first, with
+    an aggregate that combines copies inside each task before the shuffle,
+    so even a hot group of copies never lands whole on one task.  The three
+    fixed lookup tables are joined next, as broadcast joins that also drop
+    unstaged purchases before the member join shuffles anything.
     """
-    tx = purchases.select(F.col("id").alias("purchase_id"), *PURCHASE_COLUMNS)
+    tx = distinct_purchases(purchases.select(F.col("id").alias("purchase_id"), *PURCHASE_COLUMNS))
     tx = join_companies(tx, merchants)
     tx = join_shops(tx, outlets)
     tx = join_coupons(tx, offers)
@@ -78,7 +80,11 @@ def transaction_details(purchases: DataFrame, members: DataFrame, merchants: Dat
 
 
 def distinct_purchases(df: DataFrame, key: str = "purchase_id") -> DataFrame:
-    """One row per purchase id.  Rows sharing an id are copies, so any one is kept."""
+    """One row per purchase id.  Rows sharing an id are copies, so any one is kept.
+
+    Planned as a partial aggregate: each task keeps one row per id before
+    the shuffle by id.
+    """
     return df.dropDuplicates([key])
 
 

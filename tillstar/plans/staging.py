@@ -26,7 +26,7 @@ def details_from(sources: dict[str, DataFrame]) -> DataFrame:
 
 def staged_details(sources: dict[str, DataFrame]) -> DataFrame:
     """Transaction details, one row per staged purchase id."""
-    return distinct_purchases(details_from(sources))
+    return details_from(sources)
 
 
 def staged_rows(sources: dict[str, DataFrame]) -> DataFrame:
@@ -40,15 +40,9 @@ def staged_rows(sources: dict[str, DataFrame]) -> DataFrame:
 
 def build_staging(sources: dict[str, DataFrame], start: int = 1, workspace: str | None = None,
                   keep_purchase_id: bool = False) -> DataFrame:
-    """Staging rows with ids ``start, start+1, ...`` in purchase-id order.
-
-    Copies of a purchase are dropped during id assignment, so the purchases
-    are shuffled once (by id range) rather than once to deduplicate and again
-    to number them.
-    """
+    """Staging rows with ids ``start, start+1, ...`` in purchase-id order."""
     projected = staging_projection(details_from(sources), extra=["purchase_id"])
-    staged = assign_ids(projected, "purchase_id", start=start, id_col="id", workspace=workspace,
-                        drop_copies=True)
+    staged = assign_ids(projected, "purchase_id", start=start, id_col="id", workspace=workspace)
     cols = (["purchase_id"] if keep_purchase_id else []) + ["id"] + STAGING_COLUMNS
     return staged.select(*cols)
 
