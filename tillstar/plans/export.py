@@ -27,14 +27,15 @@ def staging_scan(staging: DataFrame, with_id: bool = False) -> DataFrame:
 
 def append_json_rows(rows: DataFrame, payload: str, schema: T.StructType, target: str,
                      keep: list[str] | None = None, rejects: str | None = None,
-                     workspace: str | None = None) -> tuple[DataFrame, DataFrame]:
+                     workspace: str | None = None, mode: str = "append") -> tuple[DataFrame, DataFrame]:
     """Decode JSON objects in ``payload`` under ``schema`` and append the valid ones.
 
     Returns ``(appended, rejected)``.  Accepted rows (``keep`` columns then the
     schema's columns) are appended to the Parquet table at ``target``;
     rejected rows keep ``keep`` and ``payload`` and, when ``rejects`` is
-    given, are appended there too.  The decode runs once: its result is
-    written to ``workspace`` before the two outputs are split.
+    given, are appended there too (``mode="overwrite"`` replaces both
+    instead).  The decode runs once: its result is written to ``workspace``
+    before the two outputs are split.
     """
     spark = rows.sparkSession
     work = workspace or new_workspace(spark, "json-append")
@@ -42,9 +43,9 @@ def append_json_rows(rows: DataFrame, payload: str, schema: T.StructType, target
     keep_cols = list(keep or [])
     accepted = decoded.where(F.col("__ok")).select(*keep_cols, *schema.fieldNames())
     rejected = decoded.where(~F.col("__ok")).select(*keep_cols, payload)
-    accepted.write.mode("append").parquet(target)
+    accepted.write.mode(mode).parquet(target)
     if rejects is not None:
-        rejected.write.mode("append").parquet(rejects)
+        rejected.write.mode(mode).parquet(rejects)
     return accepted, rejected
 
 
@@ -85,10 +86,11 @@ def staging_export_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 FEED_COLUMNS = ["feed_id"]
 
 
-def load_export_feed(feed: DataFrame, target: str, rejects: str | None = None) -> tuple[DataFrame, DataFrame]:
+def load_export_feed(feed: DataFrame, target: str, rejects: str | None = None,
+                     mode: str = "append") -> tuple[DataFrame, DataFrame]:
     """Decode received JSON rows; valid ones go to the analytics table, the rest aside."""
     return append_json_rows(feed.select("feed_id", "payload"), "payload", ANALYTICS_TRANSACTIONS, target,
-                            keep=FEED_COLUMNS, rejects=rejects)
+                            keep=FEED_COLUMNS, rejects=rejects, mode=mode)
 
 
 def export_feed_load_query(spark: SparkSession, sf_dir: str) -> DataFrame:
