@@ -18,3 +18,10 @@ def test_staging_ids_matches_sql_on_odd_rows(spark, odd):
 
 def test_staging_preview_matches_sql(spark, sf01):
     assert_matches_sql(staging.staging_preview_query(spark, sf01), staging.STAGING_PREVIEW_SQL, sf01)
+
+
+def test_sql_transform_queries_a_named_frame(spark):
+    from tillstar.operators.relational import sql_transform
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    out = sql_transform(df, "tiny_rows", "SELECT v FROM tiny_rows WHERE id = 2").collect()
+    assert [r["v"] for r in out] == ["b"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import rows_to_json
 from ..operators.ids import assign_ids
+from ..operators.relational import preview
 from ..operators.staging import distinct_purchases, staging_projection, transaction_details
 from ..schemas import STAGING_COLUMNS
 from ..session import new_workspace, path_exists
@@ -70,7 +71,7 @@ def staging_ids_query(spark: SparkSession, sf_dir: str, start: int = 1_000_001)
 def staging_preview_query(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` staging rows in staging-id order (a top-n, not a sample)."""
     staged = build_staging(retail_sources(spark, sf_dir), workspace=new_workspace(spark, "preview"))
-    return staged.orderBy("id").limit(n)
+    return preview(staged, n, ["id"])
 
 
 def staging_json_query(spark: SparkSession, sf_dir: str) -> DataFrame:
