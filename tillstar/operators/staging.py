@@ -71,7 +71,12 @@ def transaction_details(purchases: DataFrame, members: DataFrame, merchants: Dat
     fixed lookup tables are joined next, as broadcast joins that also drop
     unstaged purchases before the member join shuffles anything.
     """
-    tx = distinct_purchases(purchases.select(F.col("id").alias("purchase_id"), *PURCHASE_COLUMNS))
+    # Copies are identical, so the inner joins' NOT NULL conditions can run
+    # before the deduplication; they reach the Parquet scan as pushed filters.
+    keys_present = (F.col("customer_id").isNotNull() & F.col("coupon_id").isNotNull()
+                    & F.col("company_id").isNotNull() & F.col("shop_id").isNotNull())
+    tx = distinct_purchases(purchases.where(keys_present)
+                            .select(F.col("id").alias("purchase_id"), *PURCHASE_COLUMNS))
     tx = join_companies(tx, merchants)
     tx = join_shops(tx, outlets)
     tx = join_coupons(tx, offers)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.dimensions import key_map, resolve_key, upsert_dimension
+from ..operators.dimensions import any_null, key_map, resolve_key, upsert_dimension
 from ..operators.joins import broadcast_if_small
 from ..schemas import (DIM_COMPANIES, DIM_COUPONS, DIM_CUSTOMERS, DIM_DATES, DIM_SHOPS, DIMENSIONS,
                        FACT_COLUMNS, STAGING_COLUMNS, DimensionSpec, warehouse_schemas)
@@ -52,11 +52,19 @@ def read_batches(spark: SparkSession, target: str, table: str, before: int | Non
     return df
 
 
-def current_dimension(spark: SparkSession, target: str, spec: DimensionSpec, before: int | None = None) -> DataFrame | None:
-    """The latest row per dimension id among the batches read."""
+def current_dimension(spark: SparkSession, target: str, spec: DimensionSpec, before: int | None = None,
+                      keyed_only: bool = False) -> DataFrame | None:
+    """The latest row per dimension id among the batches read.
+
+    With ``keyed_only`` rows whose natural key holds a NULL are left out
+    before grouping (a row's key never changes, and such rows can never be
+    matched by a later load), so a load does not regroup them.
+    """
     rows = read_batches(spark, target, spec.table, before)
     if rows is None:
         return None
+    if keyed_only:
+        rows = rows.where(~any_null(spec.keys))
     cols = [c for c in SCHEMAS[spec.table].fieldNames()]
     latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("__row"))
     return latest.select("__row.*")
@@ -83,23 +91,26 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
     """Apply staging rows (``id`` and the 34 business columns) as batch ``batch_id``.
 
     Rows whose staging id already has a fact in an earlier batch are skipped,
-    so replaying a batch under a new id adds nothing.  Returns the fact rows
-    written by this batch.
+    so replaying a batch under a new id adds nothing.  The check reads only
+    earlier fact ids inside this batch's id range, a filter that Parquet
+    statistics turn into skipped files, so a new batch reads almost nothing.
+    Returns the fact rows written by this batch.
     """
     spark = batch.sparkSession
     work = workspace or new_workspace(spark, f"load-{batch_id}")
     when = _ts(load_time)
-    rows = batch.select("id", *STAGING_COLUMNS)
+    rows = materialize(batch.select("id", *STAGING_COLUMNS), f"{work}/input")
+    lo, hi = rows.agg(F.min("id"), F.max("id")).first()
     done = read_batches(spark, target, FACT_TABLE, before=batch_id)
-    if done is not None:
-        rows = rows.join(done.select("id"), "id", "left_anti")
-    rows = materialize(rows, f"{work}/batch")
+    if done is not None and lo is not None:
+        seen = done.where(F.col("id").between(lo, hi)).select("id")
+        rows = materialize(rows.join(seen, "id", "left_anti"), f"{work}/batch")
 
     def lookup(left: DataFrame, right: DataFrame, cond) -> DataFrame:
         return left.join(broadcast_if_small(right), cond, "left")
 
     def load_dimension(spec: DimensionSpec, source: DataFrame) -> DataFrame:
-        existing = current_dimension(spark, target, spec, before=batch_id)
+        existing = current_dimension(spark, target, spec, before=batch_id, keyed_only=True)
         dim_rows = upsert_dimension(source, existing, spec, when)
         written = _write_batch(dim_rows, target, spec.table, batch_id)
         return materialize(key_map(written, spec), f"{work}/keymap_{spec.name}")
