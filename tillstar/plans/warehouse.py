@@ -28,6 +28,8 @@ from .staging import STAGING_ROWS_SQL, build_staging
 STAGING_TABLE = "staging_transactions"
 FACT_TABLE = "fact_transactions_details"
 SCHEMAS = warehouse_schemas()
+# The stored staging table also keeps each row's source purchase id.
+SCHEMAS[STAGING_TABLE] = T.StructType(SCHEMAS[STAGING_TABLE].fields + [T.StructField("purchase_id", T.LongType())])
 
 
 def _ts(value: dt.datetime | str) -> Column:
@@ -76,7 +78,9 @@ def read_table_current(spark: SparkSession, target: str, table: str) -> DataFram
         if spec.table == table:
             return current_dimension(spark, target, spec)
     rows = read_batches(spark, target, table)
-    return None if rows is None else rows.drop("batch_id")
+    if rows is None:
+        return None
+    return rows.drop("batch_id", "purchase_id") if table == STAGING_TABLE else rows.drop("batch_id")
 
 
 def _write_batch(df: DataFrame, target: str, table: str, batch_id: int) -> DataFrame:
@@ -90,21 +94,24 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
                    workspace: str | None = None) -> DataFrame:
     """Apply staging rows (``id`` and the 34 business columns) as batch ``batch_id``.
 
-    Rows whose staging id already has a fact in an earlier batch are skipped,
-    so replaying a batch under a new id adds nothing.  The check reads only
-    earlier fact ids inside this batch's id range, a filter that Parquet
-    statistics turn into skipped files, so a new batch reads almost nothing.
-    Returns the fact rows written by this batch.
+    ``batch`` should be stored rows (a table read, not an expensive plan),
+    since the load reads it once per dimension.  Rows whose staging id
+    already has a fact in an earlier batch are skipped, so replaying a batch
+    under a new id adds nothing.  The check reads only earlier fact ids inside
+    this batch's id range, a filter that Parquet statistics turn into skipped
+    files, so a new batch reads almost nothing.  Returns the fact rows
+    written by this batch.
     """
     spark = batch.sparkSession
     work = workspace or new_workspace(spark, f"load-{batch_id}")
     when = _ts(load_time)
-    rows = materialize(batch.select("id", *STAGING_COLUMNS), f"{work}/input")
+    rows = batch.select("id", *STAGING_COLUMNS)
     lo, hi = rows.agg(F.min("id"), F.max("id")).first()
     done = read_batches(spark, target, FACT_TABLE, before=batch_id)
     if done is not None and lo is not None:
         seen = done.where(F.col("id").between(lo, hi)).select("id")
-        rows = materialize(rows.join(seen, "id", "left_anti"), f"{work}/batch")
+        if not seen.isEmpty():
+            rows = materialize(rows.join(seen, "id", "left_anti"), f"{work}/batch")
 
     def lookup(left: DataFrame, right: DataFrame, cond) -> DataFrame:
         return left.join(broadcast_if_small(right), cond, "left")
@@ -112,12 +119,12 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
     def load_dimension(spec: DimensionSpec, source: DataFrame) -> DataFrame:
         existing = current_dimension(spark, target, spec, before=batch_id, keyed_only=True)
         dim_rows = upsert_dimension(source, existing, spec, when)
-        written = _write_batch(dim_rows, target, spec.table, batch_id)
-        return materialize(key_map(written, spec), f"{work}/keymap_{spec.name}")
+        # The key map is a filter over the folder just written: a short lineage.
+        return key_map(_write_batch(dim_rows, target, spec.table, batch_id), spec)
 
     companies = load_dimension(DIM_COMPANIES, rows)
+    # A broadcast join to the company key map; cheap to repeat for each later dimension.
     rows = resolve_key(rows, companies, DIM_COMPANIES, "__company_fk", lookup)
-    rows = materialize(rows, f"{work}/batch_with_company")
     shops = load_dimension(DIM_SHOPS, rows.withColumn("company_id", F.col("__company_fk")))
     customers = load_dimension(DIM_CUSTOMERS, rows)
     coupons = load_dimension(DIM_COUPONS, rows.withColumn("coupon_company_id", F.col("__company_fk")))
@@ -133,8 +140,14 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
 
 
 def append_staging(staged: DataFrame, target: str, batch_id: int, load_time: dt.datetime | str) -> DataFrame:
-    """Write staging rows (with ids) as batch ``batch_id`` of the staging table."""
-    out = staged.select("id", *STAGING_COLUMNS, _ts(load_time).alias("created_at"))
+    """Write staging rows (with ids) as batch ``batch_id`` of the staging table.
+
+    Next to its declared columns the staging table keeps each row's source
+    purchase id (NULL when the rows came without one), which is how later
+    loads know which purchases are staged already.
+    """
+    pid = F.col("purchase_id") if "purchase_id" in staged.columns else F.lit(None).cast("long")
+    out = staged.select("id", *STAGING_COLUMNS, _ts(load_time).alias("created_at"), pid.alias("purchase_id"))
     return _write_batch(out, target, STAGING_TABLE, batch_id)
 
 
@@ -153,23 +166,13 @@ def run_transaction_etl(sources: dict[str, DataFrame], target: str, batch_id: in
     src = dict(sources)
     if earlier is not None:
         start = (earlier.agg(F.max("id")).first()[0] or 0) + 1
-        staged_ids = read_batches(spark, target, "_staged_purchases", before=batch_id)
-        if staged_ids is not None:
-            src["purchases"] = src["purchases"].join(
-                staged_ids.select(F.col("purchase_id").alias("__seen")),
-                F.col("id") == F.col("__seen"), "left_anti")
+        seen = earlier.where(F.col("purchase_id").isNotNull()).select(F.col("purchase_id").alias("__seen"))
+        src["purchases"] = src["purchases"].join(seen, F.col("id") == F.col("__seen"), "left_anti")
     staged = build_staging(src, start=start, workspace=work, keep_purchase_id=True)
-    staged = materialize(staged, f"{work}/staged")
-    staged.select("purchase_id", "id").write.mode("overwrite").parquet(
-        batch_path(target, "_staged_purchases", batch_id))
     written = append_staging(staged, target, batch_id, load_time)
     return load_warehouse(written, target, batch_id, load_time, workspace=work)
 
 
-# Side table of a load: which purchase ids each batch staged.
-SCHEMAS["_staged_purchases"] = T.StructType().add("purchase_id", "long").add("id", "long")
-
-
 # ---------------------------------------------------------------- queries
 
 ETL_LOAD_TIME = "2023-02-01 00:00:00"
