@@ -54,29 +54,36 @@ def hot_keys(big: DataFrame, key: str, min_rows: int) -> DataFrame:
 
 
 def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                 how: str = "inner", hot_share: float | None = None,
-                 limit: int = BROADCAST_LIMIT) -> DataFrame:
+                 how: str = "inner", hot_share: float = 0.5, limit: int = BROADCAST_LIMIT,
+                 key_source: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key == small_key`` (many to one),
     splitting off frequent keys so no task receives a hot key's whole group.
 
     ``small`` must be unique on ``small_key``.  If ``small`` itself is under the
     broadcast bound the join is a plain broadcast join.  Otherwise:
 
-    1. count rows per key on ``big`` and keep keys above ``hot_share`` of a
-       shuffle partition's fair share;
-    2. rows with a hot key join the broadcast parents of the hot keys;
+    1. count rows per key and keep keys holding more than ``hot_share`` of
+       one shuffle partition's fair share of rows;
+    2. rows with a hot key join the broadcast parents of the hot keys (at
+       most ``partitions / hot_share`` rows, so the broadcast is bounded);
     3. all other rows take a shuffle join.
 
-    ``how`` is ``inner`` or ``left``.
+    Key frequencies come from ``key_source`` when given (a single key column
+    of a stored table, cheap to count and scan) instead of ``big``, whose plan
+    may be expensive; which keys count as hot only affects speed, never the
+    result.  ``how`` is ``inner`` or ``left``.
     """
     if estimated_bytes(small) <= limit:
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
     spark = big.sparkSession
     parts = shuffle_partitions(spark)
-    total = big.count()
-    share = hot_share if hot_share is not None else 0.5
-    min_rows = max(1, int(total / max(parts, 1) * share))
-    hot = hot_keys(big, big_key, min_rows).withColumnRenamed(big_key, "__hot_key")
+    if key_source is not None:
+        source = key_source.select(F.col(key_source.columns[0]).alias(big_key))
+    else:
+        source = big.select(big_key)
+    total = source.count()
+    min_rows = max(1, int(total / max(parts, 1) * hot_share))
+    hot = hot_keys(source, big_key, min_rows).withColumnRenamed(big_key, "__hot_key")
     hot = F.broadcast(hot.cache())
     flagged = big.join(hot, big[big_key] == F.col("__hot_key"), "left")
     hot_rows = flagged.where(F.col("__hot_key").isNotNull()).drop("__hot_key")

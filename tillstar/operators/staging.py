@@ -50,15 +50,16 @@ def join_coupons(tx: DataFrame, offers: DataFrame) -> DataFrame:
     return lookup_join(tx, c, tx["coupon_id"] == c["__offer_id"]).drop("__offer_id")
 
 
-def join_customers(tx: DataFrame, members: DataFrame) -> DataFrame:
+def join_customers(tx: DataFrame, members: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Add the member's five demographics; drops purchases with no or an unknown member.
 
     Members grow with the data and one guest account holds a large share of
     purchases, so this join splits hot member ids off to a broadcast join.
+    ``key_source`` (the raw purchases' member column) sizes the hot keys.
     """
     m = members.select(F.col("id").alias("__member_id"), "gender", "age_group", "occupation",
                        "income_level", "living_district")
-    return hot_key_join(tx, m, "customer_id", "__member_id").drop("__member_id")
+    return hot_key_join(tx, m, "customer_id", "__member_id", key_source=key_source).drop("__member_id")
 
 
 def transaction_details(purchases: DataFrame, members: DataFrame, merchants: DataFrame,
@@ -80,7 +81,7 @@ def transaction_details(purchases: DataFrame, members: DataFrame, merchants: Dat
     tx = join_companies(tx, merchants)
     tx = join_shops(tx, outlets)
     tx = join_coupons(tx, offers)
-    tx = join_customers(tx, members)
+    tx = join_customers(tx, members, key_source=purchases.select("customer_id"))
     return tx.select(*DETAIL_COLUMNS)
 
 

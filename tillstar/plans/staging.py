@@ -99,7 +99,7 @@ def purchases_not_staged(purchases: DataFrame, members: DataFrame, merchants: Da
         purchases.select(F.col("id").alias("purchase_id"), "customer_id", "coupon_id", "company_id", "shop_id",
                          "transaction_amount"))
     p = hot_key_join(p, members.select(F.col("id").alias("__member")).distinct(), "customer_id", "__member",
-                     how="left")
+                     how="left", key_source=purchases.select("customer_id"))
     p = lookup_join(p, offers.select(F.col("id").alias("__offer")).distinct(),
                     F.col("coupon_id") == F.col("__offer"), "left")
     p = lookup_join(p, merchants.select(F.col("id").alias("__merchant")).distinct(),
