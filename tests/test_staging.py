@@ -25,3 +25,14 @@ def test_sql_transform_queries_a_named_frame(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     out = sql_transform(df, "tiny_rows", "SELECT v FROM tiny_rows WHERE id = 2").collect()
     assert [r["v"] for r in out] == ["b"]
+
+
+def test_purchases_not_staged_matches_sql(spark, odd):
+    assert_matches_sql(staging.purchases_not_staged_query(spark, odd), staging.PURCHASES_NOT_STAGED_SQL, odd)
+
+
+def test_not_staged_plus_staged_is_every_purchase(spark, sf01):
+    not_staged = sum(r["purchases"] for r in staging.purchases_not_staged_query(spark, sf01).collect())
+    staged = staging.transaction_details_query(spark, sf01).count()
+    distinct = spark.read.parquet(f"{sf01}/purchases.parquet").select("id").distinct().count()
+    assert not_staged + staged == distinct

@@ -380,7 +380,8 @@ FROM m
 """
 
 MEMBER_DUPLICATE_SIGNUPS_SQL = """
-SELECT lower(trim(email)) AS email, count(*) AS members, min(id) AS first_id, list_sort(list(id)) AS ids
+SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email, count(*) AS members, min(id) AS first_id,
+       list_sort(list(id)) AS ids
 FROM members WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """
 

@@ -224,3 +224,19 @@ FROM ({TRANSACTION_DETAILS_SQL}) d
 STAGING_PREVIEW_SQL = f"""
 SELECT * FROM ({STAGING_ROWS_SQL}) s ORDER BY id LIMIT 20
 """
+
+# Unstaged purchases by the first reason that applies.
+PURCHASES_NOT_STAGED_SQL = """
+WITH p AS (SELECT DISTINCT id, customer_id, coupon_id, company_id, shop_id, transaction_amount FROM purchases),
+r AS (
+  SELECT p.*, CASE
+      WHEN customer_id IS NULL THEN 'no_customer'
+      WHEN customer_id NOT IN (SELECT id FROM members) THEN 'unknown_customer'
+      WHEN coupon_id IS NULL THEN 'no_coupon'
+      WHEN coupon_id NOT IN (SELECT id FROM offers) THEN 'unknown_coupon'
+      WHEN company_id NOT IN (SELECT id FROM merchants) THEN 'unknown_merchant'
+      WHEN shop_id NOT IN (SELECT id FROM outlets) THEN 'unknown_outlet' END AS reason
+  FROM p)
+SELECT reason, count(*) AS purchases, CAST(sum(transaction_amount) AS DECIMAL(18,2)) AS amount
+FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""
