@@ -1,4 +1,4 @@
-"""Ordered, gap-free ids that continue across loads (C2 in the table contracts).
+"""Ordered, gap-free ids that continue across loads.
 
 A global ``row_number()`` runs in a single task, and
 ``monotonically_increasing_id`` depends on partitioning.  Instead:

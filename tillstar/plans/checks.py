@@ -148,7 +148,7 @@ def reset_tables_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return describe_tables(spark, reset_tables(spark, new_workspace(spark, "reset")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), for tests
 
 def _not_null_sql() -> str:
     parts = []

@@ -109,7 +109,7 @@ def export_feed_rejects_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rejected
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), for tests
 
 # The analytics table after one export: staging without its id.
 STAGING_EXPORT_SQL = f"""

@@ -266,7 +266,7 @@ def points_to_purchase_asof_query(spark: SparkSession, sf_dir: str) -> DataFrame
     return matched.select("move_id", "customer_id", "point_amount", "purchase_id", "transaction_amount")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), for tests
 
 MONTHLY_REVENUE_BY_COMPANY_SQL = f"""
 SELECT company_name, transaction_year_month, count(*) AS purchases,

@@ -155,7 +155,7 @@ def read_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "purchases")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), for tests
 
 # Staged purchase details: purchases naming an existing member, merchant, outlet and
 # offer, copies of one purchase counted once.

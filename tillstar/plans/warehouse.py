@@ -333,7 +333,7 @@ def staging_fact_reconciliation_query(spark: SparkSession, sf_dir: str) -> DataF
     return staging_fact_reconciliation(load_once(spark, sf_dir), spark)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), for tests
 
 # Per staging row, the id of each dimension row it maps to: the smallest staging id
 # with the same natural key, or its own id when the key holds a NULL.
