@@ -266,6 +266,18 @@ def points_to_purchase_asof_query(spark: SparkSession, sf_dir: str) -> DataFrame
     return matched.select("move_id", "customer_id", "point_amount", "purchase_id", "transaction_amount")
 
 
+def coupon_grant_funnel_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per offer and grant month: grants, grants later used on a purchase, and days from grant to use."""
+    matched = grant_redemption_match_query(spark, sf_dir)
+    grants = read_table(spark, sf_dir, "coupon_grants").select(F.col("id").alias("grant_id"), "created_at")
+    days = (F.unix_micros(F.col("used_at").cast("timestamp"))
+            - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    return (matched.join(grants, "grant_id")
+            .groupBy("coupon_id", year_month(F.col("created_at")).alias("grant_month"))
+            .agg(_count().alias("grants"), F.count("purchase_id").alias("redeemed"),
+                 F.avg(F.when(F.col("purchase_id").isNotNull(), days)).alias("avg_days_to_use")))
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), for tests
 
 MONTHLY_REVENUE_BY_COMPANY_SQL = f"""
@@ -419,3 +431,13 @@ FROM point_moves m
 LEFT JOIN p ON p.customer_id = m.customer_id AND p.transaction_date <= m.transaction_date
 GROUP BY m.id, m.customer_id, m.point_amount
 """
+
+COUPON_GRANT_FUNNEL_SQL = f"""
+WITH m AS ({GRANT_REDEMPTION_MATCH_SQL})
+SELECT m.coupon_id, strftime(g.created_at, '%Y-%m') AS grant_month, count(*) AS grants,
+       count(m.purchase_id) AS redeemed,
+       avg(CASE WHEN m.purchase_id IS NOT NULL
+                THEN (epoch_us(m.used_at) - epoch_us(g.created_at)) / 86400000000.0 END) AS avg_days_to_use
+FROM m JOIN coupon_grants g ON g.id = m.grant_id
+GROUP BY m.coupon_id, strftime(g.created_at, '%Y-%m')
+"""
