@@ -26,20 +26,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MICROS = 86_400_000_000
+# Target rows of one key in one time bucket: one window partition per task.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _micros(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp"))
 
 
+def bucket_width(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str,
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """A time-bucket width (microseconds) that keeps the heaviest key's bucket near ``rows_per_bucket``.
+
+    One narrow aggregate over the key and time columns of both sides: the
+    largest row count of any key and the overall time span.  A key holding
+    a third of all rows gets proportionally narrower buckets, so no window
+    partition holds more than about ``rows_per_bucket`` rows of it (for rows
+    spread over time).
+    """
+    sides = (left.select(*keys, _micros(F.col(left_time)).alias("__t"))
+             .unionByName(right.select(*keys, _micros(F.col(right_time)).alias("__t"))))
+    per_key = sides.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("__t").alias("lo"),
+                                       F.max("__t").alias("hi"))
+    top, lo, hi = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).first()
+    if not top or lo is None or hi is None:
+        return DAY_MICROS
+    span = max(hi - lo, 1)
+    return max(1_000_000, int(span * rows_per_bucket / top))
+
+
 def asof_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str,
               right_cols: list[str], forward: bool = False, right_rank: Column | None = None,
-              bucket_micros: int = 7 * DAY_MICROS) -> DataFrame:
+              bucket_micros: int | None = None) -> DataFrame:
     """Left rows with ``right_cols`` of their as-of match (NULL when none).
 
     ``left`` rows with a NULL key or time get no match.  ``right_cols`` must
-    not clash with left column names.
+    not clash with left column names.  ``bucket_micros`` defaults to a width
+    sized from the data by ``bucket_width``.
     """
+    if bucket_micros is None:
+        bucket_micros = bucket_width(left, right, keys, left_time, right_time)
     sign = -1 if forward else 1
     rank = right_rank if right_rank is not None else F.lit(0)
     left_names = left.columns

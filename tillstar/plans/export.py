@@ -39,6 +39,7 @@ def append_json_rows(rows: DataFrame, payload: str, schema: T.StructType, target
     """
     spark = rows.sparkSession
     work = workspace or new_workspace(spark, "json-append")
+    schema = target_schema(spark, target, schema, keep)
     decoded = materialize(json_to_rows(rows, payload, schema, keep, "__ok"), f"{work}/decoded")
     keep_cols = list(keep or [])
     accepted = decoded.where(F.col("__ok")).select(*keep_cols, *schema.fieldNames())
@@ -49,6 +50,18 @@ def append_json_rows(rows: DataFrame, payload: str, schema: T.StructType, target
     return accepted, rejected
 
 
+def target_schema(spark: SparkSession, target: str, declared: T.StructType,
+                  keep: list[str] | None = None) -> T.StructType:
+    """The schema rows are decoded against: the existing table's own columns
+    (without the ``keep`` columns) when it exists, else ``declared``."""
+    if path_exists(spark, target):
+        existing = spark.read.parquet(target).schema
+        fields = [f for f in existing.fields if f.name not in set(keep or [])]
+        if fields:
+            return T.StructType(fields)
+    return declared
+
+
 def run_staging_export(staging: DataFrame, target: str, with_id: bool = False,
                        rejects: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Encode staging rows as JSON and append them to the analytics table at ``target``."""
