@@ -43,3 +43,15 @@ def test_rerunning_an_etl_batch_adds_nothing(spark, odd):
     wh.run_transaction_etl(src, target, 2, wh.SECOND_LOAD_TIME)
     fact = wh.read_table_current(spark, target, wh.FACT_TABLE).drop("created_at")
     assert_matches_sql(fact, wh.TRANSACTION_ETL_SQL, odd)
+
+
+def test_no_fact_key_is_orphaned(spark, odd):
+    from tillstar.operators.contracts import check_foreign_key
+    target = wh.load_once(spark, odd)
+    fact = wh.read_table_current(spark, target, wh.FACT_TABLE)
+    for spec in wh.DIMENSIONS:
+        dim = wh.current_dimension(spark, target, spec).select("id")
+        assert check_foreign_key(fact, wh.FACT_TABLE, spec.fact_column, dim).count() == 0, spec.name
+    shops = wh.current_dimension(spark, target, wh.DIM_SHOPS)
+    companies = wh.current_dimension(spark, target, wh.DIM_COMPANIES).select("id")
+    assert check_foreign_key(shops, "dim_shops", "company_id", companies).count() == 0
