@@ -70,3 +70,11 @@ def test_load_fails_on_violations(spark):
     counts = spark.createDataFrame([("purchases", "unique", 3)], "table_name string, rule string, violations long")
     with pytest.raises(ContractViolation):
         assert_no_violations(counts)
+
+
+def test_decimal_range_rounds_then_checks_precision(spark):
+    from tillstar.operators.contracts import check_decimal_range
+    df = spark.createDataFrame([(1, "1.005"), (2, "999999.995")], "id long, amount string").withColumn(
+        "amount", F.col("amount").cast("decimal(12,3)"))
+    assert [r["row_id"] for r in check_decimal_range(df, "purchases", "amount", 8, 2).collect()] == [2]
+    assert str(df.where("id = 1").select(F.col("amount").cast("decimal(8,2)")).first()[0]) == "1.01"

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tillstar.plans import reports as r
 from tests.conftest import assert_matches_sql, duck_views

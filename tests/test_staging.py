@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tillstar.plans import staging
 from tests.conftest import assert_matches_sql
