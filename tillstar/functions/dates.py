@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,26 @@ def dmy_to_year_month(text: Column) -> Column:
 def parse_iso_date(text: Column) -> Column:
     """Date from ``yyyy-MM-dd`` text of an existing date, else NULL."""
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime or ISO text.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` wall time.
+
+    Computed from calendar parts (day number, hour, minute, seconds with
+    fraction), which read a wall time as written, so no session time zone or
+    daylight-saving gap can shift the result.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (day * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long"))

@@ -25,13 +25,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_micros
+
 DAY_MICROS = 86_400_000_000
 # Target rows of one key in one time bucket: one window partition per task.
 ROWS_PER_BUCKET = 1_000_000
 
 
 def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
+    return ntz_micros(ts)
 
 
 def bucket_width(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str,

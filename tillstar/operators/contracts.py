@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_literal
 from ..schemas import TableContract
 from .ids import assign_ids
 from .joins import broadcast_if_small
@@ -122,9 +123,7 @@ def insert_rows(rows: DataFrame, contract: TableContract, load_time: dt.datetime
     the table and is dropped), omitted columns take their defaults, and the
     result has the table's columns in order.
     """
-    if isinstance(load_time, str):
-        load_time = dt.datetime.fromisoformat(load_time)
-    when = F.lit(load_time).cast("timestamp_ntz")
+    when = ntz_literal(load_time)
     with_ids = assign_ids(rows, order_by, start=start, id_col=contract.key, workspace=workspace)
     filled = apply_defaults(with_ids.drop(order_by), contract, when)
     missing = [f.name for f in contract.schema.fields if f.name not in filled.columns]

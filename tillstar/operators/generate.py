@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_literal
+
 _TWO_53 = float(2 ** 53)
 
 
@@ -55,7 +57,7 @@ def gen_timestamp(begin: dt.datetime, end: dt.datetime, u: Column) -> Column:
     """A whole-second time from ``begin`` to ``end``, both included."""
     seconds = int((end - begin).total_seconds()) + 1
     offset = F.floor(u * seconds).cast("long")
-    return F.timestamp_add("SECOND", offset, F.lit(begin).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", offset, ntz_literal(begin))
 
 
 def gen_bool(p: float, u: Column) -> Column:

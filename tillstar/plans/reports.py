@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import year_month
+from ..functions.dates import ntz_micros, year_month
 from ..functions.text import normalise_email
 from ..operators.asof import asof_join
 from ..operators.joins import lookup_join
@@ -140,8 +140,7 @@ def rolling_revenue_by_company_query(spark: SparkSession, sf_dir: str) -> DataFr
 def late_purchases_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late purchases are inserted after they happen, per month of purchase."""
     p = unique_purchases(spark, sf_dir, "transaction_date", "created_at").where(F.col("created_at").isNotNull())
-    delay_us = F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(
-        F.col("transaction_date").cast("timestamp"))
+    delay_us = ntz_micros(F.col("created_at")) - ntz_micros(F.col("transaction_date"))
     return (p.select(year_month(F.col("transaction_date")).alias("month"), delay_us.alias("delay"))
             .groupBy("month")
             .agg(_count().alias("purchases"),
@@ -270,8 +269,7 @@ def coupon_grant_funnel_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per offer and grant month: grants, grants later used on a purchase, and days from grant to use."""
     matched = grant_redemption_match_query(spark, sf_dir)
     grants = read_table(spark, sf_dir, "coupon_grants").select(F.col("id").alias("grant_id"), "created_at")
-    days = (F.unix_micros(F.col("used_at").cast("timestamp"))
-            - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    days = (ntz_micros(F.col("used_at")) - ntz_micros(F.col("created_at"))) / F.lit(86_400_000_000.0)
     return (matched.join(grants, "grant_id")
             .groupBy("coupon_id", year_month(F.col("created_at")).alias("grant_month"))
             .agg(_count().alias("grants"), F.count("purchase_id").alias("redeemed"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import ntz_literal
 from ..operators.dimensions import any_null, key_map, resolve_key, upsert_dimension
 from ..operators.joins import broadcast_if_small
 from ..schemas import (DIM_COMPANIES, DIM_COUPONS, DIM_CUSTOMERS, DIM_DATES, DIM_SHOPS, DIMENSIONS,
@@ -33,9 +34,7 @@ SCHEMAS[STAGING_TABLE] = T.StructType(SCHEMAS[STAGING_TABLE].fields + [T.StructF
 
 
 def _ts(value: dt.datetime | str) -> Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def batch_path(target: str, table: str, batch_id: int) -> str:
