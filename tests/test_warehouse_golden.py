@@ -28,6 +28,7 @@ def _row(sid, company, industry, shop, location, profile, coupon, expired, day):
 
 
 def test_golden_two_batch_load(spark):
+    # Made-up staging rows: five purchases of two companies, one shop name, two profiles.
     jan31, feb1 = dt.date(2022, 1, 31), dt.date(2022, 2, 1)
     batch1 = [_row(1, "A", "retail", "S", "North", PROFILE, "Ten", False, jan31),
               _row(2, "A", "catering", "S", "North", PROFILE, "Ten", True, jan31),
