@@ -12,6 +12,7 @@ so a fact never points at a missing row.  One writer per target is assumed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,10 +125,18 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
     companies = load_dimension(DIM_COMPANIES, rows)
     # A broadcast join to the company key map; cheap to repeat for each later dimension.
     rows = resolve_key(rows, companies, DIM_COMPANIES, "__company_fk", lookup)
-    shops = load_dimension(DIM_SHOPS, rows.withColumn("company_id", F.col("__company_fk")))
-    customers = load_dimension(DIM_CUSTOMERS, rows)
-    coupons = load_dimension(DIM_COUPONS, rows.withColumn("coupon_company_id", F.col("__company_fk")))
-    dates = load_dimension(DIM_DATES, rows)
+    # The other four dimensions depend only on the company keys: their jobs
+    # are submitted together and share the cluster.
+    sources = {
+        DIM_SHOPS.name: (DIM_SHOPS, rows.withColumn("company_id", F.col("__company_fk"))),
+        DIM_CUSTOMERS.name: (DIM_CUSTOMERS, rows),
+        DIM_COUPONS.name: (DIM_COUPONS, rows.withColumn("coupon_company_id", F.col("__company_fk"))),
+        DIM_DATES.name: (DIM_DATES, rows),
+    }
+    with ThreadPoolExecutor(max_workers=len(sources)) as pool:
+        futures = {name: pool.submit(load_dimension, spec, src) for name, (spec, src) in sources.items()}
+        maps = {name: f.result() for name, f in futures.items()}
+    shops, customers, coupons, dates = (maps[s.name] for s in (DIM_SHOPS, DIM_CUSTOMERS, DIM_COUPONS, DIM_DATES))
 
     fact = rows.withColumn("company_id", F.col("__company_fk"))
     fact = resolve_key(fact, shops, DIM_SHOPS, "shop_id", lookup)
