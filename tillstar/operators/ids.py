@@ -30,11 +30,16 @@ from ..session import materialize, shuffle_partitions
 ROWS_PER_BUCKET = 2_000_000
 
 
-def _bucketize(df: DataFrame, key: str, n_buckets: int, out: str) -> DataFrame:
+def _bounds(df: DataFrame, key: str, n_buckets: int) -> list[float]:
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    return df.approxQuantile(key, probs, 1.0 / (4 * n_buckets))
+
+
+def _bucketize(df: DataFrame, key: str, n_buckets: int, out: str, bounds: list[float] | None = None) -> DataFrame:
     if n_buckets <= 1:
         return df.withColumn(out, F.lit(0))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.approxQuantile(key, probs, 1.0 / (4 * n_buckets))
+    if bounds is None:
+        bounds = _bounds(df, key, n_buckets)
     splits = sorted({float(b) for b in bounds if b is not None})
     splits = [-math.inf] + splits + [math.inf]
     keyed = df.withColumn("__key_double", F.col(key).cast("double"))
@@ -53,11 +58,17 @@ def assign_ids(df: DataFrame, order_key: str, start: int = 1, id_col: str = "id"
     """
     if workspace is not None:
         df = materialize(df, f"{workspace}/ids_input")
-    n = df.count()
     # Enough buckets to fill every task slot, and none larger than a task should sort.
+    # One pass gives the row count and bounds for one bucket per slot; only an
+    # input too big for that many buckets needs a second pass for more bounds.
     parallel = max(shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism)
+    probs = [i / parallel for i in range(1, parallel)]
+    quantiles = F.percentile_approx(order_key, probs, 4 * parallel * 100) if probs else F.lit(None)
+    first = df.agg(F.count(F.lit(1)).alias("n"), quantiles.alias("q")).first()
+    n = first["n"]
     n_buckets = max(1, min(max(math.ceil(n / rows_per_bucket), parallel), n))
-    bucketed = _bucketize(df, order_key, n_buckets, "__bucket")
+    bounds = first["q"] if n_buckets == parallel and first["q"] is not None else None
+    bucketed = _bucketize(df, order_key, n_buckets, "__bucket", bounds)
     # Rows per bucket from the key column alone (a narrow aggregate, no sort).
     sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     # One row per bucket: a running total over this tiny table is cheap.
