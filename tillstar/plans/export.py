@@ -9,6 +9,8 @@ distributed job: no rows pass through the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,9 +46,15 @@ def append_json_rows(rows: DataFrame, payload: str, schema: T.StructType, target
     keep_cols = list(keep or [])
     accepted = decoded.where(F.col("__ok")).select(*keep_cols, *schema.fieldNames())
     rejected = decoded.where(~F.col("__ok")).select(*keep_cols, payload)
-    accepted.write.mode(mode).parquet(target)
-    if rejects is not None:
-        rejected.write.mode(mode).parquet(rejects)
+    if rejects is None:
+        accepted.write.mode(mode).parquet(target)
+        return accepted, rejected
+    # Both outputs read the same decoded rows: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(lambda d, p: d.write.mode(mode).parquet(p), accepted, target),
+                pool.submit(lambda d, p: d.write.mode(mode).parquet(p), rejected, rejects)]
+        for f in done:
+            f.result()
     return accepted, rejected
 
 
