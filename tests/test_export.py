@@ -1,11 +1,13 @@
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tillstar.functions.json import json_to_rows, rows_to_json
 from tillstar.plans import export, staging, transfer
 from tillstar.schemas import ANALYTICS_TRANSACTIONS, PURCHASES, STAGING_COLUMNS
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, sf_dir
 
 
 def test_staging_export_equals_staging(spark, sf01):
@@ -55,3 +57,10 @@ def test_jdbc_copy_keeps_members(spark, odd):
     back = transfer.jdbc_table_copy_query(spark, odd)
     original = spark.read.parquet(f"{odd}/members.parquet")
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_load_and_rejects_match_sql(spark, folder):
+    path = sf_dir(folder)
+    assert_matches_sql(export.export_feed_load_query(spark, path), export.EXPORT_FEED_LOAD_SQL, path)
+    assert_matches_sql(export.export_feed_rejects_query(spark, path), export.EXPORT_FEED_REJECTS_SQL, path)

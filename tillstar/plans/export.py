@@ -136,3 +136,47 @@ def export_feed_rejects_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 STAGING_EXPORT_SQL = f"""
 SELECT * EXCLUDE (id) FROM ({STAGING_ROWS_SQL}) s
 """
+
+
+def _feed_load_sql() -> str:
+    """Accepted feed rows, stated with DuckDB's JSON functions: a valid object
+    with no unknown key, integers and booleans as JSON tokens that fit,
+    amounts as numbers or numeric text with at most two decimals, dates as
+    existing ``yyyy-MM-dd`` text."""
+    names = ", ".join(f"'{f.name}'" for f in ANALYTICS_TRANSACTIONS.fields)
+    checks = ["json_valid(payload)", "json_type(payload) = 'OBJECT'", f"list_has_all([{names}], json_keys(payload))"]
+    values = []
+    for f in ANALYTICS_TRANSACTIONS.fields:
+        n, t = f.name, f.dataType
+        raw = f"(payload->>'$.{n}')"
+        kind = f"json_type(payload, '$.{n}')"
+        present = f"({kind} IS NOT NULL AND {kind} <> 'NULL')"
+        if isinstance(t, (T.IntegerType, T.LongType)):
+            sql_type = "INTEGER" if isinstance(t, T.IntegerType) else "BIGINT"
+            checks.append(f"(NOT {present} OR ({kind} IN ('BIGINT', 'UBIGINT') "
+                          f"AND TRY_CAST({raw} AS {sql_type}) IS NOT NULL))")
+            values.append(f"CASE WHEN {present} THEN TRY_CAST({raw} AS {sql_type}) END AS {n}")
+        elif isinstance(t, T.BooleanType):
+            checks.append(f"(NOT {present} OR {kind} = 'BOOLEAN')")
+            values.append(f"CASE WHEN {present} THEN CAST({raw} AS BOOLEAN) END AS {n}")
+        elif isinstance(t, T.DecimalType):
+            checks.append(f"(NOT {present} OR regexp_full_match({raw}, '-?[0-9]{{1,6}}(\\.[0-9]{{1,2}})?'))")
+            values.append(f"CASE WHEN {present} THEN TRY_CAST({raw} AS DECIMAL(8,2)) END AS {n}")
+        elif isinstance(t, T.DateType):
+            checks.append(f"(NOT {present} OR (regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                          f"AND try_strptime({raw}, '%Y-%m-%d') IS NOT NULL))")
+            values.append(f"CASE WHEN {present} THEN CAST(try_strptime({raw}, '%Y-%m-%d') AS DATE) END AS {n}")
+        else:
+            values.append(f"CASE WHEN {present} THEN {raw} END AS {n}")
+    return ("SELECT feed_id,\n  " + ",\n  ".join(values) + "\nFROM export_feed\nWHERE "
+            + "\n  AND ".join(checks))
+
+
+# Feed rows accepted into the analytics table.
+EXPORT_FEED_LOAD_SQL = _feed_load_sql()
+
+# Feed rows set aside as rejects.
+EXPORT_FEED_REJECTS_SQL = f"""
+SELECT feed_id, payload FROM export_feed
+WHERE feed_id NOT IN (SELECT feed_id FROM ({EXPORT_FEED_LOAD_SQL}) a)
+"""
