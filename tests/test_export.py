@@ -1,7 +1,6 @@
 import json
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from tillstar.functions.json import json_to_rows, rows_to_json

@@ -447,3 +447,18 @@ SELECT company_name, transaction_year_month, count(*) AS staged_rows,
        count(*) AS fact_rows, CAST(sum(transaction_amount) AS DECIMAL(18,2)) AS fact_amount
 FROM ({STAGING_ROWS_SQL}) s GROUP BY company_name, transaction_year_month
 """
+
+# Fact after loading one staging batch and then replaying it: one load's rows, all from the first load.
+WAREHOUSE_REPLAY_SQL = f"""
+SELECT *, TIMESTAMP '2023-02-01 00:00:00' AS created_at FROM ({TRANSACTION_ETL_SQL}) f
+"""
+
+# Fact after ten ordered batches: one load's rows, each created at its batch's load time
+# (batch k holds ids up to max * k // 10 and loads on 2023-02-01 plus k - 1 days).
+WAREHOUSE_MULTI_BATCH_SQL = f"""
+WITH f AS ({TRANSACTION_ETL_SQL}),
+top AS (SELECT max(id) AS m FROM f),
+b AS (SELECT f.id, min(k) AS k FROM f, top, range(1, 11) r(k) WHERE f.id <= (top.m * k) // 10 GROUP BY f.id)
+SELECT f.*, TIMESTAMP '2023-02-01 00:00:00' + to_days(CAST(b.k - 1 AS INTEGER)) AS created_at
+FROM f JOIN b ON b.id = f.id
+"""
