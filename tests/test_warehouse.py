@@ -55,3 +55,27 @@ def test_no_fact_key_is_orphaned(spark, odd):
     shops = wh.current_dimension(spark, target, wh.DIM_SHOPS)
     companies = wh.current_dimension(spark, target, wh.DIM_COMPANIES).select("id")
     assert check_foreign_key(shops, "dim_shops", "company_id", companies).count() == 0
+
+
+def test_compaction_keeps_results(spark, odd):
+    from tillstar.sources.tables import retail_sources
+    from tillstar.session import materialize, new_workspace
+    work = new_workspace(spark, "compact")
+    staged = materialize(wh.build_staging(retail_sources(spark, odd), workspace=work), f"{work}/staged")
+    target = new_workspace(spark, "compacted")
+    times = ["2023-02-01 00:00:00", "2023-02-02 00:00:00", "2023-02-03 00:00:00"]
+    parts = wh.split_staging(staged, 3)
+    for i, part in enumerate(parts[:2], start=1):
+        wh.load_warehouse(wh.append_staging(part, target, i, times[i - 1]), target, i, times[i - 1])
+    wh.compact_dimensions(spark, target, 2)
+    assert wh.latest_snapshot(spark, target, wh.DIM_COMPANIES.table) == 2
+    wh.load_warehouse(wh.append_staging(parts[2], target, 3, times[2]), target, 3, times[2])
+    assert_matches_sql(wh.read_table_current(spark, target, wh.FACT_TABLE).drop("created_at"),
+                       wh.TRANSACTION_ETL_SQL, odd)
+    plain = new_workspace(spark, "uncompacted")
+    for i, part in enumerate(parts, start=1):
+        wh.load_warehouse(wh.append_staging(part, plain, i, times[i - 1]), plain, i, times[i - 1])
+    for spec in wh.DIMENSIONS:
+        a = wh.current_dimension(spark, target, spec)
+        b = wh.current_dimension(spark, plain, spec)
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0, spec.name

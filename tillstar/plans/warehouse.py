@@ -23,7 +23,7 @@ from ..operators.dimensions import any_null, key_map, resolve_key, upsert_dimens
 from ..operators.joins import broadcast_if_small
 from ..schemas import (DIM_COMPANIES, DIM_COUPONS, DIM_CUSTOMERS, DIM_DATES, DIM_SHOPS, DIMENSIONS,
                        FACT_COLUMNS, STAGING_COLUMNS, DimensionSpec, warehouse_schemas)
-from ..session import materialize, new_workspace, path_exists
+from ..session import list_folders, materialize, new_workspace, path_exists
 from ..sources.tables import retail_sources
 from .staging import STAGING_ROWS_SQL, build_staging
 
@@ -65,6 +65,12 @@ def current_dimension(spark: SparkSession, target: str, spec: DimensionSpec, bef
     rows = read_batches(spark, target, spec.table, before)
     if rows is None:
         return None
+    through = latest_snapshot(spark, target, spec.table, before)
+    if through is not None:
+        # Rows of batches up to the snapshot are read from the snapshot only.
+        snapshot = (spark.read.schema(SCHEMAS[spec.table]).parquet(snapshot_path(target, spec.table, through))
+                    .withColumn("batch_id", F.lit(through).cast("long")))
+        rows = rows.where(F.col("batch_id") > through).unionByName(snapshot)
     if keyed_only:
         rows = rows.where(~any_null(spec.keys))
     cols = [c for c in SCHEMAS[spec.table].fieldNames()]
@@ -72,6 +78,34 @@ def current_dimension(spark: SparkSession, target: str, spec: DimensionSpec, bef
     return latest.select("__row.*")
 
 
+def snapshot_path(target: str, table: str, through: int) -> str:
+    return f"{target}/{table}_snapshot/through={through}"
+
+
+def latest_snapshot(spark: SparkSession, target: str, table: str, before: int | None = None) -> int | None:
+    """The newest compaction point of a dimension usable by a load of batch ``before``."""
+    points = [int(name.split("=", 1)[1]) for name in list_folders(spark, f"{target}/{table}_snapshot")
+              if name.startswith("through=")]
+    points = [p for p in points if before is None or p < before]
+    return max(points) if points else None
+
+
+def compact_dimensions(spark: SparkSession, target: str, through: int) -> None:
+    """Write each dimension's current rows as of batch ``through`` as one snapshot.
+
+    Every batch rewrites the dimension rows it touches, so the rows a load
+    reads to find current dimensions grow with the number of batches.  After
+    compaction, loads of later batches read the snapshot plus the batches
+    after it.  Compact only batches that are complete: a batch at or before
+    the snapshot must not be retried afterwards.
+    """
+    for spec in DIMENSIONS:
+        current = current_dimension(spark, target, spec, before=through + 1)
+        if current is not None:
+            current.select(*SCHEMAS[spec.table].fieldNames()).write.mode("overwrite").parquet(
+                snapshot_path(target, spec.table, through))
+
+
 def read_table_current(spark: SparkSession, target: str, table: str) -> DataFrame | None:
     """A warehouse table as its readers see it (dimensions: latest row per id)."""
     for spec in DIMENSIONS:
