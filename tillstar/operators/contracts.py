@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import ntz_literal
 from ..schemas import TableContract
 from .ids import assign_ids
-from .joins import broadcast_if_small
 
 VIOLATION_COLUMNS = ["table_name", "row_id", "column_name"]
 
@@ -53,8 +52,11 @@ def check_foreign_key(child: DataFrame, table: str, column: str, parent_ids: Dat
     values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("__value")).distinct()
     parents = parent_ids.select(F.col(parent_ids.columns[0]).alias("__parent")).distinct()
     orphans = values.join(parents, F.col("__value") == F.col("__parent"), "left_anti")
+    # The orphan values are few, but the optimizer estimates an anti-join at its
+    # input's size; adaptive execution sees their real size after the anti-join
+    # stage and turns this semi-join into a broadcast join.
     hits = child.select(F.col(key).cast("long").alias("row_id"), F.col(column).cast("long").alias("value")).join(
-        broadcast_if_small(orphans), F.col("value") == F.col("__value"), "left_semi")
+        orphans, F.col("value") == F.col("__value"), "left_semi")
     return hits.select(F.lit(table).alias("table_name"), "row_id", F.lit(column).alias("column_name"),
                        "value").distinct()
 
