@@ -79,3 +79,16 @@ def test_compaction_keeps_results(spark, odd):
         a = wh.current_dimension(spark, target, spec)
         b = wh.current_dimension(spark, plain, spec)
         assert a.count() == b.count() and a.exceptAll(b).count() == 0, spec.name
+
+
+def test_load_refuses_broken_contracts_before_writing(spark, odd):
+    import pytest
+    from tillstar.operators.contracts import ContractViolation
+    from tillstar.plans.checks import operational_tables
+    from tillstar.session import new_workspace, path_exists
+    from tillstar.sources.tables import retail_sources
+    target = new_workspace(spark, "guarded")
+    with pytest.raises(ContractViolation):
+        wh.run_transaction_etl(retail_sources(spark, odd), target, 1, wh.ETL_LOAD_TIME,
+                               contract_tables=operational_tables(spark, odd))
+    assert not path_exists(spark, target)

@@ -23,9 +23,6 @@ from ..functions.dates import ntz_literal
 from ..schemas import TableContract
 from .ids import assign_ids
 
-VIOLATION_COLUMNS = ["table_name", "row_id", "column_name"]
-
-
 def check_not_null(df: DataFrame, table: str, columns: list[str], key: str = "id") -> DataFrame:
     """One row per (row occurrence, required column) that is NULL."""
     missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull())

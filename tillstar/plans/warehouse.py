@@ -194,14 +194,21 @@ def append_staging(staged: DataFrame, target: str, batch_id: int, load_time: dt.
 
 
 def run_transaction_etl(sources: dict[str, DataFrame], target: str, batch_id: int,
-                        load_time: dt.datetime | str) -> DataFrame:
+                        load_time: dt.datetime | str,
+                        contract_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Operational tables to staging, dimensions and fact, as batch ``batch_id``.
 
     Only purchases not staged by an earlier batch are staged; their ids
     continue after the largest earlier staging id.  Rerunning the same batch
-    id rewrites the same rows, so it adds nothing.  Returns the fact batch.
+    id rewrites the same rows, so it adds nothing.  When ``contract_tables``
+    (the seven operational tables) is given, their contracts are checked
+    first and the load fails before writing anything if any is broken.
+    Returns the fact batch.
     """
     spark = sources["purchases"].sparkSession
+    if contract_tables is not None:
+        from .checks import check_before_load
+        check_before_load(contract_tables)
     work = new_workspace(spark, f"etl-{batch_id}")
     earlier = read_batches(spark, target, STAGING_TABLE, before=batch_id)
     start = 1

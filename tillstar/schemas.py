@@ -18,7 +18,6 @@ BOOL = T.BooleanType()
 DATE = T.DateType()
 TS = T.TimestampNTZType()
 AMOUNT = T.DecimalType(8, 2)
-TOTAL = T.DecimalType(18, 2)
 
 
 def struct(*cols: tuple[str, T.DataType]) -> T.StructType:
