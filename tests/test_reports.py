@@ -55,3 +55,12 @@ def test_approx_quantiles_within_rank_error(spark, sf01):
             positions = [i + 1 for i, a in enumerate(amounts) if a == value]
             assert positions, (q, value)
             assert min(abs(p / n - q) for p in positions) <= 0.01
+
+
+def test_staging_reports_accept_a_stored_staging_table(spark, sf01):
+    from tillstar.plans.staging import staging_rows_query
+    staged = staging_rows_query(spark, sf01).drop("id")
+    for report, sql in [(r.coupon_redemption_by_offer, r.COUPON_REDEMPTION_BY_OFFER_SQL),
+                        (r.payment_method_mix, r.PAYMENT_METHOD_MIX_SQL),
+                        (r.coupon_cost_by_company, r.COUPON_COST_BY_COMPANY_SQL)]:
+        assert_matches_sql(report(staged), sql, sf01)

@@ -1,5 +1,9 @@
 """Reports over staging, the star schema and the operational tables.
 
+Each staging report is a function of a staging DataFrame, so a stored
+staging table can be reported on directly; the ``*_query`` forms build
+staging from the source tables first.
+
 Every report is a partial (map-side combined) aggregate over whole tables;
 joins to small lookup tables are size-checked broadcasts, and windows run
 only over already-aggregated rows (days or months per company), never over
@@ -54,7 +58,10 @@ def monthly_revenue_by_company_query(spark: SparkSession, sf_dir: str) -> DataFr
 
 def coupon_redemption_by_offer_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each coupon attached to a staged purchase was actually used."""
-    s = staged_rows(retail_sources(spark, sf_dir))
+    return coupon_redemption_by_offer(staged_rows(retail_sources(spark, sf_dir)))
+
+
+def coupon_redemption_by_offer(s: DataFrame) -> DataFrame:
     return (s.groupBy("transaction_coupon_id")
             .agg(F.min("coupon_name").alias("coupon_name"), _count().alias("staged_rows"), _uses().alias("used"))
             .withColumn("redemption_rate", (F.col("used") / F.col("staged_rows")).cast("double")))
@@ -62,7 +69,10 @@ def coupon_redemption_by_offer_query(spark: SparkSession, sf_dir: str) -> DataFr
 
 def revenue_by_member_profile_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Staged revenue by gender, age group and income band (NULL is a group of its own)."""
-    s = staged_rows(retail_sources(spark, sf_dir))
+    return revenue_by_member_profile(staged_rows(retail_sources(spark, sf_dir)))
+
+
+def revenue_by_member_profile(s: DataFrame) -> DataFrame:
     return (s.groupBy("customer_gender", "customer_age_group", "customer_income_level")
             .agg(_count().alias("purchases"),
                  F.sum("transaction_amount").cast(MONEY).alias("revenue"),
@@ -71,7 +81,10 @@ def revenue_by_member_profile_query(spark: SparkSession, sf_dir: str) -> DataFra
 
 def payment_method_mix_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each payment method's share of a month's staged purchases."""
-    s = staged_rows(retail_sources(spark, sf_dir))
+    return payment_method_mix(staged_rows(retail_sources(spark, sf_dir)))
+
+
+def payment_method_mix(s: DataFrame) -> DataFrame:
     per = (s.groupBy("transaction_year_month", "payment_method")
            .agg(_count().alias("purchases"), F.sum("transaction_amount").cast(MONEY).alias("revenue")))
     month = Window.partitionBy("transaction_year_month")
@@ -80,7 +93,10 @@ def payment_method_mix_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def out_of_window_coupon_use_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coupon uses on staged purchases made outside the coupon's validity dates."""
-    s = staged_rows(retail_sources(spark, sf_dir))
+    return out_of_window_coupon_use(staged_rows(retail_sources(spark, sf_dir)))
+
+
+def out_of_window_coupon_use(s: DataFrame) -> DataFrame:
     day = F.make_date("transaction_year", "transaction_month", "transaction_day")
     outside = (F.col("coupon_used_or_not")
                & ((day < F.col("coupon_valid_start")) | (day > F.col("coupon_valid_until"))))
@@ -90,7 +106,10 @@ def out_of_window_coupon_use_query(spark: SparkSession, sf_dir: str) -> DataFram
 
 def cross_company_coupon_use_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Staged purchases whose coupon was issued by another company than the seller."""
-    s = staged_rows(retail_sources(spark, sf_dir))
+    return cross_company_coupon_use(staged_rows(retail_sources(spark, sf_dir)))
+
+
+def cross_company_coupon_use(s: DataFrame) -> DataFrame:
     return (s.where(F.col("coupon_company_id") != F.col("company_id"))
             .groupBy("company_id", "coupon_company_id")
             .agg(_count().alias("staged_rows"), _uses().alias("used")))
@@ -98,7 +117,10 @@ def cross_company_coupon_use_query(spark: SparkSession, sf_dir: str) -> DataFram
 
 def coupon_cost_by_company_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Face value and points of coupons used on staged purchases, per seller and month."""
-    s = staged_rows(retail_sources(spark, sf_dir))
+    return coupon_cost_by_company(staged_rows(retail_sources(spark, sf_dir)))
+
+
+def coupon_cost_by_company(s: DataFrame) -> DataFrame:
     return (s.where(F.col("coupon_used_or_not")).groupBy("company_name", "transaction_year_month")
             .agg(_count().alias("uses"),
                  F.sum("coupon_value").cast("long").alias("coupon_value_total"),
