@@ -16,3 +16,17 @@ def test_cli_runs_a_load_an_export_and_a_check(spark, odd, capsys):
     assert main(["check", "--sources", odd], spark=spark) == 1
     out = capsys.readouterr().out
     assert "batch 1:" in out and "rejected 0 rows" in out and "purchases" in out
+
+
+def test_cli_statistics_commands(spark, tmp_path, capsys):
+    from tillstar.plans.stats import CASE_CSV_HEADERS
+    # A made-up three-line case-count CSV in the downloaded file's layout.
+    csv = tmp_path / "cases.csv"
+    header = ",".join(f'"{h}"' for h in CASE_CSV_HEADERS)
+    csv.write_text(header + "\n01/02/2022,5,0,3,\n02/02/2022,\"1,200\",1,4,2\nN/A,,,,\n", encoding="utf-8")
+    collection, table = str(tmp_path / "docs"), str(tmp_path / "table")
+    assert main(["stats-ingest", "--csv", str(csv), "--collection", collection], spark=spark) == 0
+    assert main(["stats-publish", "--collection", collection, "--table", table], spark=spark) == 0
+    rows = {r["date"]: r["confirmed_cases"] for r in spark.read.parquet(table).collect()}
+    assert rows == {"01/02/2022": 5, "02/02/2022": 1200, "N/A": 0}
+    assert "appended 3 documents" in capsys.readouterr().out
