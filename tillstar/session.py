@@ -93,3 +93,22 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+_OWN_FOLDERS: set[str] = set()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new workspace that this process may later give to :func:`remove_scratch`."""
+    path = new_workspace(spark, label)
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by :func:`scratch_folder` in this process; refuse any other path."""
+    if path not in _OWN_FOLDERS:
+        raise ValueError(f"not a scratch folder of this run: {path}")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _OWN_FOLDERS.discard(path)
