@@ -73,13 +73,13 @@ def _cuts(keys: np.ndarray, buckets: int, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]]).astype(np.int64)
 
 
-def _planes(keys: np.ndarray) -> bytes:
+def pack(keys: np.ndarray) -> bytes:
     """Sorted numbers as differences, byte by byte, so that the shuffle's compression bites."""
     steps = np.diff(keys, prepend=np.uint64(0))
     return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unplaned(data: bytes) -> np.ndarray:
+def unpack(data: bytes) -> np.ndarray:
     steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
     return np.cumsum(steps, dtype=np.uint64)
 
@@ -123,7 +123,7 @@ def postings(block: int, question: int, keys: np.ndarray, marks: np.ndarray, buc
             "block": pa.array(np.full(len(full), block), pa.int32()),
             "question": pa.array(np.full(len(full), question), pa.int32()),
             "n": pa.array([s.stop - s.start for s in slices], pa.int32()),
-            "keys": pa.array([_planes(keys[s]) for s in slices], pa.binary()),
+            "keys": pa.array([pack(keys[s]) for s in slices], pa.binary()),
             "marks": pa.array([marks[s].astype(np.uint8).tobytes() if marks[s].any() else b"" for s in slices], pa.binary()),
         }
     )
@@ -132,7 +132,7 @@ def postings(block: int, question: int, keys: np.ndarray, marks: np.ndarray, buc
 def _received(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All keys of a bucket, their marks, and where each block's part begins."""
     counts = table.column("n").to_numpy()
-    keys = np.concatenate([_unplaned(k.as_buffer()) for k in table.column("keys").combine_chunks()])
+    keys = np.concatenate([unpack(k.as_buffer()) for k in table.column("keys").combine_chunks()])
     marks = [np.frombuffer(m.as_buffer(), np.uint8) if m.as_buffer().size else np.zeros(n, np.uint8) for m, n in zip(table.column("marks").combine_chunks(), counts)]
     return keys, np.concatenate(marks), np.concatenate([[0], np.cumsum(counts)])
 
@@ -198,20 +198,32 @@ def beside(texts: DataFrame, notes: DataFrame, work: Callable[[pa.Table, pa.Tabl
     return texts.groupBy("block").cogroup(notes.groupBy("noted")).applyInArrow(work, schema)
 
 
-def copies(texts: DataFrame) -> DataFrame:
-    """An answer-shaped row for each document whose whole text another one has too.
+def _copy_groups(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text another one has too, with the smallest id that has it.
 
-    ``n`` is 0 for the first document of such a group and 1 for the others; the
-    id and text length are in ``marks``.  Rows come from a count by text digest, combined in each
-    task before the shuffle, so a group of any size is no burden.
+    They come from a count by text digest, combined in each task before the
+    shuffle, so a group of any size is no burden.
     """
     digest = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit(7), "text").alias("b")]
-    ids = texts.where("doc_id is not null and octet_length(text) > 0").select("block", "doc_id", *digest, F.concat_ws(":", "doc_id", F.octet_length("text")).cast("binary").alias("name"))
+    name = F.concat_ws(":", "doc_id", F.octet_length("text")).cast("binary").alias("name")
+    ids = texts.where("doc_id is not null and octet_length(text) > 0").select("block", "doc_id", name, *digest)
     groups = ids.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return ids.join(groups.drop("n"), ["a", "b"])
+
+
+def copies(texts: DataFrame) -> DataFrame:
+    """An answer-shaped row for each document that has copies.
+
+    ``n`` is 0 for the first document of such a group and 1 for the others; the
+    id and text length are in ``marks``.
+    """
     later = (F.col("doc_id") > F.col("first")).cast("int")
-    return ids.join(groups.drop("n"), ["a", "b"]).select(
-        "block", F.lit(0).alias("bucket"), F.lit(COPY).alias("question"), later.alias("n"), "name"
-    ).withColumnRenamed("name", "marks")
+    return _copy_groups(texts).select("block", F.lit(0).alias("bucket"), F.lit(COPY).alias("question"), later.alias("n"), F.col("name").alias("marks"))
+
+
+def copy_links(texts: DataFrame) -> DataFrame:
+    """``a, b``: each later copy and the first document with its text."""
+    return _copy_groups(texts).where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
 
 def copied(notes: pa.Table, ids: list[int | None], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, decontamination, main_text, quality_rules, sharding, substring_dedup, suffix_dedup, url_filter
+from . import bpe, decontamination, main_text, near_copies, quality_rules, sharding, substring_dedup, suffix_dedup, url_filter
 from .url_filter import Rule
 
 SHARDS = 8
@@ -42,6 +42,11 @@ def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by shared word shingles."""
+    return near_copies.near_copies(_table(spark, folder, "documents"))
+
+
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in each document, and whether they are a twentieth of its words."""
     out = decontamination.mark_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
