@@ -15,7 +15,7 @@ read the same shuffle again.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +49,11 @@ def _block_of(column: Column, bounds: list[float]) -> Column:
     return F.when(at > 0, (at - 1) * step + F.size(F.filter(rest, lambda b: b <= column))).otherwise(0)
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
+def text_blocks(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """``block, doc_id, text`` of all documents; later blocks hold larger ids only.
 
+    ``carried`` names columns to take along, as a struct ``row``.
+
     Bounds between blocks are quantiles of the ids; they steer balance, not results.
     Rows without an id share block 0.
     """
@@ -60,7 +62,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     ids = docs.select(F.col("doc_id").cast("double").alias("id")).where("id is not null")
     found = ids.approxQuantile("id", [i / count for i in range(1, count)], 0.25 / count) if count > 1 else []
     block = F.coalesce(_block_of(F.col("doc_id").cast("double"), sorted(set(found or []))), F.lit(0))
-    return docs.select(block.cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return docs.select(block.cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text", *([F.struct(*carried).alias("row")] if carried else []))
 
 
 def in_order(table: pa.Table) -> pa.Table:
@@ -68,7 +70,7 @@ def in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _cuts(keys: np.ndarray, buckets: int, bits: int) -> np.ndarray:
+def cuts_of(keys: np.ndarray, buckets: int, bits: int) -> np.ndarray:
     edges = [min((i << bits) // buckets, (1 << bits) - 1) for i in range(1, buckets)]
     return np.concatenate([[0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]]).astype(np.int64)
 
@@ -112,9 +114,9 @@ class Distinct:
         return out
 
 
-def postings(block: int, question: int, keys: np.ndarray, marks: np.ndarray, buckets: int, bits: int = 64) -> pa.Table:
+def postings(block: int, question: int, keys: np.ndarray, marks: np.ndarray, buckets: int, bits: int = 64, kind: type = np.uint8) -> pa.Table:
     """What one block sends: its distinct ``keys`` in ascending order, each below ``2 ** bits``."""
-    cuts = _cuts(keys, buckets, bits)
+    cuts = cuts_of(keys, buckets, bits)
     full = np.flatnonzero(np.diff(cuts))
     slices = [slice(cuts[b], cuts[b + 1]) for b in full]
     return pa.table(
@@ -124,7 +126,7 @@ def postings(block: int, question: int, keys: np.ndarray, marks: np.ndarray, buc
             "question": pa.array(np.full(len(full), question), pa.int32()),
             "n": pa.array([s.stop - s.start for s in slices], pa.int32()),
             "keys": pa.array([pack(keys[s]) for s in slices], pa.binary()),
-            "marks": pa.array([marks[s].astype(np.uint8).tobytes() if marks[s].any() else b"" for s in slices], pa.binary()),
+            "marks": pa.array([marks[s].astype(kind).tobytes() if marks[s].any() else b"" for s in slices], pa.binary()),
         }
     )
 
@@ -177,7 +179,7 @@ _ANSWER = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("question",
 
 def answered(answers: pa.Table, question: int, keys: np.ndarray, buckets: int, bits: int = 64) -> np.ndarray:
     """The answers to a block's ``keys``, given as they were sent."""
-    cuts = _cuts(keys, buckets, bits)
+    cuts = cuts_of(keys, buckets, bits)
     out = np.zeros(len(keys), bool)
     for bucket, asked, n, marks in zip(*(answers.column(c).to_pylist() for c in ("bucket", "question", "n", "marks"))):
         if asked == question:

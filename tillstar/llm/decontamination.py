@@ -94,7 +94,7 @@ def _scan(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.R
         pairs = pa.StructArray.from_arrays([pa.array((x - words.offsets[doc]).astype(np.int32)) for x in (begin, end)], ["start", "end"])
         bounds = np.searchsorted(begin, words.offsets).astype(np.int32)
         columns = {
-            "doc_id": batch.column("doc_id"),
+            "row": batch.column("row"),
             "text": batch.column("text"),
             "n_words": pa.array(words.counts(), pa.int64()),
             "hits": pa.ListArray.from_arrays(pa.array(bounds), pairs),
@@ -129,19 +129,22 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z
     lower-cased.  A window is 13 consecutive words of an item; a shorter item is
-    one window.  ``docs`` needs ``doc_id`` and ``text`` and keeps only these.
-    Added: ``n_words``, ``n_hit``, ``items`` (sorted ids of the items found),
+    one window.  ``docs`` needs ``text``; all its columns stay, except that those
+    named like an added one are replaced.  Added: ``n_words``, ``n_hit``, ``items`` (sorted ids of the items found),
     and ``clean``, the text without the words inside hit windows.  Null texts
     have no words; benchmark rows without an id mark words but are not listed.
     """
-    schema = f"doc_id long, text string, n_words long, hits {HITS}, items array<string>, clean string"
-    out = docs.selectExpr("cast(doc_id as long) doc_id", "text", f"cast(array() as {HITS}) hits", "cast(array() as array<string>) items")
+    docs = docs.drop("n_words", "n_hit", "items", "clean")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    row = docs.select(others).schema["row"].dataType.simpleString()
+    schema = f"row {row}, text string, n_words long, hits {HITS}, items array<string>, clean string"
+    out = docs.select(others, "text", F.expr(f"cast(array() as {HITS}) hits"), F.expr("cast(array() as array<string>) items"))
     for part in _slices(benchmark):
         items = part.select(F.col("item_id").cast("string").alias("item_id"), "text").toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(_Windows(items.column("item_id").to_pylist(), items.column("text")))
-        out = out.select("doc_id", "text", "hits", "items").mapInArrow(lambda batches, shared=shared: _scan(batches, shared), schema)
+        out = out.select("row", "text", "hits", "items").mapInArrow(lambda batches, shared=shared: _scan(batches, shared), schema)
     known = F.array_sort(F.filter("items", lambda i: i.isNotNull()))
-    return out.select("doc_id", "text", "n_words", _covered(F.col("hits")).alias("n_hit"), known.alias("items"), "clean")
+    return out.select("row.*", "text", "n_words", _covered(F.col("hits")).alias("n_hit"), known.alias("items"), "clean")
 
 
 def _covered(hits: Column) -> Column:

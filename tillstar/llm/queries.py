@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import bpe, decontamination, main_text, near_copies, quality_rules, sharding, substring_dedup, suffix_dedup, url_filter
+from . import attention_lm, bpe, decontamination, main_text, near_copies, quality_rules, sharding, substring_dedup, suffix_dedup, url_filter
 from .url_filter import Rule
 
 SHARDS = 8
@@ -49,7 +49,7 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in each document, and whether they are a twentieth of its words."""
-    out = decontamination.mark_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    out = decontamination.mark_contamination(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
     return out.select(
         "doc_id",
         "n_words",
@@ -78,6 +78,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a unigram and an attention model."""
+    return attention_lm.score_texts(_table(spark, folder, "documents"), bpe.read_ranks(vocabulary_path()))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of each document and whether it is kept."""
     out = quality_rules.judge_quality(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), keep_text=False)

@@ -10,7 +10,7 @@ beforehand; only the first of them takes part.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -101,10 +101,13 @@ class Block:
 
 
 def without_repeats(
-    docs: DataFrame, kind: type[Units], only_later: bool, result: Callable[[Block, np.ndarray], pa.Table], schema: str
+    docs: DataFrame, kind: type[Units], only_later: bool, result: Callable[[Block, np.ndarray], pa.Table], schema: str, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """``result(block, mask)`` for each block, where the mask marks the units in repeated windows."""
-    texts = blocks.text_blocks(docs)
+    """``result(block, mask)`` for each block, where the mask marks the units in repeated windows.
+
+    ``carried`` columns are in the block's table, as a struct ``row``.
+    """
+    texts = blocks.text_blocks(docs, carried)
     buckets = shuffle_partitions(docs.sparkSession)
 
     def ask_samples(table: pa.Table, notes: pa.Table) -> pa.Table:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .fingerprints import combine, count_between, eight_bytes, packed, runs, window_hashes
@@ -86,27 +86,22 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
     return without_repeats(docs, _Suffixes, True, _cut, RESULT)
 
 
-def whole_characters(text: Column, removed: Column) -> Column:
-    """The text without the removed byte runs, keeping each character that a run cuts through.
-
-    A run's start moves right, and its end left, to the next character boundary,
-    so the result is always valid UTF-8.
-    """
-    raw = F.encode(text, "UTF-8")
-
-    def tail(at: Column) -> Column:
-        """Whether the byte at an offset continues a character."""
-        return F.conv(F.hex(F.substr(raw, (at + 1).cast("int"), F.lit(1))), 16, 10).cast("int").between(128, 191)
+def _cut_texts(block: Block, gone: np.ndarray) -> pa.Table:
+    texts = block.texts
+    begins = np.flatnonzero((texts.data & 0xC0) != 0x80)  # a character's first byte
+    if len(begins):
+        gone = np.repeat(np.logical_and.reduceat(gone, begins), np.diff(np.append(begins, len(gone))))
+    kept = packed(texts.data[~gone], texts.lengths() - count_between(gone, texts.offsets), pa.string())
+    return pa.table({"row": block.table.column("row"), "text": kept, "emptied": pa.array((texts.lengths() > 0) & ~np.diff(np.searchsorted(np.flatnonzero(~gone), texts.offsets)).astype(bool))})
 
-    def right(at: Column) -> Column:
-        return F.when(~tail(at), at).when(~tail(at + 1), at + 1).when(~tail(at + 2), at + 2).otherwise(at + 3)
 
-    def left(at: Column) -> Column:
-        return F.when(~F.coalesce(tail(at), F.lit(False)), at).when(~tail(at - 1), at - 1).when(~tail(at - 2), at - 2).otherwise(at - 3)
+def without_repeated_bytes(docs: DataFrame) -> DataFrame:
+    """``docs`` with the repeats found by :func:`cut_repeated_bytes` taken out of ``text``.
 
-    gone = F.transform(removed, lambda r: F.struct(right(r["start"]).alias("start"), left(r["end"]).alias("end")))
-    gone = F.filter(gone, lambda r: r["start"] < r["end"])
-    begin = F.concat(F.array(F.lit(0).cast("long")), F.transform(gone, lambda r: r["end"]))
-    end = F.concat(F.transform(gone, lambda r: r["start"]), F.array(F.octet_length(text).cast("long")))
-    pieces = F.zip_with(begin, end, lambda a, b: F.decode(F.substr(raw, (a + 1).cast("int"), (b - a).cast("int")), "UTF-8"))
-    return F.array_join(pieces, "")
+    A character that a cut goes through stays whole.  Documents of which nothing
+    is left are dropped; all columns stay.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    row = docs.select(F.struct(*others).alias("row")).schema["row"].dataType.simpleString()
+    out = without_repeats(docs, _Suffixes, True, _cut_texts, f"row {row}, text string, emptied boolean", others)
+    return out.where("not emptied").select("row.*", "text").select(*docs.columns)
