@@ -74,9 +74,10 @@ class _Sets:
         short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
         alone = [np.bitwise_xor.reduce(combine(hashes[a:b], np.arange(b - a, dtype=np.uint64) + np.uint64(97 * (b - a)))) for a, b in zip(words.offsets[short], words.offsets[short + 1])]
         doc, shingles = np.append(doc, short), np.append(shingles, np.array(alone, np.uint64))
-        fresh = ~Distinct(combine(shingles, doc.astype(np.uint64))).later()
-        order = np.lexsort((shingles[fresh], doc[fresh]))
-        self.doc, self.shingles = doc[fresh][order], shingles[fresh][order]
+        order = np.lexsort((shingles, doc))
+        doc, shingles = doc[order], shingles[order]
+        fresh = np.append(True, (doc[1:] != doc[:-1]) | (shingles[1:] != shingles[:-1]))[: len(doc)]
+        self.doc, self.shingles = doc[fresh], shingles[fresh]
         self.sizes = np.bincount(self.doc, minlength=len(texts))
         self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
         bounds = _bands(percent, int(self.sizes.max(initial=1)) + 1)
