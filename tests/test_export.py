@@ -45,6 +45,20 @@ def test_feed_rejects_bad_objects(spark, tmp_path):
     assert str(row["transaction_amount"]) == "40.00" and row["payment_method"] == "電子錢包"
 
 
+def test_decoder_takes_only_one_strict_object(spark):
+    schema = "name string, amount decimal(8,2), n int, day date"
+    good = '{"name": "a", "amount": "40.00", "n": 1, "day": "2022-01-31"}'
+    # Deliberately broken payloads, made up for the test.
+    bad = [good + " x", good + good, good.replace('"', "'"), good.replace('"a"', '"a\nb"'), good.replace('"a"', '{"b": 1}'),
+           good.replace('"a"', "5"), good.replace('"a"', "true"), good.replace("40.00", "40.00\\n"), good.replace("-31", "-31\\n"),
+           good + ', "end of payload"', "", "[]", "null"]
+    rows = [(0, good), (1, good.replace('"a"', "null")), (2, '{"n": 3}'), *enumerate(bad, 10), (99, None)]
+    feed = spark.createDataFrame(rows, "id int, payload string")
+    parsed = spark.createDataFrame([], schema).schema
+    out = json_to_rows(feed, "payload", parsed, keep=["id"], ok_col="ok").collect()
+    assert sorted(r["id"] for r in out if r["ok"]) == [0, 1, 2]
+
+
 def test_purchase_json_roundtrip_is_exact(spark, odd):
     back = transfer.purchase_json_roundtrip_query(spark, odd)
     original = spark.read.schema(PURCHASES).parquet(f"{odd}/purchases.parquet")

@@ -1,5 +1,8 @@
 from tillstar.plans import warehouse as wh
-from tests.conftest import assert_matches_sql
+from tillstar.schemas import DIMENSIONS
+from tillstar.session import new_workspace
+from tillstar.sources.tables import retail_sources
+from tests.conftest import assert_matches_sql, sf_dir
 
 
 def test_transaction_etl_matches_sql(spark, sf01):
@@ -92,3 +95,20 @@ def test_load_refuses_broken_contracts_before_writing(spark, odd):
         wh.run_transaction_etl(retail_sources(spark, odd), target, 1, wh.ETL_LOAD_TIME,
                                contract_tables=operational_tables(spark, odd))
     assert not path_exists(spark, target)
+
+
+def test_rerunning_an_earlier_batch_changes_nothing(spark):
+    """Batch 1 (early purchases), batch 2 (all), batch 1 again with a new load time."""
+    sources = retail_sources(spark, sf_dir("sf0.001"))
+    early = dict(sources, purchases=sources["purchases"].where("id % 2 = 0"))
+    target = new_workspace(spark, "rerun")
+    tables = [wh.STAGING_TABLE, wh.FACT_TABLE, *[spec.table for spec in DIMENSIONS]]
+
+    def state():
+        return {t: sorted(map(str, wh.read_table_current(spark, target, t).collect())) for t in tables}
+
+    wh.run_transaction_etl(early, target, 1, "2023-02-01 00:00:00")
+    wh.run_transaction_etl(sources, target, 2, "2023-02-02 00:00:00")
+    before = state()
+    wh.run_transaction_etl(early, target, 1, "2023-03-01 00:00:00")
+    assert state() == before

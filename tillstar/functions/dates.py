@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Exactly two-digit day, two-digit month, four-digit year.
 DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def year_month(ts: Column) -> Column:

@@ -38,7 +38,7 @@ def rows_to_json(df: DataFrame, columns: list[str] | None = None, out: str = "js
 def _decimal_pattern(dt: T.DecimalType) -> str:
     whole = dt.precision - dt.scale
     frac = f"(\\.[0-9]{{1,{dt.scale}}})?" if dt.scale > 0 else ""
-    return f"^-?[0-9]{{1,{whole}}}{frac}$"
+    return f"^-?[0-9]{{1,{whole}}}{frac}\\z"
 
 
 def _parse_schemas(schema: T.StructType) -> tuple[T.StructType, T.StructType]:
@@ -50,16 +50,22 @@ def _parse_schemas(schema: T.StructType) -> tuple[T.StructType, T.StructType]:
     return as_text, typed
 
 
+_MARKER = "end of payload"
 _TOKEN_TYPES = (T.IntegerType, T.LongType, T.BooleanType, T.ShortType, T.ByteType)
 
 
 def parse_json(payload: Column, schema: T.StructType) -> list[Column]:
-    """The three parses a strict decode needs, to be selected once per row:
+    """The parses a strict decode needs, to be selected once per row:
     ``__raw`` (every value as text), ``__typed`` (integers and booleans as
-    JSON tokens) and ``__keys`` (the object's keys, NULL unless an object)."""
+    JSON tokens), ``__keys`` (the object's keys, NULL unless an object),
+    ``__kinds`` (each value's JSON type, NULL unless strictly valid) and
+    ``__listed`` (the payload and a marker as a list: two elements only when
+    the payload is a single value)."""
     as_text, typed = _parse_schemas(schema)
     return [F.from_json(payload, as_text).alias("__raw"), F.from_json(payload, typed).alias("__typed"),
-            F.json_object_keys(payload).alias("__keys")]
+            F.json_object_keys(payload).alias("__keys"),
+            F.schema_of_variant(F.try_parse_json(payload)).alias("__kinds"),
+            F.from_json(F.concat(F.lit("["), payload, F.lit(f',"{_MARKER}"]')), "array<string>").alias("__listed")]
 
 
 def decode_parsed(schema: T.StructType, raw: Column | None = None, typed: Column | None = None,
@@ -69,7 +75,8 @@ def decode_parsed(schema: T.StructType, raw: Column | None = None, typed: Column
     Returns ``(row, ok)``: ``row`` is a struct with the schema's fields and
     ``ok`` is true only when the payload is acceptable:
 
-    * it parses as one JSON object and has no key outside the schema;
+    * it is one strictly valid JSON object and has no key outside the schema;
+    * text columns hold JSON strings;
     * integers and booleans are JSON numbers and ``true``/``false`` that fit;
     * decimals are numbers or numeric text within precision and scale, never
       rounded;
@@ -81,7 +88,12 @@ def decode_parsed(schema: T.StructType, raw: Column | None = None, typed: Column
     keys = keys if keys is not None else F.col("__keys")
     names = F.array(*[F.lit(f.name) for f in schema.fields])
     values: list[Column] = []
-    checks: list[Column] = [keys.isNotNull(), F.size(F.array_except(keys, names)) == 0]
+    texts = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    listed = F.col("__listed")
+    checks: list[Column] = [keys.isNotNull(), F.size(F.array_except(keys, names)) == 0,
+                            F.col("__kinds").isNotNull(), (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == _MARKER)]
+    if texts:
+        checks.append(~F.col("__kinds").rlike(f"[<,] ?`?({texts})`?: (?!STRING|VOID)"))
     for f in schema.fields:
         r = raw[f.name]
         dt = f.dataType

@@ -86,8 +86,10 @@ def hot_key_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     hot = hot_keys(source, big_key, min_rows).withColumnRenamed(big_key, "__hot_key")
     hot = F.broadcast(hot.cache())
     flagged = big.join(hot, big[big_key] == F.col("__hot_key"), "left")
-    hot_rows = flagged.where(F.col("__hot_key").isNotNull()).drop("__hot_key")
-    cold_rows = flagged.where(F.col("__hot_key").isNull()).drop("__hot_key")
+    # Rows without a key match nothing, so they stay where they are, beside the hot ones.
+    stays = F.col("__hot_key").isNotNull() | F.col(big_key).isNull()
+    hot_rows = flagged.where(stays).drop("__hot_key")
+    cold_rows = flagged.where(~stays).drop("__hot_key")
     hot_parents = small.join(hot, small[small_key] == F.col("__hot_key"), "left_semi")
     hot_part = hot_rows.join(F.broadcast(hot_parents), hot_rows[big_key] == hot_parents[small_key], how)
     cold_part = cold_rows.join(small, cold_rows[big_key] == small[small_key], how)

@@ -119,22 +119,6 @@ def purchases_not_staged(purchases: DataFrame, members: DataFrame, merchants: Da
                  F.sum("transaction_amount").cast("decimal(18,2)").alias("amount")))
 
 
-def incremental_staging_append(purchases_before: DataFrame, sources: dict[str, DataFrame],
-                               staging_path: str) -> DataFrame:
-    """Append to the staging table at ``staging_path`` only purchases not staged before.
-
-    ``purchases_before`` is the earlier snapshot used for the first run; later
-    runs read ``sources``.  Staged purchase ids are remembered in the staging
-    table itself (its ``purchase_id`` column), new ids continue after the
-    largest staging id, and rerunning a run adds nothing.
-    """
-    spark = purchases_before.sparkSession
-    first = dict(sources, purchases=purchases_before)
-    stage_new_purchases(spark, first, staging_path)
-    stage_new_purchases(spark, sources, staging_path)
-    return spark.read.parquet(staging_path)
-
-
 def stage_new_purchases(spark: SparkSession, sources: dict[str, DataFrame], staging_path: str) -> int:
     """One incremental staging run; returns the number of rows appended."""
     last, seen = 0, None
