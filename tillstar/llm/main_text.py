@@ -24,6 +24,8 @@ from .url_filter import host_of
 
 #: A style node is judged from so many pages on, and removed below this importance (0 to 1).
 MIN_PAGES, MIN_IMPORTANCE = 8, 0.25
+#: Tasks among which the pages of one host are dealt at most.
+SPREAD = 256
 #: Share of the markup's entropy in a node's importance; the content's has the rest.
 STYLE_SHARE = 0.2
 
@@ -164,8 +166,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Pages without a host are judged together.
     """
     parsed = pages.selectExpr("cast(page_id as long) page_id", "url", "html").mapInArrow(_parsed, BLOCKS)
-    known = decoration(parsed).withColumnRenamed("host", "site")
-    joined = parsed.join(known, host_of(F.col("url")) == F.col("site"), "left")
+    # One host may have a third of all pages: its row is repeated, and its pages are dealt among the copies.
+    copies = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("copy")
+    known = decoration(parsed).select(F.col("host").alias("site"), "nodes", copies)
+    dealt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)) == F.col("copy")
+    joined = parsed.join(known, (host_of(F.col("url")) == F.col("site")) & dealt, "left")
     nodes = F.coalesce("nodes", F.array().cast("array<long>"))
     kept = F.filter("blocks", lambda b: b["main"] | ~F.array_contains(nodes, b["node"]))
     return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
