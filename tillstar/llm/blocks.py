@@ -204,13 +204,16 @@ def _copy_groups(texts: DataFrame) -> DataFrame:
     """Documents whose whole text another one has too, with the smallest id that has it.
 
     They come from a count by text digest, combined in each task before the
-    shuffle, so a group of any size is no burden.
+    shuffle.  The documents of a digest are dealt into parts by id, and each part
+    meets its group on its own, so a group of any size is no burden.
     """
     digest = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit(7), "text").alias("b")]
     name = F.concat_ws(":", "doc_id", F.octet_length("text")).cast("binary").alias("name")
-    ids = texts.where("doc_id is not null and octet_length(text) > 0").select("block", "doc_id", name, *digest)
-    groups = ids.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return ids.join(groups.drop("n"), ["a", "b"])
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(texts.sparkSession))).alias("part")
+    ids = texts.where("doc_id is not null and octet_length(text) > 0").select("block", "doc_id", name, part, *digest)
+    parts = ids.groupBy("a", "b", "part").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    groups = parts.groupBy("a", "b").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.collect_list("part").alias("parts")).where("n > 1")
+    return ids.join(groups.select("a", "b", "first", F.explode("parts").alias("part")), ["a", "b", "part"]).drop("part")
 
 
 def copies(texts: DataFrame) -> DataFrame:
