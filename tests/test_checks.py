@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar.operators.contracts import (ContractViolation, apply_defaults, assert_no_violations,
-                                          check_foreign_key, check_lengths, check_unique, insert_rows)
+                                          check_foreign_keys, check_lengths, check_unique, insert_rows)
 from tillstar.plans import checks as c
-from tillstar.schemas import CONTRACTS
+from tillstar.schemas import CONTRACTS, warehouse_schemas
 from tests.conftest import assert_matches_sql, sf_dir
 
 CASES = [
@@ -35,8 +35,32 @@ def test_unique_exempts_null_keys(spark):
 def test_foreign_key_ignores_null_and_reports_unknown(spark):
     child = spark.createDataFrame([(1, None), (2, 7), (3, 99)], "id long, coupon_id long")
     parent = spark.createDataFrame([(7,)], "id long")
-    rows = check_foreign_key(child, "purchases", "coupon_id", parent).collect()
-    assert [(r["row_id"], r["value"]) for r in rows] == [(3, 99)]
+    tables = {"purchases": child, "offers": parent}
+    rows = check_foreign_keys(tables, {"purchases": {"coupon_id": "offers"}, "offers": {}}).collect()
+    assert [tuple(r) for r in rows] == [("purchases", 3, "coupon_id", 99)]
+
+
+def test_warehouse_check_finds_each_fault(spark):
+    # Made-up tables: a doubled company name, two profiles with a NULL, an unknown shop company and fact shop, a long text.
+    schemas = warehouse_schemas()
+
+    def rows(table, *values):
+        names = schemas[table].fieldNames()
+        return spark.createDataFrame([tuple(v.get(n) for n in names) for v in values], schemas[table])
+
+    tables = {t: rows(t) for t in schemas if t.startswith("dim_")}
+    tables["dim_companies"] = rows("dim_companies", *[{"id": i, "company_name": n} for i, n in ((1, "a"), (2, "a"), (3, "b"))])
+    tables["dim_customers"] = rows("dim_customers", {"id": 1, "customer_gender": "f"}, {"id": 2, "customer_gender": "f"})
+    tables["dim_shops"] = rows("dim_shops", {"id": 1, "shop_name": "s", "shop_location": "x", "company_id": 9})
+    tables["fact"] = rows("fact_transactions_details", {"id": 1, "company_id": 3, "shop_id": 1, "payment_method": "p" * 61},
+                          {"id": 2, "company_id": 3, "shop_id": 5, "payment_method": "p" * 60})
+    found = {(r["table_name"], r["rule"]): (r["checked"], r["violations"])
+             for r in c.warehouse_violation_counts(tables).collect()}
+    assert len(found) == 13
+    assert {k: v for k, v in found.items() if v != (0, 0)} == {
+        ("dim_companies", "natural_key"): (3, 2), ("dim_shops", "natural_key"): (1, 0),
+        ("dim_shops", "company_id"): (1, 1), ("fact", "company_id"): (2, 0), ("fact", "shop_id"): (2, 1),
+        ("fact", "payment_method"): (2, 1)}
 
 
 def test_lengths_count_characters_not_bytes(spark):

@@ -48,16 +48,13 @@ def test_rerunning_an_etl_batch_adds_nothing(spark, odd):
     assert_matches_sql(fact, wh.TRANSACTION_ETL_SQL, odd)
 
 
-def test_no_fact_key_is_orphaned(spark, odd):
-    from tillstar.operators.contracts import check_foreign_key
+def test_a_clean_load_breaks_no_key_or_reference(spark, odd):
+    from tillstar.plans.checks import warehouse_violation_counts
     target = wh.load_once(spark, odd)
-    fact = wh.read_table_current(spark, target, wh.FACT_TABLE)
-    for spec in wh.DIMENSIONS:
-        dim = wh.current_dimension(spark, target, spec).select("id")
-        assert check_foreign_key(fact, wh.FACT_TABLE, spec.fact_column, dim).count() == 0, spec.name
-    shops = wh.current_dimension(spark, target, wh.DIM_SHOPS)
-    companies = wh.current_dimension(spark, target, wh.DIM_COMPANIES).select("id")
-    assert check_foreign_key(shops, "dim_shops", "company_id", companies).count() == 0
+    tables = {spec.table: wh.current_dimension(spark, target, spec) for spec in wh.DIMENSIONS}
+    tables["fact"] = wh.read_table_current(spark, target, wh.FACT_TABLE)
+    counts = warehouse_violation_counts(tables).collect()
+    assert len(counts) == 13 and not any(r["violations"] for r in counts)
 
 
 def test_compaction_keeps_results(spark, odd):

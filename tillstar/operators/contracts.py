@@ -6,9 +6,9 @@ checked here before a load.  Every check returns the violating rows; a load
 fails before writing if there are any.
 
 All checks are single scans or partial aggregates.  The foreign-key check
-first reduces the child column to its distinct values (so a hot value, like
-the guest member, costs one row per task), finds the orphan values against the
-parent ids, and only then picks out the child rows holding them.
+first reduces a table's references to their distinct values (so a hot value,
+like the guest member, costs one row per task), finds the orphan values against
+the parent ids, and only then picks out the rows holding them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import ntz_literal
 from ..schemas import TableContract
+from ..session import materialize, scratch_folder
 from .ids import assign_ids
+from .joins import broadcast_if_small
+
+#: Most bytes of stored orphan values that are broadcast; each takes some ten times as much in memory.
+ORPHAN_LIMIT = 8 * 1024 * 1024
+
 
 def check_not_null(df: DataFrame, table: str, columns: list[str], key: str = "id") -> DataFrame:
     """One row per (row occurrence, required column) that is NULL."""
@@ -43,19 +49,54 @@ def check_unique(df: DataFrame, table: str, keys: list[str], null_exempt: bool =
     return dupes.select(F.lit(table).alias("table_name"), *keys, "copies")
 
 
-def check_foreign_key(child: DataFrame, table: str, column: str, parent_ids: DataFrame,
-                      key: str = "id") -> DataFrame:
-    """Distinct (row, column, value) whose non-NULL value names no parent id."""
-    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("__value")).distinct()
-    parents = parent_ids.select(F.col(parent_ids.columns[0]).alias("__parent")).distinct()
-    orphans = values.join(parents, F.col("__value") == F.col("__parent"), "left_anti")
-    # The orphan values are few, but the optimizer estimates an anti-join at its
-    # input's size; adaptive execution sees their real size after the anti-join
-    # stage and turns this semi-join into a broadcast join.
-    hits = child.select(F.col(key).cast("long").alias("row_id"), F.col(column).cast("long").alias("value")).join(
-        orphans, F.col("value") == F.col("__value"), "left_semi")
-    return hits.select(F.lit(table).alias("table_name"), "row_id", F.lit(column).alias("column_name"),
-                       "value").distinct()
+def _reference_values(df: DataFrame, references: dict[str, str], *others: Column) -> DataFrame:
+    """One row per non-NULL reference: its column, the parent table's name and the value."""
+    named = [F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"),
+                      F.col(column).cast("long").alias("value")) for column, parent in references.items()]
+    return df.select(*others, F.inline(F.array(*named))).where(F.col("value").isNotNull())
+
+
+def check_foreign_keys(tables: dict[str, DataFrame], references: dict[str, dict[str, str]],
+                       key: str = "id") -> DataFrame:
+    """Distinct (table, row, column, value) whose non-NULL value names no row of the parent table.
+
+    ``references`` maps a table's columns to their parent tables.  Each table is
+    read twice, however many references it has: for their distinct values, and
+    for the rows that hold a value without a parent.  Those values are written
+    down in between, so their real size decides whether they are broadcast.
+    """
+    references = {t: columns for t, columns in references.items() if columns}
+    spark = next(iter(tables.values())).sparkSession
+    values = reduce(DataFrame.unionByName, [
+        _reference_values(tables[t], columns).distinct().withColumn("table_name", F.lit(t))
+        for t, columns in references.items()])
+    parents = reduce(DataFrame.unionByName, [
+        tables[p].select(F.lit(p).alias("parent"), F.col(key).cast("long").alias("value"))
+        for p in sorted({p for columns in references.values() for p in columns.values()})])
+    orphans = materialize(values.join(parents, ["parent", "value"], "left_anti"), scratch_folder(spark, "orphans"))
+
+    def holders(table: str) -> DataFrame:
+        lost = orphans.where(F.col("table_name") == table).select("column_name", "value")
+        rows = _reference_values(tables[table], references[table], F.col(key).cast("long").alias("row_id"))
+        hits = rows.join(broadcast_if_small(lost, ORPHAN_LIMIT), ["column_name", "value"], "left_semi")
+        return hits.select(F.lit(table).alias("table_name"), "row_id", "column_name", "value").distinct()
+
+    return reduce(DataFrame.unionByName, [holders(t) for t in references])
+
+
+def count_reference_violations(tables: dict[str, DataFrame], table: str, references: dict[str, str],
+                               key: str = "id") -> DataFrame:
+    """Per reference column: rows with a value (``checked``) and those whose value names no parent row.
+
+    Rows are combined by value before they meet the parents, so a hot value costs one row per task.
+    """
+    values = _reference_values(tables[table], references).groupBy("column_name", "parent", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    parents = reduce(DataFrame.unionByName, [
+        tables[p].select(F.lit(p).alias("parent"), F.col(key).cast("long").alias("value")) for p in sorted(set(references.values()))])
+    judged = values.join(parents.distinct().withColumn("known", F.lit(True)), ["parent", "value"], "left")
+    return judged.groupBy(F.lit(table).alias("table_name"), F.col("column_name").alias("rule")).agg(
+        F.sum("n").alias("checked"), F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("violations"))
 
 
 def check_lengths(df: DataFrame, table: str, limits: dict[str, int], key: str = "id") -> DataFrame:
@@ -72,6 +113,27 @@ def check_lengths(df: DataFrame, table: str, limits: dict[str, int], key: str =
             .distinct())
 
 
+def count_value_violations(df: DataFrame, table: str, required: list[str], limits: dict[str, int],
+                           key: str = "id") -> DataFrame:
+    """Counts for the rules ``not_null`` and ``length`` from a single scan.
+
+    They equal the row counts of :func:`check_not_null` and :func:`check_lengths`;
+    only violating rows are shuffled.  A rule without violations has no row.
+    """
+    no_length = F.lit(None).cast("int")
+    found = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
+                                                no_length.alias("length"))) for c in required]
+    found += [F.when(F.char_length(F.col(c)) > n, F.struct(F.lit("length").alias("rule"), F.lit(c).alias("column_name"),
+                                                           F.char_length(F.col(c)).alias("length")))
+              for c, n in limits.items()]
+    rows = df.select(F.col(key).cast("long").alias("row_id"),
+                     F.inline(F.filter(F.array(*found), lambda x: x.isNotNull())))
+    each = rows.groupBy("rule", "row_id", "column_name", "length").agg(F.count(F.lit(1)).alias("copies"))
+    counted = F.when(F.col("rule") == "not_null", F.col("copies")).otherwise(1)
+    return each.groupBy("rule").agg(F.sum(counted).alias("violations")).select(
+        F.lit(table).alias("table_name"), "rule", "violations")
+
+
 def check_decimal_range(df: DataFrame, table: str, column: str, precision: int, scale: int,
                         key: str = "id") -> DataFrame:
     """Rows whose number does not fit ``decimal(precision, scale)`` once rounded to the scale."""

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.contracts import (assert_no_violations, check_foreign_key, check_lengths, check_not_null,
-                                   check_unique)
-from ..schemas import CONTRACTS, OPERATIONAL_TABLES, warehouse_schemas
+from ..operators.contracts import (assert_no_violations, check_foreign_keys, check_lengths, check_not_null,
+                                   check_unique, count_reference_violations, count_value_violations)
+from ..operators.dimensions import any_null
+from ..schemas import CONTRACTS, DIM_COMPANIES, DIMENSIONS, OPERATIONAL_TABLES, warehouse_schemas
 from ..sources.tables import read_table
 
 RULES = ("not_null", "unique", "foreign_key", "length")
+PAYMENT_METHOD_LENGTH = 60
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -30,11 +32,7 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for t in OPERATIONAL_TABLES:
-        for column, parent in CONTRACTS[t].references.items():
-            parts.append(check_foreign_key(tables[t], t, column, tables[parent].select("id")))
-    return _union(parts)
+    return check_foreign_keys(tables, {t: CONTRACTS[t].references for t in OPERATIONAL_TABLES})
 
 
 def type_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -45,14 +43,13 @@ def type_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """28 rows: violations per table and rule (0 when none)."""
     spark = next(iter(tables.values())).sparkSession
-    found = _union([
-        not_null_violations(tables).select("table_name", F.lit("not_null").alias("rule")),
-        unique_violations(tables).select("table_name", F.lit("unique").alias("rule")),
-        foreign_key_violations(tables).select("table_name", F.lit("foreign_key").alias("rule")),
-        type_violations(tables).select("table_name", F.lit("length").alias("rule")),
-    ]).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    found = [count_value_violations(tables[t], t, list(CONTRACTS[t].required), CONTRACTS[t].max_length)
+             for t in OPERATIONAL_TABLES]
+    for rule, rows in (("unique", unique_violations(tables)), ("foreign_key", foreign_key_violations(tables))):
+        found.append(rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+                     .select("table_name", F.lit(rule).alias("rule"), "violations"))
     grid = spark.createDataFrame([(t, r) for t in OPERATIONAL_TABLES for r in RULES], "table_name string, rule string")
-    return (grid.join(F.broadcast(found), ["table_name", "rule"], "left")
+    return (grid.join(F.broadcast(_union(found)), ["table_name", "rule"], "left")
             .select("table_name", "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
 
 
@@ -60,11 +57,38 @@ def operational_tables(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]
     return {t: read_table(spark, sf_dir, t) for t in OPERATIONAL_TABLES}
 
 
-def check_before_load(tables: dict[str, DataFrame]) -> DataFrame:
-    """Counts per table and rule; raises ``ContractViolation`` if any is above zero."""
-    counts = violation_counts(tables).cache()
-    assert_no_violations(counts)
-    return counts
+def check_before_load(tables: dict[str, DataFrame]) -> None:
+    """Raise ``ContractViolation`` if any table breaks its contract."""
+    assert_no_violations(violation_counts(tables))
+
+
+def warehouse_violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that each rule of a loaded warehouse covers (``checked``) and rows that break it.
+
+    ``tables`` holds the five dimensions by table name and the fact table as
+    ``fact``.  A natural key must be held by one row; keys with a NULL aren't
+    covered.  References, named after their column, must name a dimension row
+    unless NULL.  Payment methods have a length limit.  Every rule has a row,
+    also over empty tables.
+    """
+    references = {spec.table: {c: DIM_COMPANIES.table for c in spec.company_attrs}
+                  for spec in DIMENSIONS if spec.company_attrs}
+    references["fact"] = {spec.fact_column: spec.table for spec in DIMENSIONS}
+    found = [count_reference_violations(tables, t, columns) for t, columns in references.items()]
+    for spec in DIMENSIONS:
+        groups = tables[spec.table].where(~any_null(spec.keys)).groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("n"))
+        found.append(groups.select(F.lit(spec.table).alias("table_name"), F.lit("natural_key").alias("rule"),
+                                   F.col("n").alias("checked"), F.when(F.col("n") > 1, F.col("n")).alias("violations"))
+                     .groupBy("table_name", "rule").agg(F.sum("checked").alias("checked"),
+                                                        F.sum("violations").alias("violations")))
+    too_long = F.char_length("payment_method") > PAYMENT_METHOD_LENGTH
+    found.append(tables["fact"].agg(F.count("payment_method").alias("checked"), F.count_if(too_long).alias("violations"))
+                 .select(F.lit("fact").alias("table_name"), F.lit("payment_method").alias("rule"), "checked", "violations"))
+    rules = [(spec.table, "natural_key") for spec in DIMENSIONS] + [("fact", "payment_method")]
+    rules += [(t, column) for t, columns in references.items() for column in columns]
+    grid = tables["fact"].sparkSession.createDataFrame(rules, "table_name string, rule string")
+    return (grid.join(F.broadcast(_union(found)), ["table_name", "rule"], "left")
+            .select("table_name", "rule", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("checked", "violations")]))
 
 
 # ---------------------------------------------------------------- queries
