@@ -57,6 +57,25 @@ def test_a_clean_load_breaks_no_key_or_reference(spark, odd):
     assert len(counts) == 13 and not any(r["violations"] for r in counts)
 
 
+def test_key_maps_hold_keyed_rows_only_and_go_after_the_load(spark, odd, monkeypatch):
+    from tillstar.session import path_exists
+    sizes, folders = {}, []
+
+    def noted(df, path):
+        folders.append(path)
+        out = materialize(df, path)
+        sizes[df.columns[0]] = out.count()
+        return out
+
+    materialize = wh.materialize
+    monkeypatch.setattr(wh, "materialize", noted)
+    target = wh.load_once(spark, odd)
+    customers = wh.current_dimension(spark, target, wh.DIM_CUSTOMERS)
+    keyed = customers.dropna(subset=list(wh.DIM_CUSTOMERS.keys)).count()
+    assert sizes["__customers_id"] == keyed < customers.count()
+    assert len(folders) == len(wh.DIMENSIONS) and not any(path_exists(spark, f) for f in folders)
+
+
 def test_compaction_keeps_results(spark, odd):
     from tillstar.sources.tables import retail_sources
     from tillstar.session import materialize, new_workspace

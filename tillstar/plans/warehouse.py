@@ -23,7 +23,7 @@ from ..operators.dimensions import any_null, key_map, resolve_key, upsert_dimens
 from ..operators.joins import broadcast_if_small
 from ..schemas import (DIM_COMPANIES, DIM_COUPONS, DIM_CUSTOMERS, DIM_DATES, DIM_SHOPS, DIMENSIONS,
                        FACT_COLUMNS, STAGING_COLUMNS, DimensionSpec, warehouse_schemas)
-from ..session import list_folders, materialize, new_workspace, path_exists
+from ..session import list_folders, materialize, new_workspace, path_exists, remove_scratch, scratch_folder
 from ..sources.tables import retail_sources
 from .staging import STAGING_ROWS_SQL, build_staging
 
@@ -150,14 +150,19 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
         if not seen.isEmpty():
             rows = materialize(rows.join(seen, "id", "left_anti"), f"{work}/batch")
 
+    key_folders: list[str] = []
+
     def lookup(left: DataFrame, right: DataFrame, cond) -> DataFrame:
         return left.join(broadcast_if_small(right), cond, "left")
 
     def load_dimension(spec: DimensionSpec, source: DataFrame) -> DataFrame:
         existing = current_dimension(spark, target, spec, before=batch_id, keyed_only=True)
         dim_rows = upsert_dimension(source, existing, spec, when)
-        # The key map is a filter over the folder just written: a short lineage.
-        return key_map(_write_batch(dim_rows, target, spec.table, batch_id), spec)
+        # Rows with a NULL in their key can be most of a dimension.  Storing the others apart lets
+        # their own size decide whether the key map is broadcast.
+        folder = scratch_folder(spark, f"keys-{spec.name}")
+        key_folders.append(folder)
+        return materialize(key_map(_write_batch(dim_rows, target, spec.table, batch_id), spec), folder)
 
     companies = load_dimension(DIM_COMPANIES, rows)
     # A broadcast join to the company key map; cheap to repeat for each later dimension.
@@ -182,6 +187,8 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
     fact = resolve_key(fact, dates, DIM_DATES, "transaction_datetimes_id", lookup)
     fact = _write_batch(fact.select(*FACT_COLUMNS, when.alias("created_at")), target, FACT_TABLE, batch_id)
     _record_applied(spark, target, batch_id, when)
+    for folder in key_folders:
+        remove_scratch(spark, folder)
     return fact
 
 
