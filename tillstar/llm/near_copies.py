@@ -73,9 +73,11 @@ class _Sets:
         doc, shingles = doc[: len(shingles)][whole], shingles[whole]
         short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
         alone = [np.bitwise_xor.reduce(combine(hashes[a:b], np.arange(b - a, dtype=np.uint64) + np.uint64(97 * (b - a)))) for a, b in zip(words.offsets[short], words.offsets[short + 1])]
-        doc, shingles = np.append(doc, short), np.append(shingles, np.array(alone, np.uint64))
-        order = np.lexsort((shingles, doc))
-        doc, shingles = doc[order], shingles[order]
+        place = np.searchsorted(doc, short)
+        doc, shingles = np.insert(doc, place, short), np.insert(shingles, place, np.array(alone, np.uint64))
+        ends = np.searchsorted(doc, np.arange(len(texts) + 1))
+        for a, b in zip(ends[:-1], ends[1:]):
+            shingles[a:b].sort()
         fresh = np.append(True, (doc[1:] != doc[:-1]) | (shingles[1:] != shingles[:-1]))[: len(doc)]
         self.doc, self.shingles = doc[fresh], shingles[fresh]
         self.sizes = np.bincount(self.doc, minlength=len(texts))
