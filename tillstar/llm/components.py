@@ -5,22 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, remove_scratch, scratch_folder
+from ..session import materialize, remove_scratch, scratch_folder, shuffle_partitions
+
+
+def _beside_least(edges: DataFrame) -> DataFrame:
+    """``a, b, least``: each edge with the smallest ``b`` of its ``a``.
+
+    The edges of a node are dealt into parts, and each part meets the minimum on
+    its own, so a node with a third of all edges is no burden to one task.
+    """
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(shuffle_partitions(edges.sparkSession))))
+    parts = dealt.groupBy("a", "part").agg(F.min("b").alias("first"))
+    nodes = parts.groupBy("a").agg(F.min("first").alias("least"), F.collect_list("part").alias("parts"))
+    return dealt.join(nodes.select("a", "least", F.explode("parts").alias("part")), ["a", "part"]).drop("part")
 
 
 def _star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours, and in the second form the node itself, to its smallest one."""
-    both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("of"), F.least("a", "least").alias("least"))
-    return both.where("b > a").join(least, F.col("a") == F.col("of")).select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
+    """Link each node's larger neighbours to the smallest of its neighbours and itself."""
+    both = _beside_least(edges.union(edges.select("b", "a"))).where("b > a")
+    return both.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).where("a != b").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("of"), "least")
-    joined = down.join(least, F.col("a") == F.col("of"))
-    moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
-    return moved.union(least.select("of", "least")).distinct()
+    """Link each node and its smaller neighbours to the smallest of them."""
+    down = _beside_least(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    moved = F.inline(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))
+    return down.select(moved).where("a != b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
