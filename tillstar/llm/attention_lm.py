@@ -7,13 +7,16 @@ training documents give the word's share of its class.  Texts are scored in
 overlapping windows: each scores its second half, so every token is scored once
 and sees at least half a window of what stands before it.
 
-Word counts cover all training documents.  Only the attention weights are fitted on
-a sample, of at most about :data:`SAMPLE_DOCS` training documents.
+Word counts and classes cover all training documents.  The attention weights are
+trained where the data is: each training document gives every eighth of its windows,
+tasks study their share of them, and the weights are averaged between turns.  More
+documents thus mean more tasks, and no text passes through one of them alone.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 from dataclasses import dataclass
 from functools import lru_cache
 from zlib import crc32
@@ -31,9 +34,16 @@ from .fingerprints import combine, eight_bytes, find_words, texts_of, word_hashe
 CLASSES, WIDTH, HALF = 128, 24, 32
 END = 0  # the end token is the only member of its class
 PAD = CLASSES
-SAMPLE_DOCS = 3000
-#: Training: passes over batches of windows, and Adam's step size.
-STEPS, BATCH, RATE = 400, 96, 0.01
+#: Subword ids fit 16 bits; the last two stand for the end of a text and for what lies outside it.
+IDS, END_ID, PAD_ID = 1 << 16, (1 << 16) - 2, (1 << 16) - 1
+#: One in so many windows of a document is studied, and at least one.
+EACH = 8
+#: Windows that one task studies in a turn, on average.
+LESSON = 40_000
+#: Turns between which weights are averaged, batches a task studies in each, windows in a batch, and Adam's step size.
+TURNS, STEPS, BATCH, RATE = 4, 100, 96, 0.01
+#: Blocks that answers carry besides real ones: sums over words, and windows to study.
+SUMS, LESSONS = -1, -2
 _SUFFIX = 8
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, known_log double, score double"
@@ -47,7 +57,7 @@ def _suffixes(vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
     loads = np.array([int.from_bytes(t, "little") for t, _ in pairs], np.uint64)
     keys = combine(np.array([len(t) for t, _ in pairs], np.uint64), loads)
     order = np.argsort(keys)
-    return keys[order], np.array([i for _, i in pairs], np.int32)[order]
+    return keys[order], np.array([i % END_ID for _, i in pairs], np.uint16)[order]
 
 
 class _Tokens:
@@ -58,7 +68,8 @@ class _Tokens:
         self.texts = texts_of(self.table.column("text")).lowered()
         self.words = find_words(self.texts)
         self.distinct = Distinct(word_hashes(self.texts, self.words))
-        self.held_out = np.array([crc32(str(i).encode()) % 5 == 1 for i in self.table.column("doc_id").to_pylist()], bool)
+        self.checks = np.array([crc32(str(i).encode()) for i in self.table.column("doc_id").to_pylist()], np.int64)
+        self.held_out = self.checks % 5 == 1
         self.doc = np.repeat(np.arange(len(self.texts)), self.words.counts())
         self._vocabulary = vocabulary
 
@@ -67,7 +78,7 @@ class _Tokens:
         keys, ids = _suffixes(self._vocabulary)
         first = self.distinct.order[self.distinct.heads]
         ends, lengths = self.words.ends[first], (self.words.ends - self.words.starts)[first]
-        loads, out = eight_bytes(self.texts.data), np.zeros(len(first), np.int32)
+        loads, out = eight_bytes(self.texts.data), np.zeros(len(first), np.uint16)
         for size in range(1, _SUFFIX + 1):
             at = np.flatnonzero(lengths >= size)
             tail = loads[ends[at] - size] & np.uint64((1 << 8 * size) - 1)
@@ -83,19 +94,27 @@ class _Tokens:
         out[self.distinct.order] = np.repeat(values, self.distinct.counts)
         return out
 
-    def sequence(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Classes of all tokens, ends included, and where each text begins."""
+    def sequence(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all tokens, ends included, and where each text begins."""
         offsets = self.words.offsets + np.arange(len(self.texts) + 1)
-        out = np.full(offsets[-1], END, np.uint8)
-        out[np.arange(len(classes)) + self.doc] = classes
+        out = np.full(offsets[-1], END_ID, np.uint16)
+        out[np.arange(len(ids)) + self.doc] = ids
         return out, offsets
 
+    def lessons(self, ids: np.ndarray) -> np.ndarray:
+        """Windows to study: of each training document every eighth, from a place that its id decides."""
+        sequence, offsets = self.sequence(ids)
+        doc, nth = _pieces(offsets)
+        held = np.bincount(doc, minlength=len(self.texts))
+        taken = ~self.held_out[doc] & (nth % EACH == (self.checks >> 8)[doc] % np.minimum(EACH, held[doc]))
+        return _windows(sequence, offsets, doc[taken], nth[taken])[0]
+
 
 @dataclass
 class Model:
     """Weights of one attention layer; classes are embedded for each role separately."""
 
-    classes: np.ndarray  # subword id -> class
+    classes: np.ndarray  # id -> class
     weights: dict[str, np.ndarray]
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -103,16 +122,18 @@ class Model:
         return _forward(self.weights, windows)[0]
 
 
-def _windows(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows of ``2 * HALF`` tokens, and the place of each scored token (or -1)."""
-    counts = np.diff(offsets)
-    pieces = -(-counts // HALF)
-    doc = np.repeat(np.arange(len(counts)), pieces)
-    nth = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+def _pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and number of each run of ``HALF`` tokens; a window scores one of them."""
+    counts = -(-np.diff(offsets) // HALF)
+    doc = np.repeat(np.arange(len(counts)), counts)
+    return doc, np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _windows(ids: np.ndarray, offsets: np.ndarray, doc: np.ndarray, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows of ``2 * HALF`` ids, and the place of each scored token (or -1)."""
     at = (offsets[doc] + (nth - 1) * HALF)[:, None] + np.arange(2 * HALF)
-    inside = (at >= offsets[doc][:, None]) & (at < offsets[doc + 1][:, None])
-    at = np.where(inside, at, -1)
-    return np.where(inside, tokens[at], PAD), at[:, HALF:]
+    at[(at < offsets[doc][:, None]) | (at >= offsets[doc + 1][:, None])] = -1
+    return np.where(at >= 0, ids[at], np.uint16(PAD_ID)), at[:, HALF:]
 
 
 _ORDER = np.arange(2 * HALF - 1)
@@ -158,57 +179,80 @@ def _gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> tuple[float, di
     return -float(logs.reshape(-1)[real].mean()), grad
 
 
-def train(subwords: np.ndarray, offsets: np.ndarray) -> Model:
-    """Fit classes and weights to texts given as subword ids (-1: end)."""
-    found, counts = np.unique(subwords[subwords >= 0], return_counts=True)
-    classes = 1 + np.arange(1 << 16) % (CLASSES // 8)  # rare ids share an eighth of the classes
-    own = found[np.argsort(-counts, kind="stable")][: CLASSES - 1 - CLASSES // 8]
+def _classes(totals: np.ndarray) -> np.ndarray:
+    """The class of each id, given how often each occurs."""
+    classes = 1 + np.arange(IDS) % (CLASSES // 8)  # rare ids share an eighth of the classes
+    own = np.argsort(-totals, kind="stable")[: CLASSES - 1 - CLASSES // 8]
+    own = own[totals[own] > 0]
     classes[own] = 1 + CLASSES // 8 + np.arange(len(own))
-    tokens = np.where(subwords < 0, END, classes[subwords]).astype(np.uint8)
+    classes[END_ID], classes[PAD_ID] = END, PAD
+    return classes.astype(np.uint8)
+
+
+def _first_weights(class_totals: np.ndarray) -> dict[str, np.ndarray]:
     random = np.random.default_rng(7)
-    shape = (CLASSES + 1, WIDTH)
-    w = {name: (0.1 * random.standard_normal(shape)).astype(np.float32) for name in ("query", "key", "value", "last")}
-    w["out"] = (0.1 * random.standard_normal((WIDTH, CLASSES))).astype(np.float32)
-    w["bias"] = np.log((np.bincount(tokens, minlength=CLASSES) + 1) / (len(tokens) + CLASSES)).astype(np.float32)
+    shapes = {name: (CLASSES + 1, WIDTH) for name in ("query", "key", "value", "last")} | {"out": (WIDTH, CLASSES)}
+    w = {name: (0.1 * random.standard_normal(shape)).astype(np.float32) for name, shape in shapes.items()}
+    w["bias"] = np.log((class_totals + 1) / (class_totals.sum() + CLASSES)).astype(np.float32)
     w["distance"] = np.zeros(2 * HALF, np.float32)
-    windows, _ = _windows(tokens, offsets)
+    return w
+
+
+def study(weights: dict[str, np.ndarray], windows: np.ndarray, turn: int) -> dict[str, np.ndarray]:
+    """The weights after one turn of gradient steps over batches of the given windows of classes."""
+    w = {name: x.copy() for name, x in weights.items()}
+    random = np.random.default_rng(turn)
     mean, square = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
-    for step in range(1, STEPS + 1 if len(windows) else 1):
+    for step in range(1, STEPS + 1):
         _, grad = _gradients(w, windows[random.integers(0, len(windows), BATCH)])
-        rate = np.float32(RATE * min(1, 2 * (1 - step / (STEPS + 1))))
+        rate = np.float32(RATE * min(1, 2 * (1 - (turn * STEPS + step) / (TURNS * STEPS + 1))))
         for name, g in grad.items():
             mean[name] += np.float32(0.1) * (g - mean[name])
             square[name] += np.float32(0.01) * (g * g - square[name])
             w[name] -= rate * (mean[name] / (1 - 0.9**step)).astype(np.float32) / (np.sqrt(square[name] / (1 - 0.99**step)).astype(np.float32) + np.float32(1e-6))
-    return Model(classes.astype(np.uint8), w)
+    return w
 
 
-def fit(docs: DataFrame, vocabulary: bytes) -> Model:
-    """Train the attention weights on a sample of training documents spread over all ids."""
-    total = docs.count()
-    share = F.lit(min(1.0, SAMPLE_DOCS / max(1, total)) * 1e6)
-    sample = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share) & (F.crc32(F.col("doc_id").cast("string")) % 5 != 1))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _turn(dealt: DataFrame, classes: np.ndarray, weights: dict[str, np.ndarray], turn: int) -> dict[str, np.ndarray]:
+    """Let each part study its windows from the same weights, and average what they learned."""
 
-    def subwords(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            tokens = _Tokens(table, shared.value)
-            ids, ends = tokens.everywhere(tokens.subwords()), tokens.words.offsets
-            rows = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.record_batch([pa.array(rows, pa.list_(pa.int32()))], ["ids"])
+    def learn(table: pa.Table) -> pa.Table:
+        ids = np.frombuffer(b"".join(table.sort_by("bucket").column("marks").to_pylist()), np.uint16)
+        after = study(weights, classes[ids.reshape(-1, 2 * HALF)], turn)
+        return pa.table({"weights": pa.array([np.concatenate([x.ravel() for x in after.values()])], pa.list_(pa.float32()))})
 
-    rows = [np.append(np.array(r, np.int32), -1) for r in sample.select("doc_id", "text").mapInArrow(subwords, "ids array<int>").toArrow().column("ids").to_pylist()]
-    return train(np.concatenate(rows or [np.zeros(0, np.int32)]), np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64))
+    learned = dealt.groupBy("part").applyInArrow(learn, "weights array<float>")
+    means = learned.select(F.posexplode("weights")).groupBy("pos").agg(F.avg("col").alias("mean")).toArrow().sort_by("pos")
+    pieces = np.split(means.column("mean").to_numpy().astype(np.float32), np.cumsum([x.size for x in weights.values()])[:-1])
+    return {name: piece.reshape(x.shape) for (name, x), piece in zip(weights.items(), pieces)}
+
+
+def fit(lessons: DataFrame, classes: np.ndarray, class_totals: np.ndarray) -> Model:
+    """Train on windows of ids, given as rows ``bucket, n, marks``.
+
+    Only averaged weights, some 16,000 numbers whatever the input, reach the driver.
+    """
+    weights = _first_weights(class_totals)
+    parts = math.ceil((lessons.agg(F.sum("n")).first()[0] or 0) / LESSON)
+    dealt = lessons.where("n > 0").select(F.pmod(F.xxhash64("bucket"), F.lit(max(1, parts))).alias("part"), "bucket", "marks")
+    for turn in range(TURNS if parts else 0):
+        weights = _turn(dealt, classes, weights, turn)
+    return Model(classes, weights)
 
 
 def _totals(table: pa.Table) -> pa.Table:
-    """Sum the counts of a bucket's words; answer each block, and sum up each class in block -1."""
+    """Sum the counts of a bucket's words; answer each block, and sum up each subword id in block ``SUMS``.
+
+    Buckets below 0 hold windows to study, which pass as they are.
+    """
+    if table.column("bucket")[0].as_py() < 0:
+        passed = table.select(["block", "bucket", "question", "n", "marks"])
+        return passed.set_column(0, "block", pa.array([LESSONS] * len(passed), pa.int32()))
     sizes = table.column("n").to_numpy()
     keys = np.concatenate([blocks.unpack(k.as_buffer()) for k in table.column("keys").combine_chunks()])
     values = np.concatenate([np.frombuffer(m.as_buffer(), np.uint64) if m.as_buffer().size else np.zeros(n, np.uint64) for m, n in zip(table.column("marks").combine_chunks(), sizes)])
     distinct = Distinct(keys)
-    counts, kinds = values >> np.uint64(8), (values & np.uint64(255))[distinct.order][distinct.heads].astype(np.int64)
+    counts, kinds = values >> np.uint64(16), (values & np.uint64(IDS - 1))[distinct.order][distinct.heads].astype(np.int64)
     sums = np.add.reduceat(counts[distinct.order], distinct.heads)
     answer = np.empty(len(keys), np.uint64)
     answer[distinct.order] = np.repeat(sums, distinct.counts)
@@ -216,9 +260,15 @@ def _totals(table: pa.Table) -> pa.Table:
     marks = [answer[e - n : e].view(np.uint8).reshape(-1, 8).T.tobytes() for e, n in zip(ends, sizes)]
     out = table.select(["block", "bucket", "question", "n"]).append_column("marks", pa.array(marks, pa.binary()))
     known = sums > 0
-    bucket = table.column("bucket")[0].as_py()
-    rows = [(-1, bucket, c, int((known & (kinds == c)).sum()), str(int(sums[kinds == c].sum())).encode()) for c in np.unique(kinds[known]).tolist()]
-    extra = pa.table({name: pa.array([r[i] for r in rows], out.schema.field(name).type) for i, name in enumerate(out.column_names)})
+    ids, place = np.unique(kinds[known], return_inverse=True)
+    columns = {
+        "block": np.full(len(ids), SUMS),
+        "bucket": np.full(len(ids), table.column("bucket")[0].as_py()),
+        "question": ids,
+        "n": np.bincount(place, minlength=len(ids)),
+        "marks": [str(int(total)).encode() for total in np.bincount(place, sums[known], len(ids))],
+    }
+    extra = pa.table({name: pa.array(values, out.schema.field(name).type) for name, values in columns.items()})
     return pa.concat_tables([out, extra])
 
 
@@ -233,43 +283,46 @@ def score_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     ``base_score`` and ``score``.  A null or empty text is its end token.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast((fit(docs, vocabulary), vocabulary))
+    shared = spark.sparkContext.broadcast(vocabulary)
     texts = blocks.text_blocks(docs)
     buckets = shuffle_partitions(spark)
 
     def count(table: pa.Table) -> pa.Table:
-        fitted, words = model.value
-        tokens = _Tokens(table, words)
+        tokens, block = _Tokens(table, shared.value), table.column("block")[0].as_py()
+        ids = tokens.subwords()
         seen = np.bincount(np.repeat(np.arange(len(tokens.distinct.keys)), tokens.distinct.counts), ~tokens.held_out[tokens.doc[tokens.distinct.order]], len(tokens.distinct.keys))
-        value = (seen.astype(np.uint64) << np.uint64(8)) + fitted.classes[tokens.subwords()]
-        return blocks.postings(table.column("block")[0].as_py(), 0, tokens.distinct.keys, value, buckets, kind=np.uint64)
+        sent = blocks.postings(block, 0, tokens.distinct.keys, (seen.astype(np.uint64) << np.uint64(16)) + ids, buckets, kind=np.uint64)
+        lessons = tokens.lessons(tokens.everywhere(ids))
+        row = {"bucket": [-1 - block], "block": [block], "question": [0], "n": [len(lessons)], "keys": [b""], "marks": [lessons.tobytes()]}
+        return pa.concat_tables([sent, pa.table(row, schema=sent.schema)])
 
     answers = blocks.ask(texts.groupBy("block").applyInArrow(count, blocks.POSTING), _totals)
     answers = materialize(answers, scratch_folder(spark, "words"))
     trained = docs.where("crc32(cast(coalesce(doc_id, 'None') as string)) % 5 != 1").count()
-    sums = answers.where("block = -1").groupBy("question").agg(F.sum("n"), F.sum(F.col("marks").cast("string").cast("long"))).collect()
-    held = np.zeros((CLASSES, 2))
-    for kind, distinct, total in sums:  # a row for each class
-        held[kind] = distinct, total
-    n, v = int(held[:, 1].sum()) + trained, int(held[:, 0].sum()) + (trained > 0)
-    in_class = np.log10(held[:, 1] + 0.5 * (held[:, 0] + 1))
+    sums = answers.where(F.col("block") == SUMS).groupBy("question").agg(F.sum("n").alias("n"), F.sum(F.col("marks").cast("string").cast("long")).alias("total")).toArrow()
+    of_ids = np.zeros((2, IDS))  # distinct words and words in all, for each subword id
+    of_ids[:, sums.column("question").to_numpy()] = sums.column("n").to_numpy(), sums.column("total").to_numpy()
+    classes = _classes(of_ids[1])
+    distinct, total = (np.bincount(classes[:END_ID], x[:END_ID], CLASSES) for x in of_ids)
+    n, v = int(total.sum()) + trained, int(distinct.sum()) + (trained > 0)
+    in_class = np.log10(total + 0.5 * (distinct + 1))
+    model = spark.sparkContext.broadcast(fit(answers.where(F.col("block") == LESSONS), classes, total + trained * (np.arange(CLASSES) == END)))
 
     def score(table: pa.Table, notes: pa.Table) -> pa.Table:
-        fitted, words = model.value
-        tokens = _Tokens(table, words)
+        fitted, tokens = model.value, _Tokens(table, shared.value)
         cuts = blocks.cuts_of(tokens.distinct.keys, buckets, 64)
         counts = np.zeros(len(tokens.distinct.keys), np.uint64)
         for bucket, marks in zip(notes.column("bucket").to_pylist(), notes.column("marks").combine_chunks()):
             counts[cuts[bucket] : cuts[bucket + 1]] = np.ascontiguousarray(np.frombuffer(marks.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-        kinds = fitted.classes[tokens.subwords()]
+        ids = tokens.subwords()
         own = np.log10(counts + 0.5)
-        base, share = tokens.everywhere(own), tokens.everywhere(own - in_class[kinds])
-        sequence, offsets = tokens.sequence(tokens.everywhere(kinds))
+        base, share = tokens.everywhere(own), tokens.everywhere(own - in_class[fitted.classes[ids]])
+        sequence, offsets = tokens.sequence(tokens.everywhere(ids))
         logs = np.zeros(len(sequence))
-        windows, places = _windows(sequence, offsets)
-        for i in range(0, len(windows), 256):
-            at = places[i : i + 256]
-            logs[at[at >= 0]] = fitted.log_probabilities(windows[i : i + 256])[at >= 0]
+        doc, nth = _pieces(offsets)
+        for i in range(0, len(doc), 256):
+            windows, at = _windows(sequence, offsets, doc[i : i + 256], nth[i : i + 256])
+            logs[at[at >= 0]] = fitted.log_probabilities(fitted.classes[windows])[at >= 0]
         sizes, total = tokens.words.counts(), len(tokens.texts)
 
         def each(weights: np.ndarray) -> np.ndarray:
