@@ -1,6 +1,6 @@
 from tillstar.plans import warehouse as wh
 from tillstar.schemas import DIMENSIONS
-from tillstar.session import new_workspace
+from tillstar.session import checkpoint_root, list_folders, new_workspace
 from tillstar.sources.tables import retail_sources
 from tests.conftest import assert_matches_sql, sf_dir
 
@@ -128,3 +128,10 @@ def test_rerunning_an_earlier_batch_changes_nothing(spark):
     before = state()
     wh.run_transaction_etl(early, target, 1, "2023-03-01 00:00:00")
     assert state() == before
+
+
+def test_a_finished_load_leaves_only_its_tables(spark, sf01):
+    root = checkpoint_root(spark)
+    before = set(list_folders(spark, root))
+    target = wh.load_once(spark, sf01)
+    assert set(list_folders(spark, root)) - before == {target.rsplit("/", 1)[1]}

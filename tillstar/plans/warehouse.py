@@ -140,7 +140,7 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
     spark = batch.sparkSession
     if is_applied(spark, target, batch_id):
         return _read_batch(spark, target, FACT_TABLE, batch_id)
-    work = workspace or new_workspace(spark, f"load-{batch_id}")
+    work = workspace or scratch_folder(spark, f"load-{batch_id}")
     when = _ts(load_time)
     rows = batch.select("id", *STAGING_COLUMNS)
     lo, hi = rows.agg(F.min("id"), F.max("id")).first()
@@ -187,7 +187,7 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
     fact = resolve_key(fact, dates, DIM_DATES, "transaction_datetimes_id", lookup)
     fact = _write_batch(fact.select(*FACT_COLUMNS, when.alias("created_at")), target, FACT_TABLE, batch_id)
     _record_applied(spark, target, batch_id, when)
-    for folder in key_folders:
+    for folder in key_folders if workspace else [*key_folders, work]:
         remove_scratch(spark, folder)
     return fact
 
@@ -243,7 +243,7 @@ def run_transaction_etl(sources: dict[str, DataFrame], target: str, batch_id: in
         check_before_load(contract_tables)
     if is_applied(spark, target, batch_id):
         return _read_batch(spark, target, FACT_TABLE, batch_id)
-    work = new_workspace(spark, f"etl-{batch_id}")
+    work = scratch_folder(spark, f"etl-{batch_id}")
     staged_before = read_batches(spark, target, STAGING_TABLE)
     start = 1
     src = dict(sources)
@@ -254,7 +254,9 @@ def run_transaction_etl(sources: dict[str, DataFrame], target: str, batch_id: in
         src["purchases"] = src["purchases"].join(seen, F.col("id") == F.col("__seen"), "left_anti")
     staged = build_staging(src, start=start, workspace=work, keep_purchase_id=True)
     written = append_staging(staged, target, batch_id, load_time)
-    return load_warehouse(written, target, batch_id, load_time, workspace=work)
+    fact = load_warehouse(written, target, batch_id, load_time, workspace=work)
+    remove_scratch(spark, work)
+    return fact
 
 
 # ---------------------------------------------------------------- queries
