@@ -102,3 +102,14 @@ def test_decimal_range_rounds_then_checks_precision(spark):
         "amount", F.col("amount").cast("decimal(12,3)"))
     assert [r["row_id"] for r in check_decimal_range(df, "purchases", "amount", 8, 2).collect()] == [2]
     assert str(df.where("id = 1").select(F.col("amount").cast("decimal(8,2)")).first()[0]) == "1.01"
+
+
+def test_reset_refuses_tables_of_another_shape(spark, tmp_path):
+    # Made-up tables: as declared, but for purchases whose amount is text.
+    for name in c.OPERATIONAL_TABLES:
+        rows = spark.createDataFrame([], CONTRACTS[name].schema)
+        if name == "purchases":
+            rows = rows.withColumn("transaction_amount", F.col("transaction_amount").cast("string"))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="purchases"):
+        c.reset_tables_query(spark, str(tmp_path))

@@ -12,7 +12,8 @@ from ..operators.contracts import (assert_no_violations, check_foreign_keys, che
                                    check_unique, count_reference_violations, count_value_violations)
 from ..operators.dimensions import any_null
 from ..schemas import CONTRACTS, DIM_COMPANIES, DIMENSIONS, OPERATIONAL_TABLES, warehouse_schemas
-from ..sources.tables import read_table
+from ..session import new_workspace
+from ..sources.tables import read_table, stored_schema
 
 RULES = ("not_null", "unique", "foreign_key", "length")
 PAYMENT_METHOD_LENGTH = 60
@@ -162,13 +163,10 @@ def reset_tables_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     The operational tables' current columns are checked against the declared
     ones first, so a reset never silently changes a table's shape.
     """
-    from ..session import new_workspace
-
     for t in OPERATIONAL_TABLES:
-        actual = read_table(spark, sf_dir, t).columns
-        declared = CONTRACTS[t].schema.fieldNames()
-        if actual != declared:
-            raise ValueError(f"{t}: columns {actual} differ from the declared {declared}")
+        stored, declared = stored_schema(spark, sf_dir, t).simpleString(), CONTRACTS[t].schema.simpleString()
+        if stored != declared:
+            raise ValueError(f"{t}: columns {stored} differ from the declared {declared}")
     return describe_tables(spark, reset_tables(spark, new_workspace(spark, "reset")))
 
 

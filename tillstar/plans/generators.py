@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..operators.generate import (gen_bool, gen_choice, gen_constant, gen_int, gen_person, gen_timestamp,
                                   gen_weighted, generate_table, uniform)
-from ..sources.tables import read_table
+from ..sources.tables import stored_schema
 
 # Member demographics and their weights, as the loyalty programme's sample data specifies them.
 GENDERS = (["male", "female"], [3, 7])
@@ -104,9 +104,9 @@ def typed_like(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def generate_members_query(spark: SparkSession, sf_dir: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
     """A million synthetic members, typed like the members table."""
-    return typed_like(generate_members(spark, n, seed), read_table(spark, sf_dir, "members").schema)
+    return typed_like(generate_members(spark, n, seed), stored_schema(spark, sf_dir, "members"))
 
 
 def generate_purchases_query(spark: SparkSession, sf_dir: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
     """A million synthetic purchases per merchant profile, typed like the purchases table."""
-    return typed_like(generate_purchases(spark, n, seed), read_table(spark, sf_dir, "purchases").schema)
+    return typed_like(generate_purchases(spark, n, seed), stored_schema(spark, sf_dir, "purchases"))

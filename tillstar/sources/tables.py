@@ -8,6 +8,7 @@ jobs expect; Catalyst still prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..schemas import SOURCE_SCHEMAS
 
@@ -21,6 +22,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stored_schema(spark: SparkSession, root: str, name: str) -> T.StructType:
+    """The columns and types that a table's files hold, whatever is declared for it."""
+    return spark.read.parquet(table_path(root, name)).schema
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
 
