@@ -1,7 +1,7 @@
 """Command line: run the pipelines from a shell or ``spark-submit``.
 
     python -m tillstar etl --sources /data/retail --target /lake/warehouse --batch-id 7
-    python -m tillstar export --target /lake/warehouse --table /lake/analytics/transactions
+    python -m tillstar export --target /lake/warehouse --table /lake/analytics/transactions --new-only
     python -m tillstar feed --sources /data/retail --table /lake/analytics/transactions --rejects /lake/rejects
     python -m tillstar stats-ingest --csv /landing/cases.csv --collection /lake/stats_docs
     python -m tillstar stats-publish --collection /lake/stats_docs --table /lake/analytics/statistics
@@ -49,6 +49,8 @@ def parser() -> argparse.ArgumentParser:
     ex.add_argument("--target", required=True)
     ex.add_argument("--table", required=True)
     ex.add_argument("--rejects", default=None)
+    ex.add_argument("--new-only", action="store_true",
+                    help="append only rows staged since the last such export; the table then keeps staging ids")
     feed = sub.add_parser("feed", help="decode the received JSON feed into the analytics table")
     feed.add_argument("--sources", required=True)
     feed.add_argument("--table", required=True)
@@ -75,8 +77,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"batch {args.batch_id}: {fact.count()} fact rows")
     elif args.job == "export":
         staging = wh.read_table_current(spark, args.target, wh.STAGING_TABLE)
-        _, rejected = export.run_staging_export(export.staging_scan(staging), args.table, rejects=args.rejects)
-        print(f"rejected {rejected.count()} rows")
+        if args.new_only:
+            print(f"appended {export.export_new_rows(staging, args.table, args.rejects)} new rows")
+        else:
+            _, rejected = export.run_staging_export(export.staging_scan(staging), args.table, rejects=args.rejects)
+            print(f"rejected {rejected.count()} rows")
     elif args.job == "feed":
         accepted, rejected = export.load_export_feed(read_table(spark, args.sources, "export_feed"), args.table,
                                                      args.rejects)

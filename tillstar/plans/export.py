@@ -81,7 +81,7 @@ def run_staging_export(staging: DataFrame, target: str, with_id: bool = False,
     return append_json_rows(payloads, "payload", schema, target, rejects=rejects)
 
 
-def export_new_rows(staging: DataFrame, target: str) -> int:
+def export_new_rows(staging: DataFrame, target: str, rejects: str | None = None) -> int:
     """Export only staging rows with ids above the largest id already exported.
 
     The analytics table at ``target`` carries the staging id, which is the
@@ -92,7 +92,7 @@ def export_new_rows(staging: DataFrame, target: str) -> int:
     if path_exists(spark, target):
         last = spark.read.parquet(target).agg(F.max("id")).first()[0] or 0
     fresh = staging.where(F.col("id") > last)
-    accepted, _ = run_staging_export(fresh, target, with_id=True)
+    run_staging_export(fresh, target, with_id=True, rejects=rejects)
     return spark.read.parquet(target).where(F.col("id") > last).count()
 
 
