@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps, with
 their columns; the last one returns token ids.  :func:`run` writes each stage's
 result to the shared work folder and reads it back, so a lost executor repeats at
-most one stage.
+most one stage; the result before it is then removed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import bpe, decontamination, near_copies, quality_rules, suffix_dedup
 from tillstar.llm.queries import vocabulary_path
-from tillstar.session import materialize, scratch_folder
+from tillstar.session import materialize, remove_scratch, scratch_folder
 from tillstar.sources.tables import table_path
 
 
@@ -62,7 +62,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` table of a folder."""
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs, before = spark.read.parquet(table_path(folder, "documents")), None
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, folder), scratch_folder(spark, name.replace(" ", "-")))
+        path = scratch_folder(spark, name.replace(" ", "-"))
+        docs = materialize(stage(spark, docs, folder), path)
+        if before:
+            remove_scratch(spark, before)
+        before = path
     return STAGES[-1][1](spark, docs, folder)
