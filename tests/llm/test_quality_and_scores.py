@@ -44,3 +44,10 @@ def test_scores(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(ws), sum(counts[w] > 0 for w in ws), total)
     held = [r for r in found.values() if r.held_out and r.n_tokens > 10]
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_scores_of_empty_and_null_rows(spark):
+    vocabulary = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert attention_lm.score_texts(table(spark, []), vocabulary).collect() == []
+    found = attention_lm.score_texts(table(spark, [(None, None), (None, "a b"), (1, ""), (1, "")]), vocabulary).collect()
+    assert sorted(r.n_tokens for r in found) == [1, 1, 1, 3]

@@ -298,7 +298,7 @@ def score_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     answers = blocks.ask(texts.groupBy("block").applyInArrow(count, blocks.POSTING), _totals)
     answers = materialize(answers, scratch_folder(spark, "words"))
-    trained = docs.where("crc32(cast(coalesce(doc_id, 'None') as string)) % 5 != 1").count()
+    trained = docs.where("crc32(coalesce(cast(doc_id as string), 'None')) % 5 != 1").count()
     sums = answers.where(F.col("block") == SUMS).groupBy("question").agg(F.sum("n").alias("n"), F.sum(F.col("marks").cast("string").cast("long")).alias("total")).toArrow()
     of_ids = np.zeros((2, IDS))  # distinct words and words in all, for each subword id
     of_ids[:, sums.column("question").to_numpy()] = sums.column("n").to_numpy(), sums.column("total").to_numpy()
