@@ -23,8 +23,8 @@ def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    found = near_copies.near_copies(docs.select("doc_id", "text"))
+    """Keep the document with the smallest id of each group that shares four fifths of its five-word runs."""
+    found = near_copies.near_copies(docs.select("doc_id", "text"), percent=80, shingle_words=5)
     extra = found.where("component_id != doc_id").select(F.col("doc_id").alias("extra")).distinct()
     return docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti")
 

@@ -1,27 +1,37 @@
 import pytest
 
+import corpus_pipeline
 from tillstar.llm import near_copies
 
 from .rows import LOWER, documents, table, words
 
 
-def _components(rows):
+def _components(rows, percent, n):
     sets = {}
     for doc, text in rows:
         w = [x.translate(LOWER) for x in words(text)]
-        sets[doc] = {tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
+        sets[doc] = {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
     root = {doc: doc for doc in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and root[a] != root[b]:
                 low, high = sorted((root[a], root[b]))
                 root = {doc: low if r == high else r for doc, r in root.items()}
     return {doc: (len(s), root[doc]) for doc, s in sets.items()}
 
 
+@pytest.mark.parametrize("limits", [{}, {"percent": 80, "shingle_words": 5}])
 @pytest.mark.parametrize("tile", [4, near_copies.TILE])
-def test_components_match_brute_force(spark, monkeypatch, tile):
+def test_components_match_brute_force(spark, monkeypatch, tile, limits):
     monkeypatch.setattr(near_copies, "TILE", tile)
     rows = documents()
-    found = near_copies.near_copies(table(spark, rows)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(rows)
+    found = near_copies.near_copies(table(spark, rows), **limits).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(rows, limits.get("percent", 85), limits.get("shingle_words", 4))
+
+
+def test_pipeline_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
+    """One word of fifty changed leaves 41 of 51 five-word runs in common, but only 43 of 51 four-word runs."""
+    text = [f"w{i}" for i in range(50)]
+    rows = [(1, " ".join(text)), (2, " ".join([*text[:25], "other", *text[26:]])), (3, " ".join(f"v{i}" for i in range(50)))]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, table(spark, rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]

@@ -28,6 +28,7 @@ from .blocks import INDEXED, REPEATED, Distinct
 from .components import connected_components
 from .fingerprints import combine, find_words, texts_of, window_hashes, word_hashes
 
+#: Words in a shingle, unless a caller names another length.
 SHINGLE_WORDS = 4
 #: Sets link when 100 times their intersection is at least this many times their union.
 PERCENT = 85
@@ -59,7 +60,7 @@ def _plan(band: int, bounds: list[int], percent: int) -> tuple[int, int, bool]:
 class _Sets:
     """The distinct shingles of each document in a block, and their index keys."""
 
-    def __init__(self, table: pa.Table, notes: pa.Table, percent: int):
+    def __init__(self, table: pa.Table, notes: pa.Table, percent: int, shingle_words: int):
         self.table = blocks.in_order(table)
         texts = texts_of(self.table.column("text"))
         _, later = blocks.copied(notes, self.table.column("doc_id").to_pylist(), texts.lengths())
@@ -67,11 +68,11 @@ class _Sets:
         words = find_words(texts)
         hashes = word_hashes(texts, words)
         counts = words.counts()
-        shingles = window_hashes(hashes, SHINGLE_WORDS)
+        shingles = window_hashes(hashes, shingle_words)
         doc = np.repeat(np.arange(len(texts)), counts)
-        whole = np.arange(len(shingles)) + SHINGLE_WORDS <= words.offsets[doc[: len(shingles)] + 1]
+        whole = np.arange(len(shingles)) + shingle_words <= words.offsets[doc[: len(shingles)] + 1]
         doc, shingles = doc[: len(shingles)][whole], shingles[whole]
-        short = np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))
+        short = np.flatnonzero((counts > 0) & (counts < shingle_words))
         alone = [np.bitwise_xor.reduce(combine(hashes[a:b], np.arange(b - a, dtype=np.uint64) + np.uint64(97 * (b - a)))) for a, b in zip(words.offsets[short], words.offsets[short + 1])]
         place = np.searchsorted(doc, short)
         doc, shingles = np.insert(doc, place, short), np.insert(shingles, place, np.array(alone, np.uint64))
@@ -111,18 +112,18 @@ class _Sets:
         return owners, np.concatenate([combine(sums, name)[index], combine(sums[place[less]] - mixed[less], name[place[less]])])
 
 
-def _sets_of(texts: DataFrame, percent: int) -> DataFrame:
+def _sets_of(texts: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Every document's set size; index keys and shingles where another document shares a key."""
     buckets = shuffle_partitions(texts.sparkSession)
     bits = min(64, 36 + buckets.bit_length())
     shift = np.uint64(64 - bits)
 
     def ask(table: pa.Table, notes: pa.Table) -> pa.Table:
-        found = Distinct(_Sets(table, notes, percent).keys >> shift)
+        found = Distinct(_Sets(table, notes, percent, shingle_words).keys >> shift)
         return blocks.postings(table.column("block")[0].as_py(), 0, found.keys, INDEXED + REPEATED * (found.counts > 1), buckets, bits)
 
     def finish(table: pa.Table, notes: pa.Table) -> pa.Table:
-        sets = _Sets(table, notes, percent)
+        sets = _Sets(table, notes, percent, shingle_words)
         found = Distinct(sets.keys >> shift)
         hit = found.spread(blocks.answered(notes, 0, found.keys, buckets, bits))
         order = np.argsort(sets.owner[hit], kind="stable")
@@ -200,18 +201,18 @@ def _tiles(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     return placed.join(sets.select("doc_id", "shingles"), F.col("member") == F.col("doc_id")).select("component", "tile", "doc_id", "shingles")
 
 
-def near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
-    A document's set holds its distinct runs of four words, with A to Z lower-cased;
-    a text of fewer words is one run, and one without words, or null, has an empty
+    A document's set holds its distinct runs of ``shingle_words`` words, with A to Z
+    lower-cased; a text of fewer words is one run, and one without words, or null, has an empty
     set and no links.  Two documents link when their sets' intersection is at least
     ``percent`` of the union.  The component is the smallest id reachable by links.
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     """
     spark = docs.sparkSession
     texts = blocks.text_blocks(docs)
-    sets = materialize(_sets_of(texts, percent), scratch_folder(spark, "shingles"))
+    sets = materialize(_sets_of(texts, percent, shingle_words), scratch_folder(spark, "shingles"))
     keys = sets.where("shingles is not null").select("doc_id", F.explode("keys").alias("key"))
     least = keys.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     stars = keys.join(least, "key").where("doc_id > least").select("doc_id", "least").distinct()
