@@ -27,6 +27,20 @@ def test_statistics_match_brute_force_and_outliers_go(spark):
     assert all(found[i].kept for i in range(1000, 1150))
 
 
+def test_outliers_of_rare_languages_go(spark):
+    """Made-up texts: a rare language has one full of table bars, beside a large language and on its own."""
+    pick = random.Random(6)
+
+    def prose(n):
+        return " ".join("".join(pick.choices("abcdefgh", k=pick.randint(2, 9))) for _ in range(n))
+
+    rare = [(i, prose(120), "fr", "web") for i in range(12)] + [(12, " ".join(f"{w} |||| ####" for w in prose(60).split()), "fr", "web")]
+    large = [(i, prose(120), "en", "web") for i in range(100, 170)]
+    for rows in (rare + large, rare):
+        found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+        assert {r.doc_id for r in found if not r.kept} == {12}
+
+
 def test_scores(spark):
     """Unigram scores match their definition; context helps on texts in two made-up languages, held out too."""
     pick = random.Random(4)

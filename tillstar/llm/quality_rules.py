@@ -4,7 +4,8 @@ For each language and source the usual statistics are estimated by the minimum
 covariance determinant: the mean and covariance of the three quarters of documents
 that lie closest together, found by repeated concentration steps.  A document far
 from them in Mahalanobis distance is rejected.  Bad documents therefore don't
-shift what counts as usual, as long as they are the smaller part.
+shift what counts as usual, as long as they are the smaller part.  Where a language
+has too few documents for an estimate of its own, that of all documents holds.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ STEPS = 3
 #: Squared distance, in units where the core's edge is 5.385 (the 75 % quantile of chi-square with 4 degrees).
 CUTOFF = 110.0
 _CORE_EDGE = 5.385
-#: Sources with fewer documents in a language share one estimate; below that too, all pass.
+#: Sources with fewer documents in a language share one estimate; below that too, the estimate of all documents holds.
 MIN_GROUP = 50
+#: Level of the estimate over all languages and sources; its language is null.
+EVERYTHING = "everything"
 
 
 def _repeated_places(keys: Column) -> Column:
@@ -143,6 +146,20 @@ def usual_statistics(rows: DataFrame) -> DataFrame:
     return groups
 
 
+def _kinds(stated: DataFrame) -> DataFrame:
+    """For each language and source, the ``judged_as`` and ``kind`` whose estimate holds for its documents."""
+    sizes = stated.groupBy("lang", "source").agg(F.count_if(~fails_limits()).alias("n"))
+    sizes = materialize(sizes.withColumnsRenamed({"lang": "in_lang", "source": "in_source"}), scratch_folder(stated.sparkSession, "sizes"))
+    small = sizes.where(F.col("n") < MIN_GROUP).groupBy(F.col("in_lang").alias("small_lang")).agg(F.sum("n").alias("together"))
+    own, shared = F.col("n") >= MIN_GROUP, F.col("together") >= MIN_GROUP
+    kind = F.struct(
+        F.when(own, "source").when(shared, "language").otherwise(EVERYTHING).alias("level"),
+        F.when(own, F.col("in_source").cast("string")).alias("name"),
+    )
+    of_lang = F.when(own | shared, F.col("in_lang"))
+    return sizes.join(small, F.col("in_lang").eqNullSafe(F.col("small_lang")), "left").select("in_lang", "in_source", of_lang.alias("judged_as"), kind.alias("kind"))
+
+
 def judge_quality(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """Adds the text statistics, ``base_failed``, ``distance`` and ``kept`` to every row of ``docs``.
 
@@ -152,7 +169,7 @@ def judge_quality(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     part in the estimates.  The rest are kept unless their distance is beyond the
     cutoff.  Nulls in ``lang`` or ``source`` count as a value of their own.  In each
     language, sources of under 50 documents are judged together, and if they are
-    fewer even so, none is rejected.
+    fewer even so, by the estimate over all documents of all languages.
 
     The statistics are written to the shared work folder once, with the texts
     unless ``keep_text`` is off: filters on them would otherwise repeat the work.
@@ -161,16 +178,19 @@ def judge_quality(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     docs = docs.drop(*added, "base_failed", "distance", "kept")
     stated = text_statistics(docs)
     stated = materialize(stated if keep_text else stated.drop("text"), scratch_folder(docs.sparkSession, "statistics"))
-    sizes = stated.where(~fails_limits()).groupBy("lang", "source").agg((F.count("*") >= MIN_GROUP).alias("large"))
-    sizes = materialize(sizes.withColumnsRenamed({"lang": "in_lang", "source": "in_source"}), scratch_folder(docs.sparkSession, "sizes"))
+    kinds = materialize(_kinds(stated), scratch_folder(docs.sparkSession, "kinds"))
     alike = F.col("lang").eqNullSafe(F.col("in_lang")) & F.col("source").eqNullSafe(F.col("in_source"))
-    kind = F.when(F.col("large"), F.struct(F.lit(True).alias("own"), F.col("source").cast("string").alias("name"))).otherwise(F.struct(F.lit(False).alias("own"), F.lit(None).cast("string").alias("name")))
     slim = stated.select(F.struct("*").alias("row"), "lang", "source", *added)
-    sorted_out = slim.join(sizes, alike, "left").select("row", "lang", *added, *[c.alias(x) for x, c in _features().items()], kind.alias("kind"))
-    groups = usual_statistics(sorted_out.where(~fails_limits()).select("lang", "kind", *FEATURES))
-    groups = groups.withColumnsRenamed({"lang": "of_lang", "kind": "of_kind", "n": "of_n"})
+    sorted_out = slim.join(kinds, alike).select("row", F.col("judged_as").alias("lang"), *added, *[c.alias(x) for x, c in _features().items()], "kind")
+    usual = sorted_out.where(~fails_limits()).select("lang", "kind", *FEATURES)
+    if not kinds.where(F.col("kind.level") == EVERYTHING).isEmpty():
+        everything = F.struct(F.lit(EVERYTHING).alias("level"), F.lit(None).cast("string").alias("name"))
+        whole = usual.withColumn("lang", F.lit(None).cast(usual.schema["lang"].dataType)).withColumn("kind", everything)
+        usual = usual.where(F.col("kind.level") != EVERYTHING).unionByName(whole)
+    groups = usual_statistics(usual)
+    groups = groups.withColumnsRenamed({"lang": "of_lang", "kind": "of_kind"})
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("kind").eqNullSafe(F.col("of_kind"))
     distance = _distance() * _CORE_EDGE / F.greatest(F.col("edge"), F.lit(_CORE_EDGE / 4))
     judged = sorted_out.join(groups, same, "left").withColumn("distance", distance)
-    outlier = F.coalesce((F.col("of_n") >= MIN_GROUP) & (F.col("distance") > CUTOFF), F.lit(False))
+    outlier = F.coalesce(F.col("distance") > CUTOFF, F.lit(False))
     return judged.select("row.*", fails_limits().alias("base_failed"), "distance", (~fails_limits() & ~outlier).alias("kept"))
