@@ -5,6 +5,9 @@ from collections import Counter
 from math import log10
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
+
 from tillstar.llm import attention_lm, bpe, quality_rules
 
 from .rows import LOWER, documents, table, words
@@ -60,6 +63,25 @@ def test_scores(spark):
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_every_training_token_is_studied_once(monkeypatch):
+    vocabulary = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rows = documents()
+    tokens = attention_lm._Tokens(pa.table({"doc_id": [i for i, _ in rows], "text": [t for _, t in rows]}), vocabulary)
+    ids = tokens.everywhere(tokens.subwords())
+    sequence, offsets = tokens.sequence(ids)
+    classes = attention_lm._classes(np.bincount(sequence, minlength=attention_lm.IDS))
+    weights = attention_lm._first_weights(np.ones(attention_lm.CLASSES))
+    seen, gradients = [], attention_lm._gradients
+    monkeypatch.setattr(attention_lm, "_gradients", lambda w, windows: seen.append(windows[:, attention_lm.HALF :]) or gradients(w, windows))
+    for turn, n, marks in tokens.lessons(ids):
+        windows = attention_lm.lesson_windows(marks)
+        assert len(windows) == n
+        attention_lm.study(weights, classes[windows], turn)
+    studied = np.bincount(np.concatenate([x.ravel() for x in seen]), minlength=attention_lm.CLASSES + 1)[: attention_lm.PAD]
+    trained = ~np.repeat(tokens.held_out, np.diff(offsets))
+    assert studied.tolist() == np.bincount(classes[sequence[trained]], minlength=attention_lm.CLASSES).tolist()
+
+
 def test_scores_of_empty_and_null_rows(spark):
     vocabulary = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     assert attention_lm.score_texts(table(spark, []), vocabulary).collect() == []

@@ -7,10 +7,10 @@ training documents give the word's share of its class.  Texts are scored in
 overlapping windows: each scores its second half, so every token is scored once
 and sees at least half a window of what stands before it.
 
-Word counts and classes cover all training documents.  The attention weights are
-trained where the data is: each training document gives every eighth of its windows,
-tasks study their share of them, and the weights are averaged between turns.  More
-documents thus mean more tasks, and no text passes through one of them alone.
+Word counts, classes and attention weights all learn from the whole of every training
+document.  The weights are trained where the data is: documents are dealt over a few
+turns, in each turn tasks study every window of their share once, and the weights are
+averaged before the next.  More documents thus mean more tasks, not longer ones.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ END = 0  # the end token is the only member of its class
 PAD = CLASSES
 #: Subword ids fit 16 bits; the last two stand for the end of a text and for what lies outside it.
 IDS, END_ID, PAD_ID = 1 << 16, (1 << 16) - 2, (1 << 16) - 1
-#: One in so many windows of a document is studied, and at least one.
-EACH = 8
-#: Windows that one task studies in a turn, on average.
-LESSON = 40_000
-#: Turns between which weights are averaged, batches a task studies in each, windows in a batch, and Adam's step size.
-TURNS, STEPS, BATCH, RATE = 4, 100, 96, 0.01
-#: Blocks that answers carry besides real ones: sums over words, and windows to study.
+#: Windows that one part studies in all turns together, on average.
+LESSON = 160_000
+#: Turns between which weights are averaged, windows in a batch, and Adam's step size.
+TURNS, BATCH, RATE = 4, 96, 0.01
+#: Where a part has few windows, batches shrink, down to the second number, to give a turn so many steps.
+STEPS, SMALLEST = 100, 4
+#: Blocks that answers carry besides real ones: sums over words, and texts to study.
 SUMS, LESSONS = -1, -2
 _SUFFIX = 8
 
@@ -101,13 +101,12 @@ class _Tokens:
         out[np.arange(len(ids)) + self.doc] = ids
         return out, offsets
 
-    def lessons(self, ids: np.ndarray) -> np.ndarray:
-        """Windows to study: of each training document every eighth, from a place that its id decides."""
+    def lessons(self, ids: np.ndarray) -> list[tuple[int, int, bytes]]:
+        """Turn, number of windows and ids of the training documents, each of which is studied in one turn."""
         sequence, offsets = self.sequence(ids)
-        doc, nth = _pieces(offsets)
-        held = np.bincount(doc, minlength=len(self.texts))
-        taken = ~self.held_out[doc] & (nth % EACH == (self.checks >> 8)[doc] % np.minimum(EACH, held[doc]))
-        return _windows(sequence, offsets, doc[taken], nth[taken])[0]
+        turns = np.where(self.held_out, -1, (self.checks >> 8) % TURNS)
+        of_tokens, windows = np.repeat(turns, np.diff(offsets)), -(-np.diff(offsets) // HALF)
+        return [(turn, int(windows[turns == turn].sum()), sequence[of_tokens == turn].tobytes()) for turn in range(TURNS)]
 
 
 @dataclass
@@ -136,45 +135,69 @@ def _windows(ids: np.ndarray, offsets: np.ndarray, doc: np.ndarray, nth: np.ndar
     return np.where(at >= 0, ids[at], np.uint16(PAD_ID)), at[:, HALF:]
 
 
+def lesson_windows(marks: bytes) -> np.ndarray:
+    """All windows of texts given as the ids of their tokens; each text ends with the end token."""
+    ids = np.frombuffer(marks, np.uint16)
+    offsets = np.append(0, np.flatnonzero(ids == END_ID) + 1)
+    return _windows(ids, offsets, *_pieces(offsets))[0]
+
+
 _ORDER = np.arange(2 * HALF - 1)
 #: Query i stands at input HALF - 1 + i and sees itself and what is before it.
-_DISTANCE = (np.arange(HALF) + HALF - 1)[:, None] - _ORDER[None, :]
+_DISTANCE = (np.arange(HALF) + HALF - 1)[None, :] - _ORDER[:, None]
 
 
 def _forward(w: dict[str, np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Log probabilities, and what the gradients need.
+
+    Attention is held as window, input, query and the output as class, token: sums
+    over the axis before the last are much faster than over a short last one.
+    """
     inputs, targets = windows[:, :-1], windows[:, HALF:]
     queries = inputs[:, HALF - 1 :]
-    q, k, v = w["query"][queries], w["key"][inputs], w["value"][inputs]
-    scores = q @ k.transpose(0, 2, 1)
+    q, k, v = w["query"].take(queries, 0), w["key"].take(inputs, 0), w["value"].take(inputs, 0)
+    scores = k @ q.transpose(0, 2, 1)
     scores += np.where(_DISTANCE >= 0, w["distance"][np.maximum(_DISTANCE, 0)], np.float32(-1e9))
-    scores += np.where(inputs == PAD, np.float32(-1e4), np.float32(0))[:, None, :]
-    scores -= scores.max(-1, keepdims=True)
+    scores += np.where(inputs == PAD, np.float32(-1e4), np.float32(0))[:, :, None]
+    scores -= scores.max(1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(-1, keepdims=True)
-    hidden = scores @ v + w["last"][queries]
-    logits = hidden.reshape(-1, WIDTH) @ w["out"] + w["bias"]
-    logits -= logits.max(-1, keepdims=True)
+    scores /= scores.sum(1, keepdims=True)
+    hidden = (scores.transpose(0, 2, 1) @ v + w["last"].take(queries, 0)).reshape(-1, WIDTH)
+    logits = w["out"].T @ hidden.T
+    logits += w["bias"][:, None]
+    logits -= logits.max(0)
     flat = np.minimum(targets.reshape(-1), CLASSES - 1)
-    chosen = logits[np.arange(len(flat)), flat]
+    chosen = logits[flat, np.arange(len(flat))]
     np.exp(logits, out=logits)
-    total = logits.sum(-1)
+    total = logits.sum(0)
     return (chosen - np.log(total)).reshape(targets.shape), (q, k, v, scores, hidden, logits, total, inputs, queries, flat, targets)
 
 
+def _by_class(classes: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """For each of the values, its rows summed up by class."""
+    flat = classes.reshape(-1)
+    order = np.argsort(flat, kind="stable")
+    ranked = flat[order]
+    heads = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    out = np.zeros((len(values), CLASSES + 1, WIDTH), np.float32)
+    for sums, value in zip(out, values):
+        sums[ranked[heads]] = np.add.reduceat(value.reshape(-1, WIDTH).take(order, 0), heads, 0)
+    return list(out)
+
+
 def _gradients(w: dict[str, np.ndarray], windows: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    logs, (q, k, v, attention, hidden, exps, total, inputs, queries, flat, targets) = _forward(w, windows)
+    logs, (q, k, v, attention, hidden, d, total, inputs, queries, flat, targets) = _forward(w, windows)
     real = (targets != PAD).reshape(-1)
-    d = exps / total[:, None]
-    d[np.arange(len(flat)), flat] -= 1
-    d *= (real / max(1, real.sum())).astype(np.float32)[:, None]
-    grad = {"out": hidden.reshape(-1, WIDTH).T @ d, "bias": d.sum(0)}
-    dh = (d @ w["out"].T).reshape(hidden.shape)
-    da = dh @ v.transpose(0, 2, 1)
-    ds = attention * (da - (da * attention).sum(-1, keepdims=True))
-    parts = {"value": (inputs, attention.transpose(0, 2, 1) @ dh), "last": (queries, dh), "query": (queries, ds @ k), "key": (inputs, ds.transpose(0, 2, 1) @ q)}
-    for name, (rows, value) in parts.items():
-        grad[name] = np.zeros_like(w[name])
-        np.add.at(grad[name], rows.reshape(-1), value.reshape(-1, WIDTH))
+    share = (real / max(1, real.sum())).astype(np.float32)
+    d *= share / total
+    d[flat, np.arange(len(flat))] -= share
+    grad = {"out": (d @ hidden).T, "bias": d.sum(1)}
+    dh = (d.T @ w["out"].T).reshape(q.shape)
+    ds = v @ dh.transpose(0, 2, 1)
+    ds -= (ds * attention).sum(1, keepdims=True)
+    ds *= attention
+    grad["value"], grad["key"] = _by_class(inputs, attention @ dh, ds @ q)
+    grad["last"], grad["query"] = _by_class(queries, dh, ds.transpose(0, 2, 1) @ k)
     grad["distance"] = np.bincount(np.maximum(_DISTANCE, 0).ravel(), (ds.sum(0) * (_DISTANCE >= 0)).ravel(), 2 * HALF).astype(np.float32)
     return -float(logs.reshape(-1)[real].mean()), grad
 
@@ -199,13 +222,14 @@ def _first_weights(class_totals: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def study(weights: dict[str, np.ndarray], windows: np.ndarray, turn: int) -> dict[str, np.ndarray]:
-    """The weights after one turn of gradient steps over batches of the given windows of classes."""
+    """The weights after one turn: a gradient step for each batch of the shuffled windows of classes."""
     w = {name: x.copy() for name, x in weights.items()}
-    random = np.random.default_rng(turn)
+    order = np.random.default_rng(turn).permutation(len(windows))
     mean, square = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
-    for step in range(1, STEPS + 1):
-        _, grad = _gradients(w, windows[random.integers(0, len(windows), BATCH)])
-        rate = np.float32(RATE * min(1, 2 * (1 - (turn * STEPS + step) / (TURNS * STEPS + 1))))
+    steps = math.ceil(len(windows) / min(BATCH, max(SMALLEST, len(windows) // STEPS)))
+    for step, batch in enumerate(np.array_split(order, steps), 1):
+        _, grad = _gradients(w, windows[batch])
+        rate = np.float32(RATE * min(1, 2 * (1 - (turn * steps + step) / (TURNS * steps + 1))))
         for name, g in grad.items():
             mean[name] += np.float32(0.1) * (g - mean[name])
             square[name] += np.float32(0.01) * (g * g - square[name])
@@ -214,27 +238,30 @@ def study(weights: dict[str, np.ndarray], windows: np.ndarray, turn: int) -> dic
 
 
 def _turn(dealt: DataFrame, classes: np.ndarray, weights: dict[str, np.ndarray], turn: int) -> dict[str, np.ndarray]:
-    """Let each part study its windows from the same weights, and average what they learned."""
+    """Let each part study its windows from the same weights, and average what they learned by number of windows."""
 
     def learn(table: pa.Table) -> pa.Table:
-        ids = np.frombuffer(b"".join(table.sort_by("bucket").column("marks").to_pylist()), np.uint16)
-        after = study(weights, classes[ids.reshape(-1, 2 * HALF)], turn)
-        return pa.table({"weights": pa.array([np.concatenate([x.ravel() for x in after.values()])], pa.list_(pa.float32()))})
-
-    learned = dealt.groupBy("part").applyInArrow(learn, "weights array<float>")
-    means = learned.select(F.posexplode("weights")).groupBy("pos").agg(F.avg("col").alias("mean")).toArrow().sort_by("pos")
+        windows = np.concatenate([classes[lesson_windows(marks)] for marks in table.sort_by("bucket").column("marks").to_pylist()])
+        after = study(weights, windows, turn)
+        return pa.table({"n": pa.array([len(windows)], pa.int64()), "weights": pa.array([np.concatenate([x.ravel() for x in after.values()])], pa.list_(pa.float32()))})
+
+    learned = dealt.where(F.col("question") == turn).groupBy("part").applyInArrow(learn, "n long, weights array<float>")
+    mean = F.sum(F.col("col") * F.col("n").cast("double")) / F.sum("n")
+    means = learned.select("n", F.posexplode("weights")).groupBy("pos").agg(mean.alias("mean")).toArrow().sort_by("pos")
+    if not means.num_rows:  # a few documents may all have other turns
+        return weights
     pieces = np.split(means.column("mean").to_numpy().astype(np.float32), np.cumsum([x.size for x in weights.values()])[:-1])
     return {name: piece.reshape(x.shape) for (name, x), piece in zip(weights.items(), pieces)}
 
 
 def fit(lessons: DataFrame, classes: np.ndarray, class_totals: np.ndarray) -> Model:
-    """Train on windows of ids, given as rows ``bucket, n, marks``.
+    """Train on texts of ids, given as rows ``bucket, question, n, marks``; ``question`` is the turn.
 
     Only averaged weights, some 16,000 numbers whatever the input, reach the driver.
     """
     weights = _first_weights(class_totals)
     parts = math.ceil((lessons.agg(F.sum("n")).first()[0] or 0) / LESSON)
-    dealt = lessons.where("n > 0").select(F.pmod(F.xxhash64("bucket"), F.lit(max(1, parts))).alias("part"), "bucket", "marks")
+    dealt = lessons.where("n > 0").select(F.pmod(F.xxhash64("bucket"), F.lit(max(1, parts))).alias("part"), "bucket", "question", "marks")
     for turn in range(TURNS if parts else 0):
         weights = _turn(dealt, classes, weights, turn)
     return Model(classes, weights)
@@ -243,7 +270,7 @@ def fit(lessons: DataFrame, classes: np.ndarray, class_totals: np.ndarray) -> Mo
 def _totals(table: pa.Table) -> pa.Table:
     """Sum the counts of a bucket's words; answer each block, and sum up each subword id in block ``SUMS``.
 
-    Buckets below 0 hold windows to study, which pass as they are.
+    Buckets below 0 hold texts to study, which pass as they are.
     """
     if table.column("bucket")[0].as_py() < 0:
         passed = table.select(["block", "bucket", "question", "n", "marks"])
@@ -292,9 +319,8 @@ def score_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         ids = tokens.subwords()
         seen = np.bincount(np.repeat(np.arange(len(tokens.distinct.keys)), tokens.distinct.counts), ~tokens.held_out[tokens.doc[tokens.distinct.order]], len(tokens.distinct.keys))
         sent = blocks.postings(block, 0, tokens.distinct.keys, (seen.astype(np.uint64) << np.uint64(16)) + ids, buckets, kind=np.uint64)
-        lessons = tokens.lessons(tokens.everywhere(ids))
-        row = {"bucket": [-1 - block], "block": [block], "question": [0], "n": [len(lessons)], "keys": [b""], "marks": [lessons.tobytes()]}
-        return pa.concat_tables([sent, pa.table(row, schema=sent.schema)])
+        lessons = [{"bucket": -1 - block, "block": block, "question": turn, "n": n, "keys": b"", "marks": marks} for turn, n, marks in tokens.lessons(tokens.everywhere(ids))]
+        return pa.concat_tables([sent, pa.Table.from_pylist(lessons, sent.schema)])
 
     answers = blocks.ask(texts.groupBy("block").applyInArrow(count, blocks.POSTING), _totals)
     answers = materialize(answers, scratch_folder(spark, "words"))
