@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import attention_lm, bpe, decontamination, main_text, near_copies, quality_rules, sharding, substring_dedup, suffix_dedup, url_filter
+from . import attention_lm, bpe, decontamination, exact_search, main_text, near_copies, quality_rules, sharding, substring_dedup, suffix_dedup, url_filter
 from .url_filter import Rule
 
 SHARDS = 8
@@ -94,3 +94,9 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     out = suffix_dedup.cut_repeated_bytes(_table(spark, folder, "documents"))
     removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
     return out.select("doc_id", "n_bytes", removed, F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return exact_search.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
