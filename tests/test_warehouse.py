@@ -1,3 +1,5 @@
+import pytest
+
 from tillstar.plans import warehouse as wh
 from tillstar.schemas import DIMENSIONS
 from tillstar.session import checkpoint_root, list_folders, new_workspace
@@ -86,7 +88,7 @@ def test_compaction_keeps_results(spark, odd):
     parts = wh.split_staging(staged, 3)
     for i, part in enumerate(parts[:2], start=1):
         wh.load_warehouse(wh.append_staging(part, target, i, times[i - 1]), target, i, times[i - 1])
-    wh.compact_dimensions(spark, target, 2)
+    wh.compact_dimensions(spark, target)
     assert wh.latest_snapshot(spark, target, wh.DIM_COMPANIES.table) == 2
     wh.load_warehouse(wh.append_staging(parts[2], target, 3, times[2]), target, 3, times[2])
     assert_matches_sql(wh.read_table_current(spark, target, wh.FACT_TABLE).drop("created_at"),
@@ -135,3 +137,39 @@ def test_a_finished_load_leaves_only_its_tables(spark, sf01):
     before = set(list_folders(spark, root))
     target = wh.load_once(spark, sf01)
     assert set(list_folders(spark, root)) - before == {target.rsplit("/", 1)[1]}
+
+
+def test_late_retry_after_another_load_keeps_keys_single(spark, monkeypatch):
+    """Batch 1 stops before its facts, batch 2 loads, a snapshot is taken, then batch 1 is retried."""
+    work, target = new_workspace(spark, "late"), new_workspace(spark, "late-warehouse")
+    staged = wh.materialize(wh.build_staging(retail_sources(spark, sf_dir("sf0.001")), workspace=work), f"{work}/staged")
+    first, second = wh.split_staging(staged, 2)
+    write = wh._write_batch
+
+    def stop_at_facts(rows, target, table, number):
+        assert table != wh.FACT_TABLE, "stopped"
+        return write(rows, target, table, number)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "_write_batch", stop_at_facts)
+        with pytest.raises(AssertionError, match="stopped"):
+            wh.load_warehouse(first, target, 1, wh.ETL_LOAD_TIME)
+    assert wh.read_table_current(spark, target, wh.DIM_COMPANIES.table) is None
+    wh.load_warehouse(second, target, 2, wh.SECOND_LOAD_TIME)
+    wh.compact_dimensions(spark, target)
+    wh.load_warehouse(first, target, 1, wh.ETL_LOAD_TIME)
+    for spec in DIMENSIONS:
+        keyed = wh.current_dimension(spark, target, spec).dropna(subset=list(spec.keys)).select(*spec.keys)
+        assert keyed.count() == keyed.distinct().count() > 0, spec.name
+    uses = wh.dimension_usage(spark, target).groupBy("dimension").sum("facts").collect()
+    assert [r[1] for r in uses] == [staged.count()] * len(DIMENSIONS)
+
+
+def test_loads_without_rows_are_logged(spark):
+    sources = retail_sources(spark, sf_dir("sf0.001"))
+    target = new_workspace(spark, "no-rows")
+    for batch, kept in ((1, "false"), (2, "true"), (3, "true")):
+        wh.run_transaction_etl(dict(sources, purchases=sources["purchases"].where(kept)), target, batch, wh.ETL_LOAD_TIME)
+    log = {r["batch_id"]: r for r in wh.load_log(spark, target).collect()}
+    assert [log[b]["staged_rows"] > 0 for b in (1, 2, 3)] == [False, True, False]
+    assert log[1]["first_id"] is None and log[1]["new_dates"] == 0 and log[2]["first_id"] == 1

@@ -43,9 +43,9 @@ def upsert_dimension(batch: DataFrame, existing: DataFrame | None, spec: Dimensi
     for each ``company_attrs`` column the company dimension id of that row
     (already resolved).  ``existing`` is the current dimension (``id``, keys,
     attributes, ``created_at``, ``updated_at``) or None for an empty warehouse.
-    Returns rows with the dimension's columns: every row created by this batch
-    plus every existing row whose key the batch meets again (with the new
-    ``updated_at``).
+    Returns rows with the dimension's columns and ``is_new``: every row created by
+    this batch plus every existing row whose key the batch meets again (with the
+    new ``updated_at``).
     """
     keys = list(spec.keys)
     carried = list(spec.attrs) + list(spec.company_attrs)
@@ -61,7 +61,7 @@ def upsert_dimension(batch: DataFrame, existing: DataFrame | None, spec: Dimensi
     columns = ["id", *keys, *carried]
     if existing is None:
         fresh = groups.unionByName(own)
-        return fresh.select(*columns, load_time.alias("created_at"), load_time.alias("updated_at"))
+        return fresh.select(*columns, load_time.alias("created_at"), load_time.alias("updated_at"), F.lit(True).alias("is_new"))
     old = existing.select(*[F.col(c).alias(f"__old_{c}") for c in ["id", *keys, *carried, "created_at"]])
     cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__old_{k}") for k in keys])
     matched = groups.join(old, cond, "left")
@@ -72,8 +72,9 @@ def upsert_dimension(batch: DataFrame, existing: DataFrame | None, spec: Dimensi
         *[F.when(hit, F.col(f"__old_{c}")).otherwise(F.col(c)).alias(c) for c in carried],
         F.when(hit, F.col("__old_created_at")).otherwise(load_time).alias("created_at"),
         load_time.alias("updated_at"),
+        (~hit).alias("is_new"),
     )
-    fresh_own = own.select(*columns, load_time.alias("created_at"), load_time.alias("updated_at"))
+    fresh_own = own.select(*columns, load_time.alias("created_at"), load_time.alias("updated_at"), F.lit(True).alias("is_new"))
     return merged.unionByName(fresh_own)
 
 

@@ -1,20 +1,23 @@
 """Loading staging rows into the star schema, batch by batch.
 
 Layout: every warehouse table is a Parquet dataset under ``<target>/<table>``
-with one ``batch_id=N`` folder per load.  A load reads only batches before its
-own and overwrites only its own folders, so a retried or replayed batch
-replaces its own output and nothing else.  A dimension's current state is the
-latest row per id across batches (a touched row is rewritten with its new
-``updated_at``).  Dimensions are written before the fact, companies first,
-so a fact never points at a missing row.  One writer per target is assumed.
+with one ``batch_id=N`` folder per load.  A load's last step is its entry in the
+load log.  Readers and other loads only see batches in the log, so a load that
+stopped midway stays hidden, later ones may go ahead, and its retry replaces its
+own folders, building on everything loaded meanwhile.  A dimension's current state
+is the latest row per id in load order (a touched row is rewritten with its new
+``updated_at``); every ``COMPACT_EVERY`` loads it is stored as a snapshot.  One
+writer per target is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,13 +25,16 @@ from ..functions.dates import ntz_literal
 from ..operators.dimensions import any_null, key_map, resolve_key, upsert_dimension
 from ..operators.joins import broadcast_if_small
 from ..schemas import (DIM_COMPANIES, DIM_COUPONS, DIM_CUSTOMERS, DIM_DATES, DIM_SHOPS, DIMENSIONS,
-                       FACT_COLUMNS, STAGING_COLUMNS, DimensionSpec, warehouse_schemas)
+                       FACT_COLUMNS, LOAD_LOG, STAGING_COLUMNS, DimensionSpec, warehouse_schemas)
 from ..session import list_folders, materialize, new_workspace, path_exists, remove_scratch, scratch_folder
 from ..sources.tables import retail_sources
 from .staging import STAGING_ROWS_SQL, build_staging
 
 STAGING_TABLE = "staging_transactions"
 FACT_TABLE = "fact_transactions_details"
+LOG_TABLE = "load_log"
+#: Loads between two snapshots of the dimensions.
+COMPACT_EVERY = 16
 SCHEMAS = warehouse_schemas()
 # The stored staging table also keeps each row's source purchase id.
 SCHEMAS[STAGING_TABLE] = T.StructType(SCHEMAS[STAGING_TABLE].fields + [T.StructField("purchase_id", T.LongType())])
@@ -42,39 +48,52 @@ def batch_path(target: str, table: str, batch_id: int) -> str:
     return f"{target}/{table}/batch_id={batch_id}"
 
 
-def read_batches(spark: SparkSession, target: str, table: str, before: int | None = None) -> DataFrame | None:
-    """All batches of a warehouse table (with ``batch_id``), or only those before ``before``."""
-    root = f"{target}/{table}"
+def load_log(spark: SparkSession, target: str) -> DataFrame:
+    """One row per completed load: its place in load order, load time, totals, id ranges and new dimension rows."""
+    root = f"{target}/{LOG_TABLE}"
+    schema = T.StructType([T.StructField("batch_id", T.LongType()), *LOAD_LOG.fields])
     if not path_exists(spark, root):
-        return None
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(root).select(*schema.fieldNames())
+
+
+def completed_loads(spark: SparkSession, target: str) -> dict[int, Row]:
+    """The load log by batch id, in load order: a small row for each load, never table rows."""
+    return {row["batch_id"]: row for row in sorted(load_log(spark, target).collect(), key=lambda row: row["load_order"])}
+
+
+def read_batches(spark: SparkSession, target: str, table: str, batches: Iterable[int]) -> DataFrame:
+    """The given batches of a warehouse table, with ``batch_id``."""
     schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType(), True)])
-    df = spark.read.schema(schema).option("basePath", root).parquet(root)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
+    paths = [batch_path(target, table, b) for b in batches]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{target}/{table}").parquet(*paths)
 
 
-def current_dimension(spark: SparkSession, target: str, spec: DimensionSpec, before: int | None = None,
-                      keyed_only: bool = False) -> DataFrame | None:
-    """The latest row per dimension id among the batches read.
+def current_dimension(spark: SparkSession, target: str, spec: DimensionSpec, keyed_only: bool = False,
+                      loads: dict[int, Row] | None = None) -> DataFrame | None:
+    """The latest row per dimension id among completed loads; None before the first one.
 
     With ``keyed_only`` rows whose natural key holds a NULL are left out
     before grouping (a row's key never changes, and such rows can never be
     matched by a later load), so a load does not regroup them.
     """
-    rows = read_batches(spark, target, spec.table, before)
-    if rows is None:
+    loads = completed_loads(spark, target) if loads is None else loads
+    if not loads:
         return None
-    through = latest_snapshot(spark, target, spec.table, before)
-    if through is not None:
-        # Rows of batches up to the snapshot are read from the snapshot only.
-        snapshot = (spark.read.schema(SCHEMAS[spec.table]).parquet(snapshot_path(target, spec.table, through))
-                    .withColumn("batch_id", F.lit(through).cast("long")))
-        rows = rows.where(F.col("batch_id") > through).unionByName(snapshot)
+    columns = SCHEMAS[spec.table].fieldNames()
+    through = latest_snapshot(spark, target, spec.table) or 0
+    later = {b: row["load_order"] for b, row in loads.items() if row["load_order"] > through}
+    # Few rows: loads since the last snapshot.
+    order = spark.createDataFrame(list(later.items()), "batch_id long, load_order long")
+    rows = read_batches(spark, target, spec.table, later).join(F.broadcast(order), "batch_id").select(*columns, "load_order")
+    if through:
+        snapshot = spark.read.schema(SCHEMAS[spec.table]).parquet(snapshot_path(target, spec.table, through))
+        rows = rows.unionByName(snapshot.withColumn("load_order", F.lit(through).cast("long")))
     if keyed_only:
         rows = rows.where(~any_null(spec.keys))
-    cols = [c for c in SCHEMAS[spec.table].fieldNames()]
-    latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("__row"))
+    latest = rows.groupBy("id").agg(F.max_by(F.struct(*columns), F.col("load_order")).alias("__row"))
     return latest.select("__row.*")
 
 
@@ -82,28 +101,27 @@ def snapshot_path(target: str, table: str, through: int) -> str:
     return f"{target}/{table}_snapshot/through={through}"
 
 
-def latest_snapshot(spark: SparkSession, target: str, table: str, before: int | None = None) -> int | None:
-    """The newest compaction point of a dimension usable by a load of batch ``before``."""
-    points = [int(name.split("=", 1)[1]) for name in list_folders(spark, f"{target}/{table}_snapshot")
-              if name.startswith("through=")]
-    points = [p for p in points if before is None or p < before]
-    return max(points) if points else None
+def latest_snapshot(spark: SparkSession, target: str, table: str) -> int | None:
+    """The place in load order up to which the newest complete snapshot of a dimension reaches."""
+    root = f"{target}/{table}_snapshot"
+    points = sorted((int(name.split("=", 1)[1]) for name in list_folders(spark, root) if name.startswith("through=")), reverse=True)
+    return next((p for p in points if path_exists(spark, f"{snapshot_path(target, table, p)}/_SUCCESS")), None)
 
 
-def compact_dimensions(spark: SparkSession, target: str, through: int) -> None:
-    """Write each dimension's current rows as of batch ``through`` as one snapshot.
+def compact_dimensions(spark: SparkSession, target: str) -> None:
+    """Store each dimension's current rows as one snapshot.
 
-    Every batch rewrites the dimension rows it touches, so the rows a load
-    reads to find current dimensions grow with the number of batches.  After
-    compaction, loads of later batches read the snapshot plus the batches
-    after it.  Compact only batches that are complete: a batch at or before
-    the snapshot must not be retried afterwards.
+    Every load rewrites the dimension rows it touches, so the rows that a load reads
+    to find current dimensions would grow with the number of loads.  With a snapshot
+    it reads that and the loads after it.  A retried load comes after it too,
+    whatever its batch id.
     """
+    loads = completed_loads(spark, target)
+    through = max((row["load_order"] for row in loads.values()), default=0)
     for spec in DIMENSIONS:
-        current = current_dimension(spark, target, spec, before=through + 1)
-        if current is not None:
-            current.select(*SCHEMAS[spec.table].fieldNames()).write.mode("overwrite").parquet(
-                snapshot_path(target, spec.table, through))
+        if through > (latest_snapshot(spark, target, spec.table) or 0):
+            current = current_dimension(spark, target, spec, loads=loads)
+            current.write.mode("overwrite").parquet(snapshot_path(target, spec.table, through))
 
 
 def read_table_current(spark: SparkSession, target: str, table: str) -> DataFrame | None:
@@ -111,12 +129,26 @@ def read_table_current(spark: SparkSession, target: str, table: str) -> DataFram
     for spec in DIMENSIONS:
         if spec.table == table:
             return current_dimension(spark, target, spec)
-    rows = read_batches(spark, target, table)
-    if rows is None:
+    loads = completed_loads(spark, target)
+    if not loads:
         return None
+    rows = read_batches(spark, target, table, loads)
     return rows.drop("batch_id", "purchase_id") if table == STAGING_TABLE else rows.drop("batch_id")
 
 
+def _totals(rows: DataFrame) -> Row:
+    """What the load log keeps of a batch's staging rows."""
+    purchase = F.col("purchase_id") if "purchase_id" in rows.columns else F.lit(None).cast("long")
+    return rows.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("staged_rows"),
+                    F.coalesce(F.sum("transaction_amount"), F.lit(0)).cast("decimal(18,2)").alias("staged_amount"),
+                    F.min(purchase).alias("first_purchase_id"), F.max(purchase).alias("last_purchase_id")).first()
+
+
+def _meeting(loads: dict[int, Row], first: str, last: str, lo: int | None, hi: int | None) -> list[int]:
+    """Loads whose range of ids meets the one from ``lo`` to ``hi``."""
+    return [b for b, row in loads.items() if lo is not None and row[first] is not None and row[first] <= hi and row[last] >= lo]
+
+
 def _write_batch(df: DataFrame, target: str, table: str, batch_id: int) -> DataFrame:
     cols = SCHEMAS[table].fieldNames()
     path = batch_path(target, table, batch_id)
@@ -131,33 +163,37 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
     ``batch`` should be stored rows (a table read, not an expensive plan),
     since the load reads it once per dimension.  A batch id whose load was
     completed before changes nothing.  Rows whose staging id already has a
-    fact in an earlier batch are skipped, so replaying a batch under a new id
-    adds nothing either.  The check reads only earlier fact ids inside
-    this batch's id range, a filter that Parquet statistics turn into skipped
-    files, so a new batch reads almost nothing.  Returns the fact rows
-    written by this batch.
+    fact in another load are skipped, so replaying a batch under a new id
+    adds nothing either; only loads whose id range meets this batch's are
+    looked at.  Returns the fact rows written by this batch.
     """
     spark = batch.sparkSession
-    if is_applied(spark, target, batch_id):
+    loads = completed_loads(spark, target)
+    if batch_id in loads:
         return _read_batch(spark, target, FACT_TABLE, batch_id)
     work = workspace or scratch_folder(spark, f"load-{batch_id}")
     when = _ts(load_time)
+    totals = _totals(batch)
     rows = batch.select("id", *STAGING_COLUMNS)
-    lo, hi = rows.agg(F.min("id"), F.max("id")).first()
-    done = read_batches(spark, target, FACT_TABLE, before=batch_id)
-    if done is not None and lo is not None:
-        seen = done.where(F.col("id").between(lo, hi)).select("id")
+    near = _meeting(loads, "first_id", "last_id", totals["first_id"], totals["last_id"])
+    if near:
+        done = read_batches(spark, target, FACT_TABLE, near)
+        seen = done.where(F.col("id").between(totals["first_id"], totals["last_id"])).select("id")
         if not seen.isEmpty():
-            rows = materialize(rows.join(seen, "id", "left_anti"), f"{work}/batch")
+            fresh = materialize(batch.join(seen, "id", "left_anti"), f"{work}/batch")
+            totals, rows = _totals(fresh), fresh.select("id", *STAGING_COLUMNS)
 
     key_folders: list[str] = []
 
     def lookup(left: DataFrame, right: DataFrame, cond) -> DataFrame:
         return left.join(broadcast_if_small(right), cond, "left")
 
+    created = {spec.name: Observation(f"created {spec.name}") for spec in DIMENSIONS}
+
     def load_dimension(spec: DimensionSpec, source: DataFrame) -> DataFrame:
-        existing = current_dimension(spark, target, spec, before=batch_id, keyed_only=True)
+        existing = current_dimension(spark, target, spec, keyed_only=True, loads=loads)
         dim_rows = upsert_dimension(source, existing, spec, when)
+        dim_rows = dim_rows.observe(created[spec.name], F.count_if("is_new").alias("n"))
         # Rows with a NULL in their key can be most of a dimension.  Storing the others apart lets
         # their own size decide whether the key map is broadcast.
         folder = scratch_folder(spark, f"keys-{spec.name}")
@@ -186,23 +222,20 @@ def load_warehouse(batch: DataFrame, target: str, batch_id: int, load_time: dt.d
     fact = resolve_key(fact, coupons, DIM_COUPONS, "transaction_coupon_id", lookup)
     fact = resolve_key(fact, dates, DIM_DATES, "transaction_datetimes_id", lookup)
     fact = _write_batch(fact.select(*FACT_COLUMNS, when.alias("created_at")), target, FACT_TABLE, batch_id)
-    _record_applied(spark, target, batch_id, when)
+    entry = totals.asDict() | {f"new_{name}": counted.get["n"] for name, counted in created.items()}
+    order = 1 + max((row["load_order"] for row in loads.values()), default=0)
+    log = spark.createDataFrame([entry | {"load_order": order}], T.StructType([f for f in LOAD_LOG if f.name != "load_time"]))
+    log.withColumn("load_time", when).coalesce(1).write.mode("overwrite").parquet(batch_path(target, LOG_TABLE, batch_id))
+    if order % COMPACT_EVERY == 0:
+        compact_dimensions(spark, target)
     for folder in key_folders if workspace else [*key_folders, work]:
         remove_scratch(spark, folder)
     return fact
 
 
-def applied_path(target: str, batch_id: int) -> str:
-    return f"{target}/applied_batches/batch_id={batch_id}"
-
-
 def is_applied(spark: SparkSession, target: str, batch_id: int) -> bool:
     """Whether a load of this batch id has written all of its tables."""
-    return path_exists(spark, f"{applied_path(target, batch_id)}/_SUCCESS")
-
-
-def _record_applied(spark: SparkSession, target: str, batch_id: int, when: Column) -> None:
-    spark.range(1).select(when.alias("loaded_at")).write.mode("overwrite").parquet(applied_path(target, batch_id))
+    return not load_log(spark, target).where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def _read_batch(spark: SparkSession, target: str, table: str, batch_id: int) -> DataFrame:
@@ -229,9 +262,10 @@ def run_transaction_etl(sources: dict[str, DataFrame], target: str, batch_id: in
                         contract_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Operational tables to staging, dimensions and fact, as batch ``batch_id``.
 
-    Only purchases not staged by another batch are staged; their ids
-    continue after the largest staging id of the others.  Rerunning a batch id
-    whose load was completed changes nothing, whatever was loaded since; one
+    Only purchases not staged by another completed load are staged; their ids
+    continue after the largest staging id of the others.  Of earlier loads only
+    those are read whose purchase ids meet the range of ``sources``.  Rerunning a
+    batch id whose load was completed changes nothing, whatever was loaded since; one
     that stopped midway is written anew.  When ``contract_tables``
     (the seven operational tables) is given, their contracts are checked
     first and the load fails before writing anything if any is broken.
@@ -241,15 +275,16 @@ def run_transaction_etl(sources: dict[str, DataFrame], target: str, batch_id: in
     if contract_tables is not None:
         from .checks import check_before_load
         check_before_load(contract_tables)
-    if is_applied(spark, target, batch_id):
+    loads = completed_loads(spark, target)
+    if batch_id in loads:
         return _read_batch(spark, target, FACT_TABLE, batch_id)
     work = scratch_folder(spark, f"etl-{batch_id}")
-    staged_before = read_batches(spark, target, STAGING_TABLE)
-    start = 1
+    start = 1 + max((row["last_id"] or 0 for row in loads.values()), default=0)
     src = dict(sources)
-    if staged_before is not None:
-        earlier = staged_before.where(F.col("batch_id") != batch_id)
-        start = (earlier.agg(F.max("id")).first()[0] or 0) + 1
+    if loads:
+        lo, hi = sources["purchases"].agg(F.min("id"), F.max("id")).first()
+        near = _meeting(loads, "first_purchase_id", "last_purchase_id", lo, hi)
+        earlier = read_batches(spark, target, STAGING_TABLE, near)
         seen = earlier.where(F.col("purchase_id").isNotNull()).select(F.col("purchase_id").alias("__seen"))
         src["purchases"] = src["purchases"].join(seen, F.col("id") == F.col("__seen"), "left_anti")
     staged = build_staging(src, start=start, workspace=work, keep_purchase_id=True)
@@ -364,6 +399,22 @@ def warehouse_replay_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table_current(spark, target, FACT_TABLE)
 
 
+def dimension_usage(spark: SparkSession, target: str) -> DataFrame:
+    """Every dimension row with the batch that made it and the number of facts pointing at it.
+
+    A dimension id is the staging id of the row that made it, so its batch is that fact's.
+    Facts are counted by key before they meet the dimension, so a hot key costs a row a task.
+    """
+    facts = read_batches(spark, target, FACT_TABLE, completed_loads(spark, target))
+    parts = []
+    for spec in DIMENSIONS:
+        uses = facts.groupBy(F.col(spec.fact_column).alias("id")).agg(F.count("*").alias("facts"))
+        made = current_dimension(spark, target, spec).select("id").join(facts.select("id", "batch_id"), "id")
+        parts.append(made.join(uses, "id", "left").select(F.lit(spec.name).alias("dimension"), "id", "batch_id",
+                                                          F.coalesce("facts", F.lit(0)).cast("long").alias("facts")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def star_revenue_by_industry_age(target: str, spark: SparkSession) -> DataFrame:
     """Fact revenue by the company dimension's industry and the customer dimension's age group."""
     fact = read_table_current(spark, target, FACT_TABLE)

@@ -160,6 +160,13 @@ DIM_DATES = DimensionSpec(
 # Load order: companies first, since shops and coupons store a company id.
 DIMENSIONS = (DIM_COMPANIES, DIM_SHOPS, DIM_CUSTOMERS, DIM_COUPONS, DIM_DATES)
 
+# What is kept of each completed load; ranges are NULL where a load has no such ids.
+LOAD_LOG = struct(
+    ("load_order", LONG), ("load_time", TS), ("staged_rows", LONG), ("staged_amount", T.DecimalType(18, 2)),
+    ("first_id", LONG), ("last_id", LONG), ("first_purchase_id", LONG), ("last_purchase_id", LONG),
+    *[(f"new_{spec.name}", LONG) for spec in DIMENSIONS],
+)
+
 
 # ---------------------------------------------------------------- daily statistics
 
