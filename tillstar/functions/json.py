@@ -6,12 +6,14 @@ the table's schema gives the row back exactly.
 
 Decoding is strict: a payload is accepted only when it is one JSON object,
 has no key outside the schema, and every present value converts exactly to
-its column type.  Everything runs as built-in expressions (``from_json``,
-``json_object_keys``, regular expressions), with no Python per row.
+its column type.  Each payload is parsed once, into a variant; everything else
+reads that.  All of it runs as built-in expressions, with no Python per row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,101 +37,93 @@ def rows_to_json(df: DataFrame, columns: list[str] | None = None, out: str = "js
     return F.to_json(F.struct(*[_encodable(f) for f in fields]), JSON_OPTIONS).alias(out)
 
 
-def _decimal_pattern(dt: T.DecimalType) -> str:
-    whole = dt.precision - dt.scale
-    frac = f"(\\.[0-9]{{1,{dt.scale}}})?" if dt.scale > 0 else ""
-    return f"^-?[0-9]{{1,{whole}}}{frac}\\z"
-
-
-def _parse_schemas(schema: T.StructType) -> tuple[T.StructType, T.StructType]:
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    typed = T.StructType([
-        T.StructField(f.name, f.dataType if isinstance(f.dataType, _TOKEN_TYPES) else T.StringType(), True)
-        for f in schema.fields
-    ])
-    return as_text, typed
+#: Type names of JSON values, as variants report them.
+_TEXT, _WHOLE, _BOOLEAN, _NULL = "STRING", "BIGINT", "BOOLEAN", "VOID"
+_INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
+OUT_OF_RANGE, WRONG_VALUE = "out_of_range", "wrong_value"
 
-_MARKER = "end of payload"
-_TOKEN_TYPES = (T.IntegerType, T.LongType, T.BooleanType, T.ShortType, T.ByteType)
 
+def parse_object(payload: Column) -> Column:
+    """The payload as a variant; NULL unless it is one strictly valid JSON object.
 
-def parse_json(payload: Column, schema: T.StructType) -> list[Column]:
-    """The parses a strict decode needs, to be selected once per row:
-    ``__raw`` (every value as text), ``__typed`` (integers and booleans as
-    JSON tokens), ``__keys`` (the object's keys, NULL unless an object),
-    ``__kinds`` (each value's JSON type, NULL unless strictly valid) and
-    ``__listed`` (the payload and a marker as a list: two elements only when
-    the payload is a single value)."""
-    as_text, typed = _parse_schemas(schema)
-    return [F.from_json(payload, as_text).alias("__raw"), F.from_json(payload, typed).alias("__typed"),
-            F.json_object_keys(payload).alias("__keys"),
-            F.schema_of_variant(F.try_parse_json(payload)).alias("__kinds"),
-            F.from_json(F.concat(F.lit("["), payload, F.lit(f',"{_MARKER}"]')), "array<string>").alias("__listed")]
+    It is parsed inside a wrapper with an end mark, so text after the object breaks
+    the wrapper or hides the mark.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"row":'), payload, F.lit(',"end":0}')))
+    whole = (F.try_variant_get(wrapped, "$.end", "int") == 0) & (F.size(F.try_variant_get(wrapped, "$", "map<string,variant>")) == 2)
+    return F.when(whole & F.schema_of_variant(F.try_variant_get(wrapped, "$.row", "variant")).startswith("OBJECT"),
+                  F.try_variant_get(wrapped, "$.row", "variant"))
 
 
-def decode_parsed(schema: T.StructType, raw: Column | None = None, typed: Column | None = None,
-                  keys: Column | None = None) -> tuple[Column, Column]:
-    """Values and acceptance from the columns made by ``parse_json``.
+def convert(value: Column, to: T.DataType) -> tuple[Column, Column]:
+    """A JSON value (a variant) as a column value, and why it does not convert.
 
-    Returns ``(row, ok)``: ``row`` is a struct with the schema's fields and
-    ``ok`` is true only when the payload is acceptable:
+    * Text columns take JSON strings, booleans ``true`` and ``false``.
+    * Integer columns take whole JSON numbers that fit; quoted ones are text.
+    * Decimals are numbers or numeric text within precision and scale, never rounded.
+    * Dates are ``yyyy-MM-dd`` text naming an existing date.
+    * Absent values and ``null`` give NULL, without a fault.
 
-    * it is one strictly valid JSON object and has no key outside the schema;
-    * text columns hold JSON strings;
-    * integers and booleans are JSON numbers and ``true``/``false`` that fit;
-    * decimals are numbers or numeric text within precision and scale, never
-      rounded;
-    * dates are ``yyyy-MM-dd`` text naming an existing date;
-    * absent keys and ``null`` give NULL.
+    The fault is NULL, ``out_of_range`` for numbers that are only too large or too
+    small, or ``wrong_value``.
     """
-    raw = raw if raw is not None else F.col("__raw")
-    typed = typed if typed is not None else F.col("__typed")
-    keys = keys if keys is not None else F.col("__keys")
-    names = F.array(*[F.lit(f.name) for f in schema.fields])
-    values: list[Column] = []
-    texts = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
-    listed = F.col("__listed")
-    checks: list[Column] = [keys.isNotNull(), F.size(F.array_except(keys, names)) == 0,
-                            F.col("__kinds").isNotNull(), (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == _MARKER)]
-    if texts:
-        checks.append(~F.col("__kinds").rlike(f"[<,] ?`?({texts})`?: (?!STRING|VOID)"))
-    for f in schema.fields:
-        r = raw[f.name]
-        dt = f.dataType
-        if isinstance(dt, _TOKEN_TYPES):
-            v = typed[f.name]
-            ok = r.isNull() | v.isNotNull()
-        elif isinstance(dt, T.DecimalType):
-            v = F.when(r.rlike(_decimal_pattern(dt)), r.try_cast(dt))
-            ok = r.isNull() | v.isNotNull()
-        elif isinstance(dt, T.DateType):
-            v = parse_iso_date(r)
-            ok = r.isNull() | v.isNotNull()
-        elif isinstance(dt, T.StringType):
-            v = r
-            ok = F.lit(True)
-        else:
-            v = r.try_cast(dt)
-            ok = r.isNull() | v.isNotNull()
-        values.append(v.alias(f.name))
-        checks.append(F.coalesce(ok, F.lit(False)))
-    ok_all = checks[0]
-    for c in checks[1:]:
-        ok_all = ok_all & c
-    return F.struct(*values), F.coalesce(ok_all, F.lit(False))
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    whole = (kind == _WHOLE) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$") | ((kind == "DOUBLE") & (F.abs(text.try_cast("double")) >= 1e38))
+    fault = F.lit(WRONG_VALUE)
+    if isinstance(to, _INTEGERS):
+        out = F.when(kind == _WHOLE, text.try_cast(to))
+        beyond = whole & text.try_cast(to).isNull()
+        fault = F.when(beyond, OUT_OF_RANGE).otherwise(fault)
+    elif isinstance(to, T.DecimalType):
+        fraction = f"(\\.[0-9]{{1,{to.scale}}})?" if to.scale else ""
+        exact = ((kind == _TEXT) | kind.startswith("DECIMAL") | whole) & (text.rlike(f"^-?[0-9]+{fraction}\\z") | (kind == "DOUBLE"))
+        out = F.when(exact, text.try_cast(to))
+        fault = F.when(exact, OUT_OF_RANGE).otherwise(fault)
+    elif isinstance(to, T.DateType):
+        out = F.when(kind == _TEXT, parse_iso_date(text))
+    elif isinstance(to, T.BooleanType):
+        out = F.when(kind == _BOOLEAN, text.try_cast(to))
+    elif isinstance(to, T.StringType):
+        out = F.when(kind == _TEXT, text)
+    else:
+        out = text.try_cast(to)
+    return out, F.when(value.isNotNull() & (kind != _NULL) & out.isNull(), fault)
 
 
 def json_to_rows(df: DataFrame, payload: str, schema: T.StructType, keep: list[str] | None = None,
                  ok_col: str = "__ok") -> DataFrame:
     """Decode ``payload`` into the schema's columns plus a boolean ``ok_col``.
 
-    The payload is parsed once per row in its own projection (Catalyst keeps
-    an expensive expression in a separate projection rather than repeating
-    it), then every field is read from the parsed structs.
+    ``ok_col`` is true only for one valid JSON object without keys outside the schema
+    whose values all convert (see :func:`convert`).  The parse and each value have
+    projections of their own, which Catalyst keeps apart, so nothing is worked out twice.
+    """
+    kept = [*(keep or []), payload]
+    names = schema.fieldNames()
+    parsed = df.select(*kept, parse_object(F.col(payload)).alias("__object"))
+    values = [F.try_variant_get("__object", f"$['{name}']", "variant").alias(f"__{name}") for name in names]
+    keys = F.map_keys(F.try_variant_get("__object", "$", "map<string,variant>"))
+    known = F.coalesce(F.size(F.array_except(keys, F.array(*map(F.lit, names)))) == 0, F.lit(False))
+    converted = [convert(F.col(f"__{f.name}"), f.dataType) for f in schema.fields]
+    ok = reduce(lambda a, b: a & b, [fault.isNull() for _, fault in converted], F.col("__known"))
+    return parsed.select(*kept, known.alias("__known"), *values).select(
+        *kept, *[value.alias(name) for name, (value, _) in zip(names, converted)], ok.alias(ok_col))
+
+
+def json_faults(df: DataFrame, payload: str, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """Why payloads do not decode: ``keep``, ``column_name`` and ``reason``, a row per fault.
+
+    A payload that is not one valid JSON object has a single row with an empty column
+    name and ``not_json``.  Otherwise keys outside the schema are ``unknown_key``, and
+    values have the faults of :func:`convert`.
     """
-    keep_cols = list(keep or [])
-    parsed = df.select(*keep_cols, payload, *parse_json(F.col(payload), schema))
-    row, ok = decode_parsed(schema)
-    return parsed.select(*keep_cols, payload, row.alias("__row"), ok.alias(ok_col)).select(
-        *keep_cols, payload, "__row.*", ok_col)
+    parsed = df.select(*keep, parse_object(F.col(payload)).alias("__object"))
+    entries = F.map_entries(F.try_variant_get("__object", "$", "map<string,variant>"))
+    broken = parsed.where("__object is null").select(*keep, F.lit("").alias("column_name"), F.lit("not_json").alias("reason"))
+    each = parsed.where("__object is not null").select(*keep, F.explode(entries).alias("__entry")).select(
+        *keep, F.col("__entry.key").alias("column_name"), F.col("__entry.value").alias("__value"))
+    types = {f.dataType for f in schema.fields}
+    faults = [F.when(F.col("column_name").isin([f.name for f in schema.fields if f.dataType == t]), convert(F.col("__value"), t)[1]) for t in types]
+    reason = F.when(~F.col("column_name").isin(schema.fieldNames()), "unknown_key").otherwise(F.coalesce(*faults))
+    return broken.unionByName(each.select(*keep, "column_name", reason.alias("reason")).where("reason is not null"))

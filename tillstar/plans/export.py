@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json import json_to_rows, rows_to_json
+from ..functions.json import json_faults, json_to_rows, rows_to_json
 from ..schemas import ANALYTICS_TRANSACTIONS, STAGING_COLUMNS
 from ..session import materialize, new_workspace, path_exists
 from ..sources.tables import read_table, retail_sources
@@ -130,6 +130,11 @@ def export_feed_rejects_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rejected
 
 
+def export_feed_errors_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which value keeps each rejected feed row out of the analytics table, and why."""
+    return json_faults(read_table(spark, sf_dir, "export_feed"), "payload", ANALYTICS_TRANSACTIONS, FEED_COLUMNS)
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), for tests
 
 # The analytics table after one export: staging without its id.
@@ -180,3 +185,33 @@ EXPORT_FEED_REJECTS_SQL = f"""
 SELECT feed_id, payload FROM export_feed
 WHERE feed_id NOT IN (SELECT feed_id FROM ({EXPORT_FEED_LOAD_SQL}) a)
 """
+
+
+def _feed_errors_sql() -> str:
+    """Every key of each valid object, judged by its column's type."""
+    of_type = {}
+    for f in ANALYTICS_TRANSACTIONS.fields:
+        of_type.setdefault(f.dataType.simpleString(), []).append(f"'{f.name}'")
+    whole = "kind IN ('BIGINT', 'UBIGINT', 'HUGEINT')"
+    number = "regexp_full_match(text, '-?[0-9]+(\\.[0-9]{1,2})?')"
+    rules = {
+        "int": f"CASE WHEN NOT {whole} THEN 'wrong_value' WHEN TRY_CAST(text AS INTEGER) IS NULL THEN 'out_of_range' END",
+        "bigint": f"CASE WHEN NOT {whole} THEN 'wrong_value' WHEN TRY_CAST(text AS BIGINT) IS NULL THEN 'out_of_range' END",
+        "boolean": "CASE WHEN kind <> 'BOOLEAN' THEN 'wrong_value' END",
+        "string": "CASE WHEN kind <> 'VARCHAR' THEN 'wrong_value' END",
+        "date": "CASE WHEN kind <> 'VARCHAR' OR NOT regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                "OR try_strptime(text, '%Y-%m-%d') IS NULL THEN 'wrong_value' END",
+        "decimal(8,2)": f"CASE WHEN NOT {number} THEN 'wrong_value' WHEN TRY_CAST(text AS DECIMAL(8,2)) IS NULL THEN 'out_of_range' END",
+    }
+    cases = " ".join(f"WHEN column_name IN ({', '.join(names)}) THEN {rules[t]}" for t, names in of_type.items())
+    return f"""
+WITH f AS (SELECT feed_id, CASE WHEN json_valid(payload) THEN payload END AS object FROM export_feed),
+k AS (SELECT feed_id, object, unnest(json_keys(object)) AS column_name FROM f WHERE json_type(object) = 'OBJECT'),
+v AS (SELECT feed_id, column_name, json_type(object, '$."' || column_name || '"') AS kind, object->>('$."' || column_name || '"') AS text FROM k),
+r AS (SELECT feed_id, column_name, kind, CASE {cases} ELSE 'unknown_key' END AS reason FROM v)
+SELECT feed_id, column_name, reason FROM r WHERE reason = 'unknown_key' OR (kind <> 'NULL' AND reason IS NOT NULL)
+UNION ALL SELECT feed_id, '', 'not_json' FROM f WHERE object IS NULL OR json_type(object) <> 'OBJECT'
+"""
+
+
+EXPORT_FEED_ERRORS_SQL = _feed_errors_sql()
