@@ -1,3 +1,6 @@
+import random
+
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -35,3 +38,19 @@ def test_pipeline_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
     rows = [(1, " ".join(text)), (2, " ".join([*text[:25], "other", *text[26:]])), (3, " ".join(f"v{i}" for i in range(50)))]
     kept = corpus_pipeline.keep_one_of_near_copies(spark, table(spark, rows), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_unrelated_texts_share_no_key_and_linked_ones_do(percent):
+    """Keys of segments that happen to be empty would gather all texts in one group."""
+    pick = random.Random(percent)
+    texts = [" ".join(f"{i}w{n}" for n in range(pick.randint(1, 400))) for i in range(400)]
+    changed = [" ".join(words(text)[text.count("w") * (100 - percent) // 100 :]) for text in texts]
+    docs = pa.table({"doc_id": range(800), "text": texts + changed})
+    notes = pa.table({"question": pa.array([], pa.int32()), "n": pa.array([], pa.int32()), "marks": pa.array([], pa.binary())})
+    found = near_copies._Sets(docs, notes, percent, 1)
+    holders = {}
+    for doc, key in zip(found.owner.tolist(), found.keys.tolist()):
+        holders.setdefault(key, set()).add(doc)
+    shared = {tuple(sorted(h)) for h in holders.values() if len(h) > 1}
+    assert shared == {(i, i + 400) for i in range(400)}
