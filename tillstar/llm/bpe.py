@@ -3,17 +3,20 @@
 A task gathers the distinct pieces of its texts and replays the merges on all of
 them at once: an index from merge rank to the places where that merge applies is
 worked off in rank order, and each merge touches only its two neighbours.  A
-piece is thus merged once a task however often it occurs.
+piece is thus merged once a task however often it occurs.  Pieces don't affect
+each other, so the next merges of all pieces within a band of ranks are applied
+together, in a few numpy steps.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -21,9 +24,15 @@ from pyspark.sql import DataFrame
 #: How texts are cut into pieces before merging; the vocabulary was made with this pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a task remembers; past it, the memory starts anew.
+#: Pieces whose ids a task remembers; past it, the memory starts anew with the texts at hand.
 REMEMBERED = 400_000
 
+#: Ranks that are worked off together, and the length in bytes from which a piece is merged rank by rank.
+BAND, LONG = 512, 4096
+
+#: Rank of a pair that is no token.
+_NONE = 1 << 30
+
 ENCODED = "doc_id long, n_tokens long, ids array<int>"
 CHECKED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -41,88 +50,120 @@ class Codec:
         pairs = (line.split() for line in vocabulary.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.names = {rank: str(rank) for rank in self.tokens}
         self.pieces = regex.compile(PATTERN)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, list[int]] = {}
+        self.size = max(self.tokens) + 2  # one number more for the gap between pieces
+        self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)])
+        find = self.ranks.get
+        splits = [(find(token[:i]), find(token[i:]), rank) for token, rank in self.ranks.items() for i in range(1, len(token))]
+        left, right, rank = np.array([s for s in splits if s[0] is not None and s[1] is not None], np.int64).reshape(-1, 3).T
+        order = np.argsort(left * self.size + right)
+        self.joined, self.joined_ranks = (left * self.size + right)[order], rank[order]
 
     def learn(self, pieces: Iterable[str]) -> None:
-        """Work out the ids of pieces not met before."""
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-        rest = []
-        for piece in new:
-            whole = self.ranks.get(piece.encode())
+        """Work out the ids of pieces."""
+        short, long = [], []
+        for piece in pieces:
+            data = piece.encode()
+            whole = self.ranks.get(data)
             if whole is None:
-                rest.append(piece)
+                (short if len(data) < LONG else long).append((piece, data))
             else:
-                self.known[piece] = (whole,)
-        self.known.update(zip(rest, self._replay([p.encode() for p in rest])))
-
-    def _replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """Apply every merge to all words, lowest rank first, leftmost place first."""
-        ranks = self.ranks
-        symbols: list[bytes | None] = []
-        ends = []
-        for word in words:
-            symbols.extend(word[i : i + 1] for i in range(len(word)))
-            symbols.append(None)  # keeps words apart
-            ends.append(len(symbols) - 1)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = {}
-        for i in range(len(symbols) - 1):
-            left, right = symbols[i], symbols[i + 1]
-            if left is not None and right is not None and (rank := ranks.get(left + right)) is not None:
-                places.setdefault(rank, []).append(i)
-        queue = sorted(places)
-        while queue:
-            rank = heappop(queue)
-            merged, todo = self.tokens[rank], places.pop(rank, [])
-            size = len(merged)
-            todo.sort()
-            for n, i in enumerate(todo):
-                left = symbols[i]
-                if not left or len(left) >= size or after[i] >= len(symbols):
-                    continue
-                right = symbols[after[i]]
-                if not right or len(left) + len(right) != size or left + right != merged:
-                    continue  # a neighbour was merged meanwhile
-                gone = after[i]
-                symbols[i], symbols[gone] = merged, b""
-                follower = after[gone]
-                after[i], before[follower] = follower, i
-                lowest = rank
-                for at, pair in ((before[i], (symbols[before[i]] if i else None, merged)), (i, (merged, symbols[follower]))):
-                    if pair[0] and pair[1] and (new := ranks.get(pair[0] + pair[1])) is not None:
-                        if new not in places:
-                            places[new] = []
-                            heappush(queue, new)
-                        places[new].append(at)
-                        lowest = min(lowest, new)
-                if lowest < rank:  # an earlier merge became possible: it goes first
-                    places.setdefault(rank, []).extend(todo[n + 1 :])
-                    heappush(queue, rank)
-                    break
-        out, start = [], 0
-        for end in ends:
-            out.append(tuple(ranks[s] for s in symbols[start:end] if s))
-            start = end + 1
-        return out
+                self.known[piece] = [whole]
+        for group, band in ((short, BAND), (long, 1)):
+            if group:
+                names, data = zip(*group)
+                self.known.update(zip(names, self._replay(data, band)))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair of tokens makes."""
+        pairs = left * self.size + right
+        at = np.minimum(np.searchsorted(self.joined, pairs), len(self.joined) - 1)
+        return np.where(self.joined[at] == pairs, self.joined_ranks[at], _NONE) if len(self.joined) else np.full(len(pairs), _NONE)
+
+    def _replay(self, words: Sequence[bytes], band: int) -> list[list[int]]:
+        """Apply every merge to all words, in each word lowest rank first, leftmost place first."""
+        gap = self.size - 1
+        lengths = np.array([len(w) for w in words]) + 1  # a gap ends each word
+        ends = np.cumsum(lengths)
+        tokens = self.bytes[np.frombuffer(b"\0" + b"\0".join(words) + b"\0", np.uint8)]
+        tokens[0] = tokens[ends] = gap
+        word = np.repeat(np.arange(len(words) + 1), np.append(1, lengths))
+        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        ranks = np.append(self._rank(tokens[:-1], tokens[1:]), _NONE)
+
+        places: dict[int, list[np.ndarray]] = {}
+
+        def note(at: np.ndarray) -> None:
+            """File places under the band of their merge's rank."""
+            bands = ranks[at] // band
+            order = np.argsort(bands, kind="stable")
+            at, bands = at[order], bands[order]
+            cuts = np.flatnonzero(np.append(True, bands[1:] != bands[:-1])[: len(at)]).tolist()
+            for a, b in zip(cuts, [*cuts[1:], len(at)]):
+                places.setdefault(int(bands[a]), []).append(at[a:b])
+
+        note(np.flatnonzero(ranks < _NONE))
+        for now in range(self.size // band + 1):
+            limit = (now + 1) * band
+            found = places.pop(now, None)
+            open_places = np.concatenate(found) if found else np.zeros(0, np.int64)
+            while len(open_places := np.unique(open_places[ranks[open_places] < limit])):
+                at = self._next(open_places, ranks, word, after)
+                gone = after[at]
+                follower, leader = after[gone], before[at]
+                made = ranks[at]
+                left, right = self._rank(tokens[leader], made), self._rank(made, tokens[follower])
+                early = np.minimum(left, right) < made  # an earlier merge became possible: it goes first
+                if early.any():
+                    passed = np.cumsum(early) - early
+                    heads = np.searchsorted(word[at], word[at])
+                    keep = passed == passed[heads]
+                    at, gone, follower, leader, made, left, right = (x[keep] for x in (at, gone, follower, leader, made, left, right))
+                tokens[at], tokens[gone] = made, -1
+                after[at], before[follower] = follower, at
+                ranks[gone] = _NONE
+                ranks[leader] = left
+                ranks[at] = right
+                touched = np.concatenate([leader, at])
+                later = (ranks[touched] >= limit) & (ranks[touched] < _NONE)
+                note(touched[later])
+                open_places = np.concatenate([open_places, touched])
+        kept = (tokens >= 0) & (tokens != gap)
+        flat = tokens[kept].tolist()
+        cuts = np.cumsum(np.bincount(word[kept], minlength=len(words) + 1)).tolist()
+        return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    @staticmethod
+    def _next(places: np.ndarray, ranks: np.ndarray, word: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Of ascending places, those where the next merge of their word applies, with an untouched token between any two."""
+        mine = word[places]
+        heads = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
+        least = np.repeat(np.minimum.reduceat(ranks[places], heads), np.diff(np.append(heads, len(places))))
+        places = places[ranks[places] == least]
+        if len(places) == len(heads):
+            return places
+        follows = np.append(False, places[1:] == after[places[:-1]])  # overlaps the place before, as in a row of equal letters
+        order = np.arange(len(places))
+        places = places[(order - np.maximum.accumulate(np.where(follows, 0, order))) % 2 == 0]
+        near = np.append(False, places[1:] == after[after[places[:-1]]])
+        order = np.arange(len(places))
+        return places[(order - np.maximum.accumulate(np.where(near, 0, order))) % 2 == 0]
 
     def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
         """Token ids of each text; a null has none."""
         cut = [self.pieces.findall(text) if text else [] for text in texts]
         distinct: set[str] = set()
         distinct.update(*cut)
-        self.learn(distinct)
-        if not distinct <= self.known.keys():  # the memory started anew
-            self.learn(distinct)
-        known = self.known
+        new = [p for p in distinct if p not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {}
+            new = list(distinct)
+        self.learn(new)
+        ids_of = self.known.__getitem__
         for pieces in cut:
-            ids: list[int] = []
-            for piece in pieces:
-                ids += known[piece]
-            yield ids
+            yield list(chain.from_iterable(map(ids_of, pieces)))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -203,7 +244,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
                 counts, written, decoded = [], [], []
                 for ids in codec.encode(part.column("text").to_pylist()):
                     counts.append(len(ids))
-                    written.append(sha(" ".join(map(str, ids)).encode()).hexdigest())
+                    written.append(sha(" ".join(map(codec.names.__getitem__, ids)).encode()).hexdigest())
                     decoded.append(sha(codec.decode(ids)).hexdigest())
                 yield pa.record_batch([part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(written), pa.array(decoded)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
