@@ -1,6 +1,8 @@
 from collections import Counter
 
-from tillstar.llm import substring_dedup, suffix_dedup
+import pytest
+
+from tillstar.llm import blocks, substring_dedup, suffix_dedup
 
 from .rows import documents, table, words
 
@@ -19,7 +21,10 @@ def _bytes_left(rows):
     return out
 
 
-def test_repeated_bytes_match_brute_force(spark):
+@pytest.mark.parametrize("quantiles, size", [(blocks.QUANTILES, blocks.BLOCK_BYTES), (3, 20_000)])
+def test_repeated_bytes_match_brute_force(spark, monkeypatch, quantiles, size):
+    monkeypatch.setattr(blocks, "QUANTILES", quantiles)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", size)
     rows = documents()
     expected = _bytes_left(rows)
     found = {r.doc_id: r for r in suffix_dedup.cut_repeated_bytes(table(spark, rows)).collect()}
@@ -55,6 +60,15 @@ def test_repeated_words_match_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept or "") for r in found} == expected
 
 
+def test_blocks_ascend_by_id_and_split_evenly_between_few_quantiles(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "QUANTILES", 3)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 100)
+    docs = spark.createDataFrame([(i * i, "x" * 10) for i in range(1000)] + [(None, "none")], "doc_id long, text string")
+    found = blocks.text_blocks(docs).orderBy("doc_id").collect()
+    numbers = [r.block for r in found]
+    assert numbers == sorted(numbers) and len(set(numbers)) > 60 and max(Counter(numbers).values()) < 120
+
+
 def test_empty_tables(spark):
     assert suffix_dedup.cut_repeated_bytes(table(spark, [])).count() == 0
     assert substring_dedup.drop_repeated_words(table(spark, [])).count() == 0

@@ -27,6 +27,9 @@ from ..session import shuffle_partitions
 #: Text bytes of a block, on average: a task's arrays take some twenty times as much.
 BLOCK_BYTES = 8 << 20
 
+#: Quantiles of the ids that the driver asks for, at most; more blocks than that cut the ids between two of them evenly.
+QUANTILES = 1024
+
 POSTING = "bucket int, block int, question int, n int, keys binary, marks binary"
 ANSWER = "block int, bucket int, question int, n int, marks binary"
 
@@ -54,15 +57,23 @@ def text_blocks(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
 
     ``carried`` names columns to take along, as a struct ``row``.
 
-    Bounds between blocks are quantiles of the ids; they steer balance, not results.
-    Rows without an id share block 0.
+    Bounds between blocks are quantiles of the ids, and even cuts between those; they
+    steer balance, not results.  Rows without an id share block 0.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(shuffle_partitions(docs.sparkSession), math.ceil(total / BLOCK_BYTES))
-    ids = docs.select(F.col("doc_id").cast("double").alias("id")).where("id is not null")
-    found = ids.approxQuantile("id", [i / count for i in range(1, count)], 0.25 / count) if count > 1 else []
-    block = F.coalesce(_block_of(F.col("doc_id").cast("double"), sorted(set(found or []))), F.lit(0))
-    return docs.select(block.cast("int").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text", *([F.struct(*carried).alias("row")] if carried else []))
+    steps = min(count, QUANTILES)
+    each = math.ceil(count / steps)
+    number = F.col("doc_id").cast("double")
+    ids = docs.select(number.alias("id")).where("id is not null")
+    edges = sorted(set(ids.approxQuantile("id", [i / steps for i in range(steps + 1)], 0.25 / steps) or [])) if count > 1 else []
+    block = _block_of(number, edges[1:-1])
+    if each > 1 and len(edges) > 1:
+        low, high = (F.get(F.array(*[F.lit(e) for e in part]), block) for part in (edges[:-1], edges[1:]))
+        inside = F.floor((number - low) / (high - low) * each)
+        block = block * each + F.greatest(F.least(inside, F.lit(each - 1)), F.lit(0))
+    block = F.when(number.isNull(), 0).otherwise(block).cast("int")
+    return docs.select(block.alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text", *([F.struct(*carried).alias("row")] if carried else []))
 
 
 def in_order(table: pa.Table) -> pa.Table:
