@@ -32,6 +32,14 @@ def test_components_match_brute_force(spark, monkeypatch, tile, limits):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(rows, limits.get("percent", 85), limits.get("shingle_words", 4))
 
 
+def test_pipeline_rejects_the_rows_that_the_quality_rules_reject(spark):
+    prose = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, prose), (1, "too short"), (2, None), (3, "same " * 90), (None, prose), (None, "short"), (4, prose), (4, prose)]
+    kept = corpus_pipeline.reject_poor_texts(spark, table(spark, rows), "")
+    assert kept.columns == table(spark, rows).columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "4", "4", "None"] and {r.text for r in kept.collect()} == {prose}
+
+
 def test_pipeline_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
     """One word of fifty changed leaves 41 of 51 five-word runs in common, but only 43 of 51 four-word runs."""
     text = [f"w{i}" for i in range(50)]

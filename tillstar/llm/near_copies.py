@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize, scratch_folder, shuffle_partitions
+from ..session import materialize, remove_scratch, scratch_folder, shuffle_partitions
 from . import blocks
 from .blocks import INDEXED, REPEATED, Distinct
 from .components import connected_components
@@ -289,8 +289,9 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SH
     """
     spark = docs.sparkSession
     texts = blocks.text_blocks(docs)
-    sets = materialize(_sets_of(texts, percent, shingle_words), scratch_folder(spark, "shingles"))
-    index = materialize(_index(sets), scratch_folder(spark, "shared-keys"))
+    large = [scratch_folder(spark, label) for label in ("shingles", "shared-keys")]
+    sets = materialize(_sets_of(texts, percent, shingle_words), large[0])
+    index = materialize(_index(sets), large[1])
     clusters = connected_components(index.where("doc_id > least").select("doc_id", "least"))
     tiles = _tiles(sets.where("shingles is not null"), _groups(clusters, index), percent)
 
@@ -300,6 +301,9 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SH
     links = tiles.groupBy("component", "tile").applyInArrow(compare, "a long, b long")
     same = blocks.copy_links(texts)
     found = connected_components(links.union(same))
-    worded = sets.join(found, F.col("doc_id") == F.col("node"), "left")
+    sizes = materialize(sets.select("doc_id", "n_shingles"), scratch_folder(spark, "set-sizes"))
+    for folder in large:  # the result reads neither
+        remove_scratch(spark, folder)
+    worded = sizes.join(found, F.col("doc_id") == F.col("node"), "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
     return worded.select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id"))
