@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,14 +87,16 @@ def predict_coupon_use(purchases: DataFrame, offers: DataFrame, learn_before: dt
 
     A logistic regression learns from all earlier purchases.  They only differ in a few
     traits, so they are first counted by traits and outcome; training then reads those
-    weighted rows, however many purchases there are.  Without both outcomes
-    among them the probability is their share of used coupons, or a half without any.
+    weighted rows, however many purchases there are.  The weights found are applied as a
+    column expression, in which a label not learned weighs nothing.  Without both outcomes
+    among earlier purchases the probability is their share of used coupons, or a half
+    without any.  Purchases without a date are scored, not learned from.
     """
     rows = _with_traits(purchases, offers)
     cutoff = ntz_literal(learn_before)
     learned = rows.where((F.col("transaction_date") < cutoff) & F.col("used").isNotNull()).groupBy(*_LABELS, *_NUMBERS, "used").agg(
         F.count("*").cast("double").alias("weight"))
-    later = rows.where(F.col("transaction_date") >= cutoff)
+    later = rows.where(~F.coalesce(F.col("transaction_date") < cutoff, F.lit(False)))
     share = learned.agg(F.sum(F.col("used") * F.col("weight")) / F.sum("weight")).first()[0]
     if share in (None, 0.0, 1.0):
         return later.select("purchase_id", F.lit(0.5 if share is None else share).alias("probability"))
@@ -107,8 +108,16 @@ def predict_coupon_use(purchases: DataFrame, offers: DataFrame, learn_before: dt
         VectorAssembler(inputCols=[*coded, *_NUMBERS], outputCol="features"),
         LogisticRegression(labelCol="used", weightCol="weight", regParam=1e-4),
     ]).fit(learned)
-    scored = model.transform(later.drop("used"))
-    return scored.select("purchase_id", vector_to_array("probability")[1].alias("probability"))
+    indexer, encoder, _, regression = model.stages
+    weights = iter(regression.coefficients.toArray().tolist())
+    score = F.lit(float(regression.intercept))
+    for column, labels, size in zip(_LABELS, indexer.labelsArray, encoder.categorySizes):
+        of_label = dict(zip(labels, [next(weights) for _ in range(size)]))
+        entries = [F.lit(x) for entry in of_label.items() for x in entry]
+        score += F.coalesce(F.try_element_at(F.create_map(*entries), F.col(column)), F.lit(0.0))
+    for column, weight in zip(_NUMBERS, weights):
+        score += F.col(column) * weight
+    return later.select("purchase_id", (1 / (1 + F.exp(-score))).alias("probability"))
 
 
 def coupon_use_prediction_query(spark: SparkSession, sf_dir: str) -> DataFrame:
