@@ -18,8 +18,17 @@ from tillstar.sources.tables import table_path
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are short, repetitive or unlike the others of their language and source."""
-    return quality_rules.judge_quality(docs).where("kept").select(*docs.columns)
+    """Drop texts that are short, repetitive or unlike the others of their language and source.
+
+    The verdict depends on these columns alone, so rows are found again by a digest
+    of them, and the texts need not be stored beside their statistics.
+    """
+    judged = ["doc_id", "lang", "source", "text"]
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in judged])
+    digest = F.struct(F.xxhash64(nulls, *judged).alias("a"), F.xxhash64(F.lit(7), nulls, *judged).alias("b"))
+    verdicts = quality_rules.judge_quality(docs.select(digest.alias("digest"), *judged[1:]), keep_text=False)
+    rejected = verdicts.where("not kept").select(F.col("digest").alias("rejected"))
+    return docs.join(rejected, digest == rejected["rejected"], "left_anti")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
