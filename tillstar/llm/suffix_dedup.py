@@ -3,12 +3,11 @@
 Suffixes are compared by their first hundred bytes.  A difference cover picks the
 sample: residues modulo 73 such that, for any two positions, some shift below 73
 brings both onto the cover.  Two equal windows of 100 bytes therefore share a
-covered suffix with at least 28 bytes left in the window.  Covered suffixes are
-ranked first.  Then the remaining suffixes are taken in one bucket of the key
-space at a time, and only those whose covered neighbour has an equal elsewhere:
-a long tie is settled by what the cover already knows, and no task holds more
-than its bucket.  Keys are fingerprints, so equal suffixes meet in a bucket
-without being sorted by alphabet, which deduplication doesn't need.
+covered suffix with at least 28 bytes left in the window.  The corpus is first asked
+which covered suffixes begin alike elsewhere.  Only suffixes with such a neighbour are
+then compared, in one bucket of the key space at a time, so no task holds more than
+its bucket.  Keys are fingerprints: equal suffixes meet in a bucket without being
+sorted by alphabet, and no suffix array is built.
 """
 
 from __future__ import annotations
