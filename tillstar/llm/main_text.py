@@ -1,12 +1,14 @@
 """Extracting the main text of web pages with a style tree for each site.
 
 Pages of one host share templates.  Their DOMs are merged: equal tag paths become
-one style node, which counts in how many ways its content and its markup vary
-over the site.  Nodes where every page says the same in the same form have low
-entropy, so they are decoration, and their branches are removed from each page.
-Branches whose markup declares their role (menus, footers, adverts, forms and the
-like) are removed whatever they say, and an ``article`` or ``main`` element is
-never taken for decoration, nor is one whose class, id or role says so.
+one style node, with the texts that stand there and the markup that they are given.
+A text found on most pages of the site has its entropy spread over all of them, so it
+tells nothing about any one page, and less so in a node whose markup never varies.
+Blocks of such low importance are removed from each page.
+
+What the markup declares is weighed in.  Branches that call themselves menus, footers,
+adverts, forms and the like go whatever they say.  Inside an ``article`` or ``main``
+element, or one named so, it takes a larger site to doubt a text.
 """
 
 from __future__ import annotations
@@ -20,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import lookup_join
+from ..session import materialize, scratch_folder
 from .url_filter import host_of
 
-#: A style node is judged from so many pages on, and removed below this importance (0 to 1).
-MIN_PAGES, MIN_IMPORTANCE = 8, 0.25
-#: Tasks among which the pages of one host are dealt at most.
-SPREAD = 256
+#: Blocks below this importance (0 to 1) are removed.
+MIN_IMPORTANCE = 0.25
+#: Pages that speak for a text before its site is judged, elsewhere and inside a declared article.
+DOUBT, DOUBT_IN_MAIN = 2, 16
 #: Share of the markup's entropy in a node's importance; the content's has the rest.
 STYLE_SHARE = 0.2
 
@@ -143,17 +147,31 @@ def _digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+def _key(block: F.Column) -> F.Column:
+    """A text at its place in the style tree."""
+    return F.xxhash64(block["node"], block["main"], block["text"])
+
+
 def decoration(parsed: DataFrame) -> DataFrame:
-    """``host, nodes``: the style nodes of each site that say the same on most pages."""
-    seen = parsed.select(host_of(F.col("url")).alias("host"), F.explode("blocks").alias("b")).where("not b.main")
-    variants = {}
-    for part, value in (("content", F.xxhash64("b.text")), ("style", F.col("b.style"))):
-        counts = seen.groupBy("host", F.col("b.node").alias("node"), value.alias("value")).agg(F.count("*").alias("c"))
-        spread = 1 - F.sum(F.col("c") * F.log("c")) / (F.sum("c") * F.log(F.sum("c")))
-        variants[part] = counts.groupBy("host", "node").agg(F.sum("c").alias("pages"), spread.alias(part)).where(F.col("pages") >= MIN_PAGES)
-    both = variants["content"].join(variants["style"].drop("pages"), ["host", "node"])
-    importance = (1 - STYLE_SHARE) * F.col("content") + STYLE_SHARE * F.col("style")
-    return both.where(importance < MIN_IMPORTANCE).groupBy("host").agg(F.collect_list("node").alias("nodes"))
+    """``site, repeated``: the keys of the blocks that tell nothing about the pages of a host.
+
+    Pages with the same blocks throughout count as one, so copies of an article don't
+    make it decoration.  Only digests are shuffled, and of each key only its number of
+    pages reaches the host.
+    """
+    host = host_of(F.col("url")).alias("site")
+    page = F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("page")
+    seen = parsed.where(F.size("blocks") > 0).select(host, page, F.explode("blocks").alias("b"))
+    seen = seen.select("site", "page", "b.node", "b.main", "b.style", _key(F.col("b")).alias("key")).distinct()
+    sizes = seen.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    styles = seen.groupBy("site", "node", "style").agg(F.count("*").alias("c")).groupBy("site", "node").agg(
+        (1 - F.try_divide(F.sum(F.col("c") * F.log("c")), F.sum("c") * F.log(F.sum("c")))).alias("style"))
+    texts = seen.select("site", "page", "node", "main", "key").distinct().groupBy("site", "node", "main", "key").agg(F.count("*").alias("held"))
+    judged = texts.where("held > 1").join(sizes, "site").join(styles, ["site", "node"])
+    content = 1 - F.log("held") / F.log("pages")
+    evidence = F.col("pages") / (F.col("pages") + F.when(F.col("main"), DOUBT_IN_MAIN).otherwise(DOUBT))
+    importance = 1 - evidence * (1 - (1 - STYLE_SHARE) * content - STYLE_SHARE * F.col("style"))
+    return judged.where(importance < MIN_IMPORTANCE).groupBy("site").agg(F.collect_list("key").alias("repeated"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -165,12 +183,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     Pages without a host are judged together.
     """
+    spark = pages.sparkSession
     parsed = pages.selectExpr("cast(page_id as long) page_id", "url", "html").mapInArrow(_parsed, BLOCKS)
-    # One host may have a third of all pages: its row is repeated, and its pages are dealt among the copies.
-    copies = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("copy")
-    known = decoration(parsed).select(F.col("host").alias("site"), "nodes", copies)
-    dealt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)) == F.col("copy")
-    joined = parsed.join(known, (host_of(F.col("url")) == F.col("site")) & dealt, "left")
-    nodes = F.coalesce("nodes", F.array().cast("array<long>"))
-    kept = F.filter("blocks", lambda b: b["main"] | ~F.array_contains(nodes, b["node"]))
+    parsed = materialize(parsed, scratch_folder(spark, "page-blocks"))
+    # Few keys a site: each stands on most of its pages.  Stored, so that their real size decides the join.
+    known = materialize(decoration(parsed), scratch_folder(spark, "repeated-blocks"))
+    joined = lookup_join(parsed, known, host_of(F.col("url")) == F.col("site"), "left")
+    repeated = F.coalesce("repeated", F.array().cast("array<long>"))
+    kept = F.filter("blocks", lambda b: ~F.array_contains(repeated, _key(b)))
     return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
