@@ -43,12 +43,12 @@ def test_notices_inside_articles_go_but_copied_articles_stay(spark):
     def article(i, *more):
         return f"<main><h1>Title {i}</h1><p>First {i}</p>{''.join(f'<p>{m}</p>' for m in more)}<p>Last {i}</p></main>"
 
-    rows = [(i, f"http://news.org/{i}", article(i, "Read our terms."), "x") for i in range(60)]
+    rows = [(i, f"http://news.org/{i}", article(i, "Read our terms.", *["A shared passage."] * (i % 3 == 0)), "x") for i in range(60)]
     rows += [(100 + i, f"http://copies.org/{i}", article(0, "Read our terms."), "x") for i in range(60)]
     rows += [(200 + i, f"http://small.org/{i}", article(i, "Read our terms."), "x") for i in range(3)]
     found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert len(found) == len(rows)
-    assert all(found[i] == f"Title {i}\nFirst {i}\nLast {i}" for i in range(60))
+    assert all(found[i] == f"Title {i}\nFirst {i}\n{'A shared passage.' + chr(10) if i % 3 == 0 else ''}Last {i}" for i in range(60))
     assert {found[100 + i] for i in range(60)} == {"Title 0\nFirst 0\nRead our terms.\nLast 0"}
     assert found[202] == "Title 2\nFirst 2\nRead our terms.\nLast 2"
 

@@ -2,9 +2,9 @@
 
 Pages of one host share templates.  Their DOMs are merged: equal tag paths become
 one style node, with the texts that stand there and the markup that they are given.
-A text found on most pages of the site has its entropy spread over all of them, so it
-tells nothing about any one page, and less so in a node whose markup never varies.
-Blocks of such low importance are removed from each page.
+A text's importance is the information that finding it gives about a page: none if all
+pages of the site have it, a bit or more, which is full importance, if half or fewer do.
+How much the node's markup varies counts too.  Blocks of low importance are removed.
 
 What the markup declares is weighed in.  Branches that call themselves menus, footers,
 adverts, forms and the like go whatever they say.  Inside an ``article`` or ``main``
@@ -168,7 +168,7 @@ def decoration(parsed: DataFrame) -> DataFrame:
         (1 - F.try_divide(F.sum(F.col("c") * F.log("c")), F.sum("c") * F.log(F.sum("c")))).alias("style"))
     texts = seen.select("site", "page", "node", "main", "key").distinct().groupBy("site", "node", "main", "key").agg(F.count("*").alias("held"))
     judged = texts.where("held > 1").join(sizes, "site").join(styles, ["site", "node"])
-    content = 1 - F.log("held") / F.log("pages")
+    content = F.least(F.log2(F.col("pages") / F.col("held")), F.lit(1.0))
     evidence = F.col("pages") / (F.col("pages") + F.when(F.col("main"), DOUBT_IN_MAIN).otherwise(DOUBT))
     importance = 1 - evidence * (1 - (1 - STYLE_SHARE) * content - STYLE_SHARE * F.col("style"))
     return judged.where(importance < MIN_IMPORTANCE).groupBy("site").agg(F.collect_list("key").alias("repeated"))
