@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tillstar.operators import ids
 from tillstar.operators.asof import asof_join
 from tillstar.operators.joins import hot_key_join, lookup_join
+from tillstar.plans import dashboard
+from tests.conftest import assert_matches_sql
 
 
 def _rows(df):
@@ -48,6 +50,13 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert a.exceptAll(b).count() == 0
 
 
+def test_dashboard_deals_members_over_more_tasks_as_rows_grow(spark, sf01, monkeypatch):
+    monkeypatch.setattr(dashboard, "ROWS_PER_TASK", 100)
+    df = dashboard.sales_dashboard_query(spark, sf01)
+    assert "Expand" not in df._jdf.queryExecution().optimizedPlan().toString()
+    assert_matches_sql(df, dashboard.SALES_DASHBOARD_SQL, sf01)
+
+
 def _brute_asof(left, right, forward):
     out = []
     for lid, k, t in left:
