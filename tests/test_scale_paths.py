@@ -50,6 +50,14 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert a.exceptAll(b).count() == 0
 
 
+def test_stored_rows_get_their_rank_without_another_sort(spark, tmp_path):
+    keys = [k * 7 + (k % 13) ** 2 for k in range(5000)]
+    df = spark.createDataFrame([(k,) for k in keys], "key long").repartition(5)
+    out = ids.assign_ids(df, "key", start=101, workspace=str(tmp_path))
+    assert "row_number" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["key"], r["id"]) for r in out.collect()) == [(k, 101 + i) for i, k in enumerate(sorted(keys))]
+
+
 def test_dashboard_deals_members_over_more_tasks_as_rows_grow(spark, sf01, monkeypatch):
     monkeypatch.setattr(dashboard, "ROWS_PER_TASK", 100)
     df = dashboard.sales_dashboard_query(spark, sf01)
