@@ -3,6 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tillstar.functions import json as json_functions
 from tillstar.functions.json import json_to_rows, rows_to_json
 from tillstar.plans import export, staging, transfer
 from tillstar.schemas import ANALYTICS_TRANSACTIONS, PURCHASES, STAGING_COLUMNS
@@ -27,6 +28,24 @@ def test_json_keeps_decimals_dates_and_nulls(spark):
     assert obj == {"amount": "40.00", "day": "2022-01-01", "o": None}
 
 
+def test_objects_as_written_are_not_parsed_twice(spark, monkeypatch):
+    written = spark.createDataFrame([("a\n\"b", 40, "2022-01-01", True), (None, None, None, None)], "t string, a int, d string, b boolean").select(
+        "t", F.col("a").cast("decimal(8,2)").alias("a"), F.col("d").cast("date").alias("d"), "b")
+    payloads = written.select(rows_to_json(written, out="payload"))
+    monkeypatch.setattr(json_functions, "parse_object", lambda payload: F.try_parse_json(F.raise_error(F.concat(F.lit("parsed "), payload)).cast("string")))
+    back = json_to_rows(payloads, "payload", written.schema)
+    assert back.drop("payload", "__ok").collect() == written.collect() and back.where("__ok").count() == 2
+
+
+def test_rejects_are_returned_without_a_folder_for_them(spark, tmp_path):
+    # Made-up feed rows; the last has a date beyond four-digit years.
+    feed = spark.createDataFrame([('{"d":"2022-01-31"}',), ('{"d":"soon"}',), ('{"d":"+12022-01-31"}',)], "payload string")
+    schema = spark.createDataFrame([], "d date").schema
+    _, rejected = export.append_json_rows(feed, "payload", schema, str(tmp_path / "t"))
+    assert sorted(r["payload"] for r in rejected.collect()) == ['{"d":"+12022-01-31"}', '{"d":"soon"}']
+    assert [str(r["d"]) for r in spark.read.parquet(str(tmp_path / "t")).collect()] == ["2022-01-31"]
+
+
 def test_feed_rejects_bad_objects(spark, tmp_path):
     good = {c: None for c in STAGING_COLUMNS}
     good.update(company_id=1, transaction_amount="40.00", coupon_valid_start="2022-01-31", payment_method="電子錢包")

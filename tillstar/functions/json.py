@@ -6,8 +6,10 @@ the table's schema gives the row back exactly.
 
 Decoding is strict: a payload is accepted only when it is one JSON object,
 has no key outside the schema, and every present value converts exactly to
-its column type.  Each payload is parsed once, into a variant; everything else
-reads that.  All of it runs as built-in expressions, with no Python per row.
+its column type.  Payloads that read exactly as :func:`rows_to_json` writes them
+are decoded under the schema at once; any other is parsed into a variant, and
+everything else reads that.  All of it runs as built-in expressions, with no
+Python per row.
 """
 
 from __future__ import annotations
@@ -23,13 +25,28 @@ from .dates import parse_iso_date
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
+#: Types written as quoted text.
+_AS_TEXT = (T.DecimalType, T.DateType, T.TimestampNTZType, T.TimestampType)
+
+
 def _encodable(field: T.StructField) -> Column:
     c = F.col(field.name)
-    if isinstance(field.dataType, (T.DecimalType, T.DateType, T.TimestampNTZType, T.TimestampType)):
+    if isinstance(field.dataType, _AS_TEXT):
         c = c.cast("string")
     return c.alias(field.name)
 
 
+def _as_written(payload: Column, row: str, schema: T.StructType) -> Column:
+    """Whether encoding the decoded struct ``row`` again gives ``payload``, letter by letter.
+
+    Then nothing was lost, rounded or left out in decoding.  Dates must have four-digit years.
+    """
+    again = [(F.col(f"{row}.`{f.name}`").cast("string") if isinstance(f.dataType, _AS_TEXT) else F.col(f"{row}.`{f.name}`")).alias(f.name)
+             for f in schema.fields]
+    days = [F.coalesce(F.year(F.col(f"{row}.`{f.name}`")).between(1, 9999), F.lit(True)) for f in schema.fields if isinstance(f.dataType, T.DateType)]
+    return reduce(lambda a, b: a & b, days, F.to_json(F.struct(*again), JSON_OPTIONS) == payload)
+
+
 def rows_to_json(df: DataFrame, columns: list[str] | None = None, out: str = "json") -> Column:
     """A JSON object per row holding ``columns`` (all by default)."""
     names = columns or df.columns
@@ -96,19 +113,25 @@ def json_to_rows(df: DataFrame, payload: str, schema: T.StructType, keep: list[s
     """Decode ``payload`` into the schema's columns plus a boolean ``ok_col``.
 
     ``ok_col`` is true only for one valid JSON object without keys outside the schema
-    whose values all convert (see :func:`convert`).  The parse and each value have
-    projections of their own, which Catalyst keeps apart, so nothing is worked out twice.
+    whose values all convert (see :func:`convert`).  Objects in the form that
+    :func:`rows_to_json` writes take a short way to the same values.  The parse and each
+    value have projections of their own, which Catalyst keeps apart, so nothing is worked out twice.
     """
     kept = [*(keep or []), payload]
     names = schema.fieldNames()
-    parsed = df.select(*kept, parse_object(F.col(payload)).alias("__object"))
+    read = df.select(*kept, F.from_json(payload, schema).alias("__read"))
+    plain = read.select(*kept, F.when(_as_written(F.col(payload), "__read", schema), F.col("__read")).alias("__plain"))
+    parsed = plain.select(*kept, "__plain", F.when(F.col("__plain").isNull(), parse_object(F.col(payload))).alias("__object"))
     values = [F.try_variant_get("__object", f"$['{name}']", "variant").alias(f"__{name}") for name in names]
     keys = F.map_keys(F.try_variant_get("__object", "$", "map<string,variant>"))
     known = F.coalesce(F.size(F.array_except(keys, F.array(*map(F.lit, names)))) == 0, F.lit(False))
     converted = [convert(F.col(f"__{f.name}"), f.dataType) for f in schema.fields]
     ok = reduce(lambda a, b: a & b, [fault.isNull() for _, fault in converted], F.col("__known"))
-    return parsed.select(*kept, known.alias("__known"), *values).select(
-        *kept, *[value.alias(name) for name, (value, _) in zip(names, converted)], ok.alias(ok_col))
+    short = F.struct(*[F.col(f"__plain.`{name}`").alias(name) for name in names], F.lit(True).alias(ok_col))
+    long = F.struct(*[value.alias(name) for name, (value, _) in zip(names, converted)], ok.alias(ok_col))
+    row = F.when(F.col("__plain").isNotNull(), short).otherwise(long)
+    # Unfolded from an array: a filter on a decoded value then stays above the decoding, which it would repeat otherwise.
+    return parsed.select(*kept, "__plain", known.alias("__known"), *values).select(*kept, F.inline(F.array(row)))
 
 
 def json_faults(df: DataFrame, payload: str, schema: T.StructType, keep: list[str]) -> DataFrame:

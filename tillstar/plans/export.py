@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,19 +36,25 @@ def append_json_rows(rows: DataFrame, payload: str, schema: T.StructType, target
     schema's columns) are appended to the Parquet table at ``target``;
     rejected rows keep ``keep`` and ``payload`` and, when ``rejects`` is
     given, are appended there too (``mode="overwrite"`` replaces both
-    instead).  The decode runs once: its result is written to ``workspace``
-    before the two outputs are split.
+    instead).  The decode then runs once: its result is written to ``workspace``
+    before the two outputs are split, with the payloads of rejected rows only.
+    Without ``rejects``, accepted rows go to ``target`` at once, and ``rows`` are
+    decoded again only when some were rejected and those are read.
     """
     spark = rows.sparkSession
-    work = workspace or new_workspace(spark, "json-append")
     schema = target_schema(spark, target, schema, keep)
-    decoded = materialize(json_to_rows(rows, payload, schema, keep, "__ok"), f"{work}/decoded")
+    decoded = json_to_rows(rows, payload, schema, keep, "__ok")
+    if rejects is None:
+        judged = Observation("decoded")
+        columns = [*(keep or []), *schema.fieldNames()]
+        decoded.observe(judged, F.count_if(~F.col("__ok")).alias("rejected")).where("__ok").select(*columns).write.mode(mode).parquet(target)
+        rejected = decoded.where(~F.col("__ok")).select(*(keep or []), payload)
+        return decoded.where("__ok").select(*columns), rejected if judged.get["rejected"] else spark.createDataFrame([], rejected.schema)
+    work = workspace or new_workspace(spark, "json-append")
+    decoded = materialize(decoded.withColumn(payload, F.when(~F.col("__ok"), F.col(payload))), f"{work}/decoded")
     keep_cols = list(keep or [])
     accepted = decoded.where(F.col("__ok")).select(*keep_cols, *schema.fieldNames())
     rejected = decoded.where(~F.col("__ok")).select(*keep_cols, payload)
-    if rejects is None:
-        accepted.write.mode(mode).parquet(target)
-        return accepted, rejected
     # Both outputs read the same decoded rows: write them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         done = [pool.submit(lambda d, p: d.write.mode(mode).parquet(p), accepted, target),
