@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import ntz_literal
@@ -34,9 +34,9 @@ def forecast_outlet_revenue(purchases: DataFrame, first_day: dt.date = FIRST_DAY
     history = every_day.join(daily, ["shop_id", "day"], "left").select("shop_id", F.dayofweek("day").alias("weekday"), F.coalesce("sold", F.lit(0.0)).alias("sold"))
     # Seven rows.
     weekdays = history.groupBy("weekday").agg(F.avg("sold").alias("mean"))
-    overall = weekdays.agg(F.avg("mean").alias("overall"))
+    weekdays = weekdays.withColumn("overall", F.avg("mean").over(Window.partitionBy()))
     factor = F.when((F.col("overall") > 0) & (F.col("mean") > 0), F.col("mean") / F.col("overall")).otherwise(1.0)
-    weekdays = F.broadcast(weekdays.join(F.broadcast(overall)).select("weekday", factor.alias("factor")))
+    weekdays = F.broadcast(weekdays.select("weekday", factor.alias("factor")))
     levels = history.join(weekdays, "weekday").groupBy("shop_id").agg(F.median(F.col("sold") / F.col("factor")).alias("level"))
     coming = F.sequence(F.lit(first_day), F.lit(first_day + dt.timedelta(days=days - 1)))
     planned = levels.select("shop_id", "level", F.explode(coming).alias("day")).withColumn("weekday", F.dayofweek("day"))
