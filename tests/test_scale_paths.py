@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tillstar.operators import ids
 from tillstar.operators.asof import asof_join
 from tillstar.operators.joins import hot_key_join, lookup_join
-from tillstar.plans import dashboard
+from tillstar.plans import dashboard, staging
+from tillstar.session import materialize
+from tillstar.sources.tables import retail_sources
 from tests.conftest import assert_matches_sql
 
 
@@ -102,3 +104,20 @@ def test_hot_key_join_with_a_key_source(spark):
     small = spark.createDataFrame([(1, "a"), (2, "b")], "mid long, profile string")
     got = hot_key_join(big, small, "customer_id", "mid", "inner", limit=-1, key_source=big.select("customer_id"))
     assert _rows(got) == _rows(big.join(small, big.customer_id == small.mid))
+
+
+def test_hot_key_join_works_out_the_large_side_once(spark):
+    big = spark.range(400).select(F.col("id").alias("pid"), (F.col("id") % 4).alias("customer_id"))
+    members = spark.range(1000).withColumnRenamed("id", "mid")
+    joined = hot_key_join(big, members, "customer_id", "mid", limit=-1)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "__part" in plan
+    assert joined.count() == 400
+
+
+def test_staging_moves_purchases_by_id_once(spark, sf01, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ids, "materialize", lambda df, path: stored.append(df) or materialize(df, path))
+    staging.build_staging(retail_sources(spark, sf01), workspace=str(tmp_path))
+    plan = stored[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
