@@ -108,8 +108,9 @@ def test_hot_key_join_with_a_key_source(spark):
 
 def test_hot_key_join_works_out_the_large_side_once(spark):
     big = spark.range(400).select(F.col("id").alias("pid"), (F.col("id") % 4).alias("customer_id"))
-    members = spark.range(1000).withColumnRenamed("id", "mid")
-    joined = hot_key_join(big, members, "customer_id", "mid", limit=-1)
+    # Members of 24 MB: too many to send to every task for each batch.
+    members = spark.range(3_000_000).withColumnRenamed("id", "mid")
+    joined = hot_key_join(big, members, "customer_id", "mid")
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" not in plan and "__part" in plan
     assert joined.count() == 400
