@@ -1,6 +1,7 @@
 import base64
 import os
 import random
+import tracemalloc
 from hashlib import sha256
 
 import pytest
@@ -46,3 +47,13 @@ def test_memory_starts_anew_and_long_words_merge_alike(vocabulary, peer, monkeyp
         texts = [" ".join("".join(pick.choices("aehnrst", k=pick.randint(1, 40))) for _ in range(60)) for _ in range(3)]
         texts += ["again and again " + "ab" * pick.randint(1, 400), "a" * pick.randint(1, 999), "".join(pick.choices("et", k=900)), None]
         assert list(codec.encode(texts)) == [peer.encode_ordinary(t or "") for t in texts]
+
+
+def test_a_word_is_held_once_however_often_it_occurs(vocabulary):
+    codec, texts = bpe.Codec(bpe.read_ranks(vocabulary)), [" word" * 2000] * 100
+    tracemalloc.start()
+    try:
+        assert all(len(ids) == 2000 for ids in codec.encode(texts))
+        assert tracemalloc.get_traced_memory()[1] < 5 << 20
+    finally:
+        tracemalloc.stop()

@@ -52,8 +52,9 @@ class Codec:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.names = {rank: str(rank) for rank in self.tokens}
         self.pieces = regex.compile(PATTERN)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         self.size = max(self.tokens) + 2  # one number more for the gap between pieces
+        self.numbers = list(range(self.size))  # remembered ids share these objects
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)])
         find = self.ranks.get
         splits = [(find(token[:i]), find(token[i:]), rank) for token, rank in self.ranks.items() for i in range(1, len(token))]
@@ -70,7 +71,7 @@ class Codec:
             if whole is None:
                 (short if len(data) < LONG else long).append((piece, data))
             else:
-                self.known[piece] = [whole]
+                self.known[piece] = (self.numbers[whole],)
         for group, band in ((short, BAND), (long, 1)):
             if group:
                 names, data = zip(*group)
@@ -82,7 +83,7 @@ class Codec:
         at = np.minimum(np.searchsorted(self.joined, pairs), len(self.joined) - 1)
         return np.where(self.joined[at] == pairs, self.joined_ranks[at], _NONE) if len(self.joined) else np.full(len(pairs), _NONE)
 
-    def _replay(self, words: Sequence[bytes], band: int) -> list[list[int]]:
+    def _replay(self, words: Sequence[bytes], band: int) -> list[tuple[int, ...]]:
         """Apply every merge to all words, in each word lowest rank first, leftmost place first."""
         gap = self.size - 1
         lengths = np.array([len(w) for w in words]) + 1  # a gap ends each word
@@ -131,7 +132,7 @@ class Codec:
                 note(touched[later])
                 open_places = np.concatenate([open_places, touched])
         kept = (tokens >= 0) & (tokens != gap)
-        flat = tokens[kept].tolist()
+        flat = tuple(map(self.numbers.__getitem__, tokens[kept].tolist()))
         cuts = np.cumsum(np.bincount(word[kept], minlength=len(words) + 1)).tolist()
         return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
 
@@ -153,9 +154,11 @@ class Codec:
 
     def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
         """Token ids of each text; a null has none."""
-        cut = [self.pieces.findall(text) if text else [] for text in texts]
-        distinct: set[str] = set()
-        distinct.update(*cut)
+        distinct: dict[str, str] = {}
+        cut = []
+        for text in texts:
+            pieces = self.pieces.findall(text) if text else []
+            cut.append(list(map(distinct.setdefault, pieces, pieces)))  # one string for each piece, however often it occurs
         new = [p for p in distinct if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
