@@ -8,7 +8,7 @@ from tillstar.operators import ids
 from tillstar.operators.asof import asof_join
 from tillstar.operators.joins import hot_key_join, lookup_join
 from tillstar.plans import dashboard, staging
-from tillstar.session import materialize
+from tillstar.session import materialize, new_workspace, small_reads
 from tillstar.sources.tables import retail_sources
 from tests.conftest import assert_matches_sql
 
@@ -122,3 +122,15 @@ def test_staging_moves_purchases_by_id_once(spark, sf01, tmp_path, monkeypatch):
     staging.build_staging(retail_sources(spark, sf01), workspace=str(tmp_path))
     plan = stored[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_stored_rows_of_one_part_go_to_several_tasks(spark):
+    # Made-up rows of 128 letters, which hardly compress.
+    letters = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(2)])
+    rows = spark.range(150_000).coalesce(1).select(F.col("id").alias("key"), letters.alias("text"))
+    stored = ids.assign_ids(rows, "key", workspace=new_workspace(spark, "parts"), in_ranges=True)
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with small_reads(spark):
+        tasks = [r["count"] for r in stored.select("id", F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(tasks) == 150_000 and max(tasks) == 50_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == setting

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.json import json_faults, json_to_rows, rows_to_json
 from ..schemas import ANALYTICS_TRANSACTIONS, STAGING_COLUMNS
-from ..session import materialize, new_workspace, path_exists
+from ..session import materialize, new_workspace, path_exists, small_reads
 from ..sources.tables import read_table, retail_sources
 from .staging import STAGING_ROWS_SQL, build_staging
 
@@ -98,7 +98,8 @@ def export_new_rows(staging: DataFrame, target: str, rejects: str | None = None)
     if path_exists(spark, target):
         last = spark.read.parquet(target).agg(F.max("id")).first()[0] or 0
     fresh = staging.where(F.col("id") > last)
-    run_staging_export(fresh, target, with_id=True, rejects=rejects)
+    with small_reads(spark):
+        run_staging_export(fresh, target, with_id=True, rejects=rejects)
     return spark.read.parquet(target).where(F.col("id") > last).count()
 
 
