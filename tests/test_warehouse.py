@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tillstar.operators.dimensions import first_rows
 from tillstar.plans import warehouse as wh
 from tillstar.schemas import DIMENSIONS
 from tillstar.session import checkpoint_root, list_folders, new_workspace
@@ -173,3 +175,31 @@ def test_loads_without_rows_are_logged(spark):
     log = {r["batch_id"]: r for r in wh.load_log(spark, target).collect()}
     assert [log[b]["staged_rows"] > 0 for b in (1, 2, 3)] == [False, True, False]
     assert log[1]["first_id"] is None and log[1]["new_dates"] == 0 and log[2]["first_id"] == 1
+
+
+def test_dimensions_are_made_without_reading_the_batch_for_each(spark, sf01, monkeypatch):
+    reads, upsert = {}, wh.upsert_dimension
+
+    def noted(batch, existing, spec, when, keyless=None):
+        reads[spec.name] = [f for df in (batch, keyless) if df is not None for f in df.inputFiles() if wh.STAGING_TABLE in f]
+        return upsert(batch, existing, spec, when, keyless)
+
+    monkeypatch.setattr(wh, "upsert_dimension", noted)
+    wh.load_once(spark, sf01)
+    # Only members without a full profile get dimension rows of their own.
+    assert {name for name, files in reads.items() if files} == {"customers"} and len(reads) == len(DIMENSIONS)
+
+
+def test_first_rows_make_the_dimensions_of_the_whole_batch(spark, tmp_path):
+    # Made-up staging rows: keys with NULLs in part or whole, attributes that differ within a key, an id that comes twice.
+    values = [(5, "A", "x", "f", None), (3, "A", "y", "f", "20s"), (4, None, "x", None, None), (1, None, "x", "f", "20s"),
+              (2, "B", None, "f", None), (2, "B", None, "f", None), (6, "", "z", "m", "30s")]
+    rows = spark.createDataFrame(values, "id long, company_name string, industry_category string, customer_gender string, customer_age_group string")
+    missing = [c for spec in DIMENSIONS for c in (*spec.keys, *spec.attrs) if c not in rows.columns]
+    rows = rows.withColumns({c: F.lit("1") for c in missing})
+    when = F.lit("2023-02-01").cast("timestamp_ntz")
+    for name, batch in (("rows", rows), ("none", rows.where("false"))):
+        firsts = first_rows(batch, DIMENSIONS, str(tmp_path / name))
+        for spec in (wh.DIM_COMPANIES, wh.DIM_CUSTOMERS, wh.DIM_DATES):
+            whole = wh.upsert_dimension(batch, None, spec, when)
+            assert sorted(map(str, wh.upsert_dimension(firsts[spec.name], None, spec, when, batch).collect())) == sorted(map(str, whole.collect()))
