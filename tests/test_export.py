@@ -1,12 +1,14 @@
 import json
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillstar.functions import json as json_functions
 from tillstar.functions.json import json_to_rows, rows_to_json
 from tillstar.plans import export, staging, transfer
 from tillstar.schemas import ANALYTICS_TRANSACTIONS, PURCHASES, STAGING_COLUMNS
+from tillstar.sources.tables import retail_sources
 from tests.conftest import assert_matches_sql, sf_dir
 
 
@@ -46,6 +48,23 @@ def test_rejects_are_returned_without_a_folder_for_them(spark, tmp_path):
     assert [str(r["d"]) for r in spark.read.parquet(str(tmp_path / "t")).collect()] == ["2022-01-31"]
 
 
+@pytest.mark.parametrize("aside", [False, True])
+def test_rows_are_counted_while_they_are_appended(spark, tmp_path, aside):
+    # Made-up feed rows.
+    feed = spark.createDataFrame([('{"n":1}',), ('{"n":2}',), ('{"n":"two"}',), (None,)], "payload string")
+    judged = Observation("judged")
+    export.append_json_rows(feed, "payload", spark.createDataFrame([], "n int").schema, str(tmp_path / "t"),
+                            rejects=str(tmp_path / "r") if aside else None, judged=judged)
+    assert judged.get == {"appended": 2, "rejected": 2} and spark.read.parquet(str(tmp_path / "t")).count() == 2
+
+
+def test_export_returns_the_number_of_new_rows(spark, odd, tmp_path):
+    staged = staging.build_staging(retail_sources(spark, odd), workspace=str(tmp_path / "ids"))
+    target, total = str(tmp_path / "t"), staged.count()
+    assert export.export_new_rows(staged.where("id <= 3"), target) == 3
+    assert export.export_new_rows(staged, target) == total - 3 and export.export_new_rows(staged, target) == 0
+
+
 def test_feed_rejects_bad_objects(spark, tmp_path):
     good = {c: None for c in STAGING_COLUMNS}
     good.update(company_id=1, transaction_amount="40.00", coupon_valid_start="2022-01-31", payment_method="電子錢包")

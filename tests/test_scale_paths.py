@@ -60,6 +60,11 @@ def test_stored_rows_get_their_rank_without_another_sort(spark, tmp_path):
     assert sorted((r["key"], r["id"]) for r in out.collect()) == [(k, 101 + i) for i, k in enumerate(sorted(keys))]
 
 
+def test_parts_of_stored_rows_are_counted_once(spark, tmp_path):
+    out = ids.assign_ids(spark.range(5000).withColumnRenamed("id", "key"), "key", workspace=str(tmp_path))
+    assert "Aggregate" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dashboard_deals_members_over_more_tasks_as_rows_grow(spark, sf01, monkeypatch):
     monkeypatch.setattr(dashboard, "ROWS_PER_TASK", 100)
     df = dashboard.sales_dashboard_query(spark, sf01)
@@ -118,7 +123,7 @@ def test_hot_key_join_works_out_the_large_side_once(spark):
 
 def test_staging_moves_purchases_by_id_once(spark, sf01, tmp_path, monkeypatch):
     stored = []
-    monkeypatch.setattr(ids, "materialize", lambda df, path: stored.append(df) or materialize(df, path))
+    monkeypatch.setattr(ids, "materialize", lambda df, path, **options: stored.append(df) or materialize(df, path, **options))
     staging.build_staging(retail_sources(spark, sf01), workspace=str(tmp_path))
     plan = stored[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan

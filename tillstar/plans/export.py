@@ -29,7 +29,8 @@ def staging_scan(staging: DataFrame, with_id: bool = False) -> DataFrame:
 
 def append_json_rows(rows: DataFrame, payload: str, schema: T.StructType, target: str,
                      keep: list[str] | None = None, rejects: str | None = None,
-                     workspace: str | None = None, mode: str = "append") -> tuple[DataFrame, DataFrame]:
+                     workspace: str | None = None, mode: str = "append",
+                     judged: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Decode JSON objects in ``payload`` under ``schema`` and append the valid ones.
 
     Returns ``(appended, rejected)``.  Accepted rows (``keep`` columns then the
@@ -40,18 +41,20 @@ def append_json_rows(rows: DataFrame, payload: str, schema: T.StructType, target
     before the two outputs are split, with the payloads of rejected rows only.
     Without ``rejects``, accepted rows go to ``target`` at once, and ``rows`` are
     decoded again only when some were rejected and those are read.
+    ``judged`` then tells how many rows were ``appended`` and ``rejected``, counted on their way.
     """
     spark = rows.sparkSession
     schema = target_schema(spark, target, schema, keep)
     decoded = json_to_rows(rows, payload, schema, keep, "__ok")
+    judged = judged or Observation("decoded")
+    counted = decoded.observe(judged, F.count_if("__ok").alias("appended"), F.count_if(~F.col("__ok")).alias("rejected"))
     if rejects is None:
-        judged = Observation("decoded")
         columns = [*(keep or []), *schema.fieldNames()]
-        decoded.observe(judged, F.count_if(~F.col("__ok")).alias("rejected")).where("__ok").select(*columns).write.mode(mode).parquet(target)
+        counted.where("__ok").select(*columns).write.mode(mode).parquet(target)
         rejected = decoded.where(~F.col("__ok")).select(*(keep or []), payload)
         return decoded.where("__ok").select(*columns), rejected if judged.get["rejected"] else spark.createDataFrame([], rejected.schema)
     work = workspace or new_workspace(spark, "json-append")
-    decoded = materialize(decoded.withColumn(payload, F.when(~F.col("__ok"), F.col(payload))), f"{work}/decoded")
+    decoded = materialize(counted.withColumn(payload, F.when(~F.col("__ok"), F.col(payload))), f"{work}/decoded")
     keep_cols = list(keep or [])
     accepted = decoded.where(F.col("__ok")).select(*keep_cols, *schema.fieldNames())
     rejected = decoded.where(~F.col("__ok")).select(*keep_cols, payload)
@@ -77,14 +80,14 @@ def target_schema(spark: SparkSession, target: str, declared: T.StructType,
 
 
 def run_staging_export(staging: DataFrame, target: str, with_id: bool = False,
-                       rejects: str | None = None) -> tuple[DataFrame, DataFrame]:
+                       rejects: str | None = None, judged: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Encode staging rows as JSON and append them to the analytics table at ``target``."""
     cols = (["id"] if with_id else []) + STAGING_COLUMNS
     schema = ANALYTICS_TRANSACTIONS
     if with_id:
         schema = T.StructType([T.StructField("id", T.LongType(), True)] + ANALYTICS_TRANSACTIONS.fields)
     payloads = staging.select(rows_to_json(staging, cols, "payload"))
-    return append_json_rows(payloads, "payload", schema, target, rejects=rejects)
+    return append_json_rows(payloads, "payload", schema, target, rejects=rejects, judged=judged)
 
 
 def export_new_rows(staging: DataFrame, target: str, rejects: str | None = None) -> int:
@@ -98,9 +101,10 @@ def export_new_rows(staging: DataFrame, target: str, rejects: str | None = None)
     if path_exists(spark, target):
         last = spark.read.parquet(target).agg(F.max("id")).first()[0] or 0
     fresh = staging.where(F.col("id") > last)
+    judged = Observation("exported")
     with small_reads(spark):
-        run_staging_export(fresh, target, with_id=True, rejects=rejects)
-    return spark.read.parquet(target).where(F.col("id") > last).count()
+        run_staging_export(fresh, target, with_id=True, rejects=rejects, judged=judged)
+    return judged.get["appended"]
 
 
 def staging_export_query(spark: SparkSession, sf_dir: str) -> DataFrame:
