@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tillstar.operators import ids
+from tillstar.operators import staging as purchase_rows
 from tillstar.operators.asof import asof_join
 from tillstar.operators.joins import hot_key_join, lookup_join
 from tillstar.plans import dashboard, staging
@@ -129,6 +130,20 @@ def test_staging_moves_purchases_by_id_once(spark, sf01, tmp_path, monkeypatch):
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
 
 
+def test_members_join_after_rows_are_moved_unless_they_are_many(spark, odd, monkeypatch):
+    moved, join = [], purchase_rows.join_customers
+
+    def noted(tx, members, key_source=None):
+        moved.append("RepartitionByExpression" in tx._jdf.queryExecution().optimizedPlan().toString())
+        return join(tx, members, key_source)
+
+    monkeypatch.setattr(purchase_rows, "join_customers", noted)
+    few = staging.build_staging(retail_sources(spark, odd), workspace=new_workspace(spark, "few-members"))
+    monkeypatch.setattr(purchase_rows, "GROWING_LIMIT", -1)
+    many = staging.build_staging(retail_sources(spark, odd), workspace=new_workspace(spark, "many-members"))
+    assert moved == [True, False] and few.count() == many.count() > 0 and few.exceptAll(many).isEmpty()
+
+
 def test_stored_rows_of_one_part_go_to_several_tasks(spark):
     # Made-up rows of 128 letters, which hardly compress.
     letters = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(2)])

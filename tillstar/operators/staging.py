warehouse_stream_load: join few members after purchases are moved

Symptom: staging joined members to purchases twice, once only to find the id ranges that rows are dealt by, and then sent the members' columns through the shuffle.
Evidence: warehouse_stream_load wrote 22 MB of shuffle data on 0.01 GB of input (3 executors with 2 cores).
Fix: when members are few enough to broadcast, their join comes after the shuffle. Larger member tables are joined before it, as until now.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2376 -> 1842 s, shuffle 2.60 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 16.98 -> 11.98 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 11055 -> 7791 s, shuffle 14.38 -> 14.40 GB, spill 0.16 -> 0.00 GB, read 102.19 -> 71.45 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 503 -> 271 MB; with hot keys, at 1 GB of input CPU 2445 -> 1810 s, shuffle 2.63 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 17.39 -> 12.30 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 336 -> 271 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_parts, year_month
-from .joins import BROADCAST_LIMIT, estimated_bytes, hot_key_join, lookup_join
+from .joins import BROADCAST_LIMIT, GROWING_LIMIT, estimated_bytes, hot_key_join, lookup_join
 
 PURCHASE_COLUMNS = [
     "company_id", "transaction_date", "transaction_amount", "payment_method", "collect_point",
@@ -50,6 +50,12 @@ def join_coupons(tx: DataFrame, offers: DataFrame) -> DataFrame:
     return lookup_join(tx, c, tx["coupon_id"] == c["__offer_id"]).drop("__offer_id")
 
 
+def member_profiles(members: DataFrame) -> DataFrame:
+    """Member ids with the five demographics that staging carries."""
+    return members.select(F.col("id").alias("__member_id"), "gender", "age_group", "occupation",
+                          "income_level", "living_district")
+
+
 def join_customers(tx: DataFrame, members: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
     """Add the member's five demographics; drops purchases with no or an unknown member.
 
@@ -57,9 +63,7 @@ def join_customers(tx: DataFrame, members: DataFrame, key_source: DataFrame | No
     purchases, so past a small size this join deals hot member ids over all tasks.
     ``key_source`` (the raw purchases' member column) sizes the hot keys.
     """
-    m = members.select(F.col("id").alias("__member_id"), "gender", "age_group", "occupation",
-                       "income_level", "living_district")
-    return hot_key_join(tx, m, "customer_id", "__member_id", key_source=key_source).drop("__member_id")
+    return hot_key_join(tx, member_profiles(members), "customer_id", "__member_id", key_source=key_source).drop("__member_id")
 
 
 def transaction_details(purchases: DataFrame, members: DataFrame, merchants: DataFrame,
@@ -75,19 +79,24 @@ def transaction_details(purchases: DataFrame, members: DataFrame, merchants: Dat
     With ``in_ranges`` the partitions of the result are ascending ranges of the
     purchase id.  Rows are then moved by id once, while they are narrow, which also
     brings copies together; the lookup tables must pass :func:`lookups_are_small`.
+    Members are joined before that only when their join moves rows itself.
     """
     # Copies are identical, so the inner joins' NOT NULL conditions can run
     # before the deduplication; they reach the Parquet scan as pushed filters.
     keys_present = (F.col("customer_id").isNotNull() & F.col("coupon_id").isNotNull()
                     & F.col("company_id").isNotNull() & F.col("shop_id").isNotNull())
     tx = purchases.where(keys_present).select(F.col("id").alias("purchase_id"), *PURCHASE_COLUMNS)
+    # Moving rows into ranges works out its input twice, the first time to find the ranges.
+    members_first = in_ranges and estimated_bytes(member_profiles(members)) > GROWING_LIMIT
+    if members_first:
+        tx = join_customers(tx, members, key_source=purchases.select("customer_id"))
     if in_ranges:
-        tx = join_customers(tx, members, key_source=purchases.select("customer_id")).repartitionByRange("purchase_id")
+        tx = tx.repartitionByRange("purchase_id")
     tx = distinct_purchases(tx)
     tx = join_companies(tx, merchants)
     tx = join_shops(tx, outlets)
     tx = join_coupons(tx, offers)
-    if not in_ranges:
+    if not members_first:
         tx = join_customers(tx, members, key_source=purchases.select("customer_id"))
     return tx.select(*DETAIL_COLUMNS)
 
